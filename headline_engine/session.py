@@ -12,8 +12,10 @@ private temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared root for one job's tables."""
     root = checkpoint_root(spark)
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs).
+
+    The package is zipped once per application into the shared root and
+    added with ``addPyFile``.  When the root is not a local path, the package
+    is expected to be deployed with ``--py-files`` instead.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local, f"headline_engine-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, arc)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
