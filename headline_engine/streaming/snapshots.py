@@ -1,0 +1,106 @@
+"""Versioned Parquet tables that micro-batches replace or upsert into.
+
+Without a transactional table format, each micro-batch writes a complete new
+version into its own folder ``<root>/batch_id=<n>`` and readers take the
+newest finished version.  Rewriting one batch id (a replay after a failure)
+only replaces that batch's own folder, so a restart never loses or doubles
+rows, and no earlier version is ever deleted by the job.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return hpath.getFileSystem(conf), hpath, jvm
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Finished versions (folders with a _SUCCESS marker), oldest first."""
+    fs, hroot, jvm = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The newest finished version, or an empty table with ``schema``."""
+    done = versions(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/batch_id={done[-1]}")
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def replace_sink(root: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function storing each batch's full result as a new version."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, root, batch_id)
+
+    return write
+
+
+def upsert(
+    current: DataFrame,
+    changes: DataFrame,
+    key: list[str],
+    keep: Column | None = None,
+) -> DataFrame:
+    """``current`` with the keys of ``changes`` replaced by their new rows.
+
+    Keys are matched null-safely (a NULL key is one key).  Rows of
+    ``changes`` failing ``keep`` remove their key instead of replacing it.
+    """
+    cond = None
+    for k in key:
+        c = current[k].eqNullSafe(changes[k])
+        cond = c if cond is None else cond & c
+    untouched = current.join(changes.select(*key), cond, "left_anti")
+    incoming = changes.where(keep) if keep is not None else changes
+    return untouched.unionByName(incoming.select(*current.columns))
+
+
+def upsert_sink(
+    root: str,
+    schema: StructType,
+    key: list[str],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Column | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function merging each batch's changed rows by ``key``.
+
+    ``prepare`` turns the batch into table rows (for example scoring them);
+    the merged table is written as the batch's version, built from the
+    newest version finished before it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = [v for v in versions(spark, root) if v < batch_id]
+        if done:
+            current = spark.read.schema(schema).parquet(f"{root}/batch_id={done[-1]}")
+        else:
+            current = spark.createDataFrame([], schema)
+        changes = prepare(batch) if prepare else batch
+        merged = upsert(current, changes, key, keep)
+        write_version(merged, root, batch_id)
+
+    return write
