@@ -139,3 +139,32 @@ def normalize_text(bronze: DataFrame) -> DataFrame:
         tidy_name("source").alias("source_clean"),
         tidy_name("category").alias("category_clean"),
     )
+
+
+def _same_id(left: DataFrame, right: DataFrame) -> Column:
+    return left["article_id"].eqNullSafe(right["article_id"])
+
+
+def merge_increment(
+    survivors: DataFrame,
+    silver: DataFrame,
+    increment: DataFrame,
+    processing_date: dt.date | str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Merge newly landed bronze rows into the dedup state and silver.
+
+    ``survivors`` is the state kept between runs: the raw dedup survivor of
+    every id seen so far.  Only ids present in the increment are recomputed,
+    from their old survivor and their new rows, so history is never reread.
+    A new survivor that fails the filters removes its id from silver.
+    Returns (new survivors, new silver); silver equals a full rebuild.
+    """
+    cols = schemas.BRONZE.fieldNames()
+    increment = increment.select(cols)
+    ids = increment.select("article_id").distinct()
+    previous = survivors.join(ids, _same_id(survivors, ids), "left_semi")
+    winners = deduplicate(previous.select(cols).unionByName(increment))
+    new_survivors = survivors.join(ids, _same_id(survivors, ids), "left_anti").unionByName(winners)
+    kept = silver.join(ids, _same_id(silver, ids), "left_anti")
+    new_silver = kept.unionByName(to_silver(winners, processing_date).select(*silver.columns))
+    return new_survivors, new_silver
