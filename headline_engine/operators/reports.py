@@ -152,3 +152,17 @@ def filter_options(facts: DataFrame, columns: Sequence[str] = ("category", "sent
 def label_counts(gold: DataFrame) -> DataFrame:
     """Gold rows per sentiment label, before any join repeats them."""
     return gold.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("label_count"))
+
+
+def coerce_numeric(df: DataFrame, doubles: Sequence[str] = (), longs: Sequence[str] = ()) -> DataFrame:
+    """Make score-like columns double and count-like columns bigint.
+
+    Values that cannot be parsed become NULL instead of failing the query,
+    which is what a dashboard reading replica tables of unknown types needs.
+    """
+    out = df
+    for c in doubles:
+        out = out.withColumn(c, F.col(c).try_cast("double"))
+    for c in longs:
+        out = out.withColumn(c, F.col(c).try_cast("bigint"))
+    return out

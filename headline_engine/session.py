@@ -87,3 +87,25 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, arc)
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def object_store_conf(
+    endpoint: str,
+    access_key: str,
+    secret_key: str,
+    path_style: bool = True,
+    ssl: bool = True,
+) -> dict[str, str]:
+    """Settings that let layers, bronze and checkpoints live on an S3-compatible store.
+
+    Pass them to ``SparkSession.builder.config`` (or ``--conf``) and use
+    ``s3a://bucket/...`` paths for the layer roots and checkpoint folders.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
