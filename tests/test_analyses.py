@@ -283,3 +283,51 @@ def test_daily_refresh_counts(spark, sf_dir):
     assert got["dq_report"] == 5
     again = {r.table_name: r.row_count for r in warehouse.daily_refresh(spark, sf_dir).collect()}
     assert again == got
+
+
+def _dedup_key(r):
+    order = ["ingested_at", "category", "title", "description", "url", "source", "author", "published_at", "load_timestamp"]
+    return tuple((getattr(r, c) is None, getattr(r, c) if getattr(r, c) is not None else "") for c in order)
+
+
+def _passes(r):
+    return r.title is not None and len(r.title) >= 11 and r.url is not None
+
+
+def test_rejects_and_lost_articles_brute_force(spark, sf_dir, bronze_rows):
+    by_id = collections.defaultdict(list)
+    for r in bronze_rows:
+        by_id[r.article_id].append(r)
+    expected_reasons = collections.Counter()
+    expected_lost = {}
+    for aid, rows in by_id.items():
+        rows = sorted(rows, key=_dedup_key)
+        survivor = rows[0]
+        expected_reasons["duplicate"] += len(rows) - 1
+        if not _passes(survivor):
+            expected_reasons["short_title" if not (survivor.title is not None and len(survivor.title) >= 11) else "missing_url"] += 1
+            passing = [r for r in rows if _passes(r)]
+            if passing:
+                expected_lost[aid] = (survivor.title, passing[0].title, len(passing))
+    got = collections.Counter(r.reason for r in refinement.clean_rejects(spark, sf_dir).collect())
+    assert got == expected_reasons
+    lost = {r.article_id: (r.survivor_title, r.passing_title, r.passing_rows) for r in refinement.dedup_lost_articles(spark, sf_dir).collect()}
+    assert lost == expected_lost
+
+
+def test_lexicon_agreement_brute_force(spark, sf_dir, gold_rows):
+    from headline_engine.operators.sentiment import LexiconScorer
+
+    words = tables.sentiment_words(spark, sf_dir).collect()
+    scorer = LexiconScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
+    expected = collections.Counter()
+    for r in gold_rows:
+        d = r.description
+        stripped = None if d is None else d.strip()
+        if d is None or len(stripped) < 5:
+            label = "NEUTRAL"
+        else:
+            label = scorer([d])[0][0]
+        expected[(r.category, r.sentiment_label, label)] += 1
+    got = {(r.category, r.gold_label, r.lexicon_label): r.row_count for r in refinement.lexicon_model_agreement(spark, sf_dir).collect()}
+    assert got == dict(expected)
