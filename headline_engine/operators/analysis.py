@@ -8,7 +8,7 @@ the number of distinct values, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_engine.functions.keys import md5_text
@@ -195,3 +195,50 @@ def headline_persistence(listed: DataFrame) -> DataFrame:
         "span_minutes",
         F.floor(whole_seconds_between("last_fetched", "first_fetched") / 60).cast("long"),
     )
+
+
+def title_corrections(bronze: DataFrame) -> DataFrame:
+    """Stories whose headline changed between sightings.
+
+    Titles are compared after trimming U+0020 spaces, so padding alone is not
+    a correction.  The first and last titles are those of the earliest and
+    latest sightings by ingest text (ties by title).
+    """
+    rows = bronze.where(F.col("url").isNotNull() & F.col("title").isNotNull()).select(
+        "url", trim_spaces("title").alias("title"), "ingested_at"
+    )
+    seen = F.col("ingested_at").isNotNull()
+    per_story = rows.groupBy("url").agg(
+        F.count_distinct("title").alias("distinct_titles"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.min(F.struct((~seen).alias("missing"), F.col("ingested_at"), F.col("title"))).alias("first"),
+        F.max(F.struct(seen.alias("present"), F.col("ingested_at"), F.col("title"))).alias("last"),
+    )
+    return per_story.where(F.col("distinct_titles") >= 2).select(
+        "url",
+        "distinct_titles",
+        "sightings",
+        F.col("first.title").alias("first_title"),
+        F.col("last.title").alias("last_title"),
+        F.col("first.ingested_at").alias("first_ingested"),
+        F.col("last.ingested_at").alias("last_ingested"),
+    )
+
+
+def source_category_mix(bronze: DataFrame) -> DataFrame:
+    """Per tidied outlet and feed category: sightings and share of the outlet's sightings.
+
+    Outlets listed under several categories are what repeats articles in the
+    source-only fact join; this shows how their sightings split.
+    """
+    rows = bronze.where(F.col("source").isNotNull() & F.col("category").isNotNull())
+    pairs = rows.groupBy(tidy_name("source").alias("source_clean"), "category").agg(
+        F.count(F.lit(1)).alias("sightings")
+    )
+    total = F.sum("sightings").over(Window.partitionBy("source_clean"))
+    return pairs.select(
+        "source_clean",
+        "category",
+        "sightings",
+        (F.col("sightings") / total).cast("double").alias("share"),
+    )

@@ -103,3 +103,11 @@ def upsert_silver_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_state.write.parquet(f"{root}/state/v2")
     layers.write_layer(new_silver, f"{root}/silver/v2")
     return layers.read_silver(spark, f"{root}/silver/v2")
+
+
+def title_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.title_corrections(_bronze(spark, tables_dir))
+
+
+def source_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.source_category_mix(_bronze(spark, tables_dir))
