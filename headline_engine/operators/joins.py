@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from headline_engine.session import checkpoint_root
 
-# Rows of a dimension that may be shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows of a dimension that may be shipped to every executor: a dimension row
+# is a 32-character key and a name, so this bound keeps a broadcast near 25 MB.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from headline_engine import schemas
 from headline_engine.operators import sentiment
 from headline_engine.plans.refinement import RUN_DATE
-from headline_engine.session import configure, scratch_path
+from headline_engine.session import configure_streaming, scratch_path
 from headline_engine.sources import layers, pages, tables
 from headline_engine.streaming import feeds, snapshots
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    configure(spark)
+    configure_streaming(spark)
     return feeds.file_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
 
 

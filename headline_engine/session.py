@@ -30,6 +30,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """UTC session plus, on a cluster, a RocksDB state store unless one is chosen.
+
+    Streaming state here (seen ids, dedup survivors, per-hour id counts) grows
+    with the feed; RocksDB keeps it on executor disk instead of the JVM heap.
+    A local master keeps Spark's default in-memory store, which starts faster
+    for small runs.  The provider applies to queries started from a fresh
+    checkpoint.
+    """
+    configure(spark)
+    if spark.sparkContext.master.startswith("local"):
+        return spark
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if unset.
 
