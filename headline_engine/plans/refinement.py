@@ -150,7 +150,7 @@ def _model_scored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]
     scored = sentiment.enrich_sentiment(silver, factory, keep_failed=True)
     path = f"{root}/gold_scored"
     write_counted(scored, path, "gold")
-    return spark.read.parquet(path), root
+    return spark.read.parquet(layers.current_version(spark, path)), root
 
 
 def enrich_gold_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,35 +3,61 @@
 Silver and gold are replaced whole on every write, as Snappy Parquet
 partitioned by category; bronze is JSON lines appended by the stream.  All
 reads pass the fixed layer schema (see ``schemas``).
+
+A replace never deletes: each write goes to a new version folder
+``<layer>/version=<time>-<id>`` and readers take the newest committed
+version, so rows and categories of older writes are gone from the layer as
+read, a failed write leaves the previous version in place, and readers of
+the previous version are never disturbed.  Old versions are left for the
+operator's retention policy.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from headline_engine import schemas
+from headline_engine.sources.files import committed_children
 
+_VERSION = "version="
 
-def write_layer(df: DataFrame, path: str, partition_by: str = "category") -> None:
-    """Replace the whole layer at ``path``; partitions absent from ``df`` disappear.
 
-    Static overwrite mode is forced, so old categories never survive.  No
-    shuffle is added: each task writes its own rows into the category
+def write_layer(df: DataFrame, path: str, partition_by: str = "category") -> str:
+    """Replace the whole layer at ``path`` with ``df``; return the new version folder.
+
+    No shuffle is added: each task writes its own rows into the category
     folders, so a category holding most rows is still written in parallel.
     """
+    version = f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        df.write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(partition_by)
-        .parquet(path)
+        .parquet(version)
     )
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of the layer, if any."""
+    names = committed_children(spark, path, _VERSION)
+    return f"{path.rstrip('/')}/{max(names)}" if names else None
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned Parquet layer with its fixed schema, columns by name."""
-    df = spark.read.schema(schema).parquet(path)
+    """Read the layer's current version with its fixed schema, columns by name.
+
+    A layer never written, or written empty, reads as an empty table with
+    the full schema.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(version)
     return df.select([f.name for f in schema.fields])
 
 

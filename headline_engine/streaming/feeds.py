@@ -245,12 +245,7 @@ def _upsert_stream(bronze, path, checkpoint, schema, prepare, trigger) -> Stream
     cols = schemas.BRONZE.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = [v for v in snapshots.versions(spark, path) if v < batch_id]
-        if done:
-            current = spark.read.schema(schema).parquet(f"{path}/batch_id={done[-1]}")
-        else:
-            current = spark.createDataFrame([], schema)
+        current = snapshots.read_version_before(batch.sparkSession, path, schema, batch_id)
         changed = batch.select(*cols)
         kept = prepare(changed)
         # Ids whose new survivor fails the filters leave the table.

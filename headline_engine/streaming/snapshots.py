@@ -1,52 +1,59 @@
 """Versioned Parquet tables that micro-batches replace or upsert into.
 
 Without a transactional table format, each micro-batch writes a complete new
-version into its own folder ``<root>/batch_id=<n>`` and readers take the
-newest finished version.  Rewriting one batch id (a replay after a failure)
-only replaces that batch's own folder, so a restart never loses or doubles
-rows, and no earlier version is ever deleted by the job.
+version into its own folder ``<root>/batch_id=<n>.<attempt>`` and readers
+take the newest committed batch.  A replayed batch (after a failure) either
+finds its version already committed and skips, or writes a fresh attempt
+folder, so a restart never loses or doubles rows and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from headline_engine.sources.files import committed_children
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return hpath.getFileSystem(conf), hpath, jvm
+
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batch id -> its folder name (any committed attempt will do)."""
+    out: dict[int, str] = {}
+    for name in sorted(committed_children(spark, root, "batch_id=")):
+        out[int(name[len("batch_id="):].split(".", 1)[0])] = name
+    return out
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
-    """Finished versions (folders with a _SUCCESS marker), oldest first."""
-    fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest finished version, or an empty table with ``schema``."""
-    done = versions(spark, root)
-    if not done:
+    """Committed batch ids, oldest first."""
+    return sorted(_committed(spark, root))
+
+
+def version_path(spark: SparkSession, root: str, batch_id: int) -> str:
+    return f"{root}/{_committed(spark, root)[batch_id]}"
+
+
+def read_version_before(spark: SparkSession, root: str, schema, batch_id: int | None = None) -> DataFrame:
+    """The newest committed version older than ``batch_id`` (or the newest), else empty."""
+    done = _committed(spark, root)
+    ids = [b for b in done if batch_id is None or b < batch_id]
+    if not ids:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/batch_id={done[-1]}")
+    return spark.read.schema(schema).parquet(f"{root}/{done[max(ids)]}")
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest committed version, or an empty table with ``schema``."""
+    return read_version_before(spark, root, schema)
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    """Commit ``df`` as the version of ``batch_id`` unless that batch is committed."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, root):
+        return
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}.{uuid.uuid4().hex[:8]}")
 
 
 def replace_sink(root: str) -> Callable[[DataFrame, int], None]:
@@ -80,7 +87,7 @@ def upsert(
 
 def upsert_sink(
     root: str,
-    schema: StructType,
+    schema,
     key: list[str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     keep: Column | None = None,
@@ -93,12 +100,7 @@ def upsert_sink(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = [v for v in versions(spark, root) if v < batch_id]
-        if done:
-            current = spark.read.schema(schema).parquet(f"{root}/batch_id={done[-1]}")
-        else:
-            current = spark.createDataFrame([], schema)
+        current = read_version_before(batch.sparkSession, root, schema, batch_id)
         changes = prepare(batch) if prepare else batch
         merged = upsert(current, changes, key, keep)
         write_version(merged, root, batch_id)
