@@ -15,6 +15,12 @@ from headline_engine.plans import analysis, ingest, marts, refinement, streams,
 from headline_engine.sources import tables
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+
 @pytest.fixture(scope="module")
 def bronze_rows(spark, sf_dir):
     return tables.bronze_news(spark, sf_dir).collect()
