@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) of what some jobs return.
 
 Each ``sql/<job>.sql`` file computes the result of the job of the same name
 directly from the input tables, registered as views under their table

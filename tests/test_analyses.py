@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python versions.
+"""Jobs without an SQL statement of their result, checked against brute-force Python.
 
 The input tables are small, so each check collects the rows it needs and
 recomputes the answer directly.
@@ -20,7 +20,6 @@ def sf_dir(request, data_root):
     return f"{data_root}/{request.param}"
 
 
-
 @pytest.fixture(scope="module")
 def bronze_rows(spark, sf_dir):
     return tables.bronze_news(spark, sf_dir).collect()

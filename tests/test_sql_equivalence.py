@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job that has an SQL statement of its result returns exactly what DuckDB returns for it."""
 
 import pytest
 
@@ -19,7 +19,7 @@ def job(name):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_duckdb_sql(spark, data_root, name, folder):
     tables_dir = f"{data_root}/{folder}"
     got = job(name)(spark, tables_dir)
     want = duckdb_rows(tables_dir, ORACLES[name])
