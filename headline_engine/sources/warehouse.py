@@ -70,18 +70,29 @@ def ensure_schema(spark: SparkSession, wh: Warehouse) -> None:
             raise
 
 
-def write_table(df: DataFrame, wh: Warehouse, table: str, mode: str = "overwrite", truncate: bool = False) -> int:
+def write_table(
+    df: DataFrame,
+    wh: Warehouse,
+    table: str,
+    mode: str = "overwrite",
+    truncate: bool = False,
+    max_connections: int | None = None,
+) -> int:
     """Replace (or append to) a warehouse table; return the rows written.
 
     ``truncate=True`` keeps the table definition, for databases that refuse
     to drop a table a view depends on; otherwise the table is recreated from
-    the DataFrame's types.
+    the DataFrame's types.  Each Spark partition writes over its own
+    connection; ``max_connections`` caps them so a large table cannot flood
+    the database.
     """
     obs = Observation(f"jdbc_{table}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     props = dict(wh.properties)
     if truncate:
         props["truncate"] = "true"
+    if max_connections:
+        props["numPartitions"] = str(max_connections)
     counted.write.jdbc(wh.url, wh.qualified(table), mode=mode, properties=props)
     rows = obs.get["rows"]
     log.info("%s: %d rows written", wh.qualified(table), rows)
@@ -114,17 +125,25 @@ def read_table(
 
 
 def replicate(
-    spark: SparkSession, source: Warehouse, target: Warehouse, tables: Sequence[str]
+    spark: SparkSession,
+    source: Warehouse,
+    target: Warehouse,
+    tables: Sequence[str],
+    split_reads: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Copy each table whole from ``source`` to ``target``, one table at a time.
 
     Column types travel with the DataFrame, so the replica keeps them.
+    ``split_reads`` maps a large table to WHERE predicates that together
+    cover it exactly once; its read then runs as one task per predicate
+    instead of through a single connection.
     Returns (table_name, source_rows, target_rows) per table.
     """
     ensure_schema(spark, target)
     rows = []
     for table in tables:
-        src = read_table(spark, source, table)
+        predicates = (split_reads or {}).get(table)
+        src = read_table(spark, source, table, predicates=predicates)
         written = write_table(src, target, table)
         target_rows = read_table(spark, target, table).count()
         rows.append((table, written, target_rows))

@@ -258,3 +258,26 @@ def test_kafka_options_are_built_without_a_broker(spark):
         msgs.read_topic(spark, "broker.example:9092", starting_offsets="earliest")
     except Exception as exc:
         assert "kafka" in str(exc).lower()
+
+
+def test_cli_lists_every_job():
+    from headline_engine.cli import jobs
+
+    names = set(jobs())
+    assert {"build_daily_trends", "daily_refresh", "stream_topic_to_bronze", "clean_bronze_to_silver"} <= names
+    assert not any(n.startswith("_") for n in names)
+
+
+def test_replicate_with_split_reads(spark, sf_dir):
+    from headline_engine.sources import tables, warehouse
+
+    gold = tables.gold_news(spark, sf_dir)
+    source = warehouse.embedded_warehouse(schema="analytics")
+    warehouse.ensure_schema(spark, source)
+    warehouse.write_table(gold, source, "raw_gold_articles", max_connections=2)
+    target = warehouse.embedded_warehouse(schema="analytics")
+    split = {"raw_gold_articles": ["word_count < 20", "word_count >= 20 OR word_count IS NULL"]}
+    row = warehouse.replicate(spark, source, target, ["raw_gold_articles"], split).first()
+    assert row.source_rows == row.target_rows == gold.count()
+    copied = warehouse.read_table(spark, target, "raw_gold_articles")
+    assert copied.count() == gold.count()
