@@ -276,7 +276,8 @@ def test_replicate_with_split_reads(spark, sf_dir):
     warehouse.ensure_schema(spark, source)
     warehouse.write_table(gold, source, "raw_gold_articles", max_connections=2)
     target = warehouse.embedded_warehouse(schema="analytics")
-    split = {"raw_gold_articles": ["word_count < 20", "word_count >= 20 OR word_count IS NULL"]}
+    # Spark creates quoted lower-case column names, so predicates quote them too.
+    split = {"raw_gold_articles": ['"word_count" < 20', '"word_count" >= 20 OR "word_count" IS NULL']}
     row = warehouse.replicate(spark, source, target, ["raw_gold_articles"], split).first()
     assert row.source_rows == row.target_rows == gold.count()
     copied = warehouse.read_table(spark, target, "raw_gold_articles")
