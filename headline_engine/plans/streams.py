@@ -58,7 +58,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "dedup-stream")
     _run(feeds.dedup_messages(messages, f"{root}/ids", f"{root}/checkpoint"))
-    return snapshots.read_latest(spark, f"{root}/ids", feeds.DEDUP_SCHEMA)
+    return snapshots.read_latest(spark, f"{root}/ids", feeds.DEDUP_SCHEMA, ["article_id"])
 
 
 def stream_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _stream(spark, tables_dir, "bronze_news", schemas.BRONZE)
     root = scratch_path(spark, "silver-stream")
     _run(feeds.silver_upsert(bronze, f"{root}/silver", f"{root}/checkpoint", RUN_DATE))
-    return snapshots.read_latest(spark, f"{root}/silver", schemas.SILVER)
+    return snapshots.read_latest(spark, f"{root}/silver", schemas.SILVER, ["article_id"])
 
 
 def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,4 +89,4 @@ def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
     root = scratch_path(spark, "gold-stream")
     _run(feeds.gold_upsert(bronze, f"{root}/gold", f"{root}/checkpoint", RUN_DATE, positive, negative))
-    return snapshots.read_latest(spark, f"{root}/gold", schemas.GOLD)
+    return snapshots.read_latest(spark, f"{root}/gold", schemas.GOLD, ["article_id"])

@@ -158,14 +158,17 @@ def hourly_volume(
         per_id.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(
-            snapshots.upsert_sink(out_path, per_id.schema, ["category", "window_start", "article_id"])
+            snapshots.upsert_sink(out_path, per_id.schema, HOURLY_KEY)
         )
     )
     return _trigger(writer, trigger).start()
 
 
+HOURLY_KEY = ["category", "window_start", "article_id"]
+
+
 def hourly_volume_table(spark: SparkSession, out_path: str, schema) -> DataFrame:
-    per_id = snapshots.read_latest(spark, out_path, schema)
+    per_id = snapshots.read_latest(spark, out_path, schema, HOURLY_KEY)
     return per_id.groupBy("category", "window_start").agg(
         F.sum("records").cast("long").alias("records"),
         F.count("article_id").alias("distinct_ids"),
@@ -241,18 +244,20 @@ def gold_upsert(
 
 
 def _upsert_stream(bronze, path, checkpoint, schema, prepare, trigger) -> StreamingQuery:
+    """Merge each batch's changed survivors into the table at ``path``.
+
+    Survivors that pass the filters replace their id's row; ids whose new
+    survivor fails them are removed.  Only the changes are written.
+    """
     survivors = _survivors(bronze)
     cols = schemas.BRONZE.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = snapshots.read_version_before(batch.sparkSession, path, schema, batch_id)
         changed = batch.select(*cols)
         kept = prepare(changed)
-        # Ids whose new survivor fails the filters leave the table.
         ids = changed.select("article_id")
-        untouched = current.join(ids, current["article_id"].eqNullSafe(ids["article_id"]), "left_anti")
-        merged = untouched.unionByName(kept.select(*schema.fieldNames()))
-        snapshots.write_version(merged, path, batch_id)
+        removed = ids.join(kept.select("article_id"), ids["article_id"].eqNullSafe(kept["article_id"]), "left_anti")
+        snapshots.write_changes(kept, removed, path, schema, ["article_id"], batch_id)
 
     writer = (
         survivors.writeStream.outputMode("update")

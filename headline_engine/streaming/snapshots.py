@@ -1,88 +1,144 @@
-"""Versioned Parquet tables that micro-batches replace or upsert into.
-
-Without a transactional table format, each micro-batch writes a complete new
-version into its own folder ``<root>/batch_id=<n>.<attempt>`` and readers
-take the newest committed batch.  A replayed batch (after a failure) either
-finds its version already committed and skips, or writes a fresh attempt
-folder, so a restart never loses or doubles rows and nothing is deleted.
+"""Keyed tables that micro-batches update in place, merge-on-read.
+
+Without a transactional table format, each micro-batch appends only its
+changes, as a delta folder ``<root>/delta/batch_id=<n>.<attempt>``: one row
+per changed key, flagged when the key was removed.  Readers merge the newest
+compacted base with the later deltas, keeping each key's row from the
+latest batch (``row_number() = 1`` per key, which Spark limits per key
+before the shuffle).  Every ``compact_every`` batches the merged table is
+written as a new base, so reads stay cheap while each batch writes
+O(changes), never O(table).
+
+A replayed batch (after a failure) finds its delta already committed and
+skips, or writes a fresh attempt folder; nothing is ever deleted.
+Small complete-mode results replaced whole per batch use ``replace_sink``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headline_engine.sources.files import committed_children
 
+_BATCH = "_batch"
+_DELETED = "_deleted"
+# Batches between two compactions of a merge-on-read table.
+COMPACT_EVERY = 50
+
 
 def _committed(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed batch id -> its folder name (any committed attempt will do)."""
+    """Committed batch id -> folder name (any committed attempt will do)."""
     out: dict[int, str] = {}
     for name in sorted(committed_children(spark, root, "batch_id=")):
         out[int(name[len("batch_id="):].split(".", 1)[0])] = name
     return out
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed batch ids, oldest first."""
-    return sorted(_committed(spark, root))
-
-
-def version_path(spark: SparkSession, root: str, batch_id: int) -> str:
-    return f"{root}/{_committed(spark, root)[batch_id]}"
+def _write_once(df: DataFrame, root: str, batch_id: int) -> None:
+    if batch_id in _committed(df.sparkSession, root):
+        return
+    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}.{uuid.uuid4().hex[:8]}")
 
 
-def read_version_before(spark: SparkSession, root: str, schema, batch_id: int | None = None) -> DataFrame:
-    """The newest committed version older than ``batch_id`` (or the newest), else empty."""
-    done = _committed(spark, root)
-    ids = [b for b in done if batch_id is None or b < batch_id]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{done[max(ids)]}")
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest committed version, or an empty table with ``schema``."""
-    return read_version_before(spark, root, schema)
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed batch ids of a table (its deltas, or its whole versions)."""
+    delta = _committed(spark, f"{root}/delta")
+    return sorted(delta) if delta else sorted(_committed(spark, root))
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Commit ``df`` as the version of ``batch_id`` unless that batch is committed."""
-    spark = df.sparkSession
-    if batch_id in _committed(spark, root):
-        return
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}.{uuid.uuid4().hex[:8]}")
+# Tables replaced whole by every batch ----------------------------------------
 
 
 def replace_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function storing each batch's full result as a new version."""
+    """foreachBatch function storing each batch's full (small) result as a version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, root, batch_id)
+        _write_once(batch, root, batch_id)
 
     return write
 
 
-def upsert(
-    current: DataFrame,
-    changes: DataFrame,
-    key: list[str],
-    keep: Column | None = None,
-) -> DataFrame:
-    """``current`` with the keys of ``changes`` replaced by their new rows.
+def _read_replaced(spark: SparkSession, root: str, schema) -> DataFrame:
+    done = _committed(spark, root)
+    if not done:
+        return _empty(spark, schema)
+    return spark.read.schema(schema).parquet(f"{root}/{done[max(done)]}")
 
-    Keys are matched null-safely (a NULL key is one key).  Rows of
-    ``changes`` failing ``keep`` remove their key instead of replacing it.
-    """
-    cond = None
-    for k in key:
-        c = current[k].eqNullSafe(changes[k])
-        cond = c if cond is None else cond & c
-    untouched = current.join(changes.select(*key), cond, "left_anti")
-    incoming = changes.where(keep) if keep is not None else changes
-    return untouched.unionByName(incoming.select(*current.columns))
+
+# Merge-on-read keyed tables ---------------------------------------------------
+
+
+def read_merged(
+    spark: SparkSession, root: str, schema, key: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Current rows of a merge-on-read table (as of batches older than ``before``)."""
+    bases = {b: n for b, n in _committed(spark, f"{root}/base").items() if before is None or b < before}
+    deltas = {b: n for b, n in _committed(spark, f"{root}/delta").items() if before is None or b < before}
+    start = max(bases) if bases else -1
+    paths = [f"{root}/base/{bases[start]}"] if bases else []
+    paths += [f"{root}/delta/{n}" for b, n in sorted(deltas.items()) if b > start]
+    empty = _empty(spark, schema)
+    if not paths:
+        return empty
+    change_schema = T.StructType(
+        empty.schema.fields + [T.StructField(_BATCH, T.LongType()), T.StructField(_DELETED, T.BooleanType())]
+    )
+    rows = spark.read.schema(change_schema).parquet(*paths)
+    latest = Window.partitionBy(*key).orderBy(F.desc(_BATCH))
+    return (
+        rows.withColumn("_rank", F.row_number().over(latest))
+        .where((F.col("_rank") == 1) & ~F.col(_DELETED))
+        .select(*empty.columns)
+    )
+
+
+def read_latest(spark: SparkSession, root: str, schema, key: Sequence[str] | None = None) -> DataFrame:
+    """The table's current rows: merged deltas when keyed, else the newest version."""
+    if key is not None:
+        return read_merged(spark, root, schema, key)
+    return _read_replaced(spark, root, schema)
+
+
+def write_changes(
+    upserts: DataFrame,
+    removed_keys: DataFrame | None,
+    root: str,
+    schema,
+    key: Sequence[str],
+    batch_id: int,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Commit one batch's changes: new rows for ``upserts``, removals for ``removed_keys``."""
+    spark = upserts.sparkSession
+    target = _empty(spark, schema).schema
+    changes = upserts.select(*target.fieldNames()).withColumn(_DELETED, F.lit(False))
+    if removed_keys is not None:
+        removed = removed_keys.select(
+            *[
+                F.col(f.name) if f.name in key else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in target.fields
+            ]
+        ).withColumn(_DELETED, F.lit(True))
+        changes = changes.unionByName(removed)
+    _write_once(changes.withColumn(_BATCH, F.lit(batch_id).cast("long")), f"{root}/delta", batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(spark, root, schema, key, batch_id)
+
+
+def compact(spark: SparkSession, root: str, schema, key: Sequence[str], batch_id: int) -> None:
+    """Write the merged table as of ``batch_id`` as a new base."""
+    merged = read_merged(spark, root, schema, key, before=batch_id + 1)
+    base = merged.withColumn(_BATCH, F.lit(batch_id).cast("long")).withColumn(_DELETED, F.lit(False))
+    _write_once(base, f"{root}/base", batch_id)
 
 
 def upsert_sink(
@@ -91,18 +147,21 @@ def upsert_sink(
     key: list[str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     keep: Column | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function merging each batch's changed rows by ``key``.
 
-    ``prepare`` turns the batch into table rows (for example scoring them);
-    the merged table is written as the batch's version, built from the
-    newest version finished before it.
+    ``prepare`` turns the batch into table rows; rows failing ``keep``
+    remove their key instead of replacing it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = read_version_before(batch.sparkSession, root, schema, batch_id)
         changes = prepare(batch) if prepare else batch
-        merged = upsert(current, changes, key, keep)
-        write_version(merged, root, batch_id)
+        if keep is None:
+            write_changes(changes, None, root, schema, key, batch_id, compact_every)
+        else:
+            write_changes(
+                changes.where(keep), changes.where(~keep).select(*key), root, schema, key, batch_id, compact_every
+            )
 
     return write

@@ -47,7 +47,7 @@ def test_silver_upsert_over_slices_equals_rebuild(spark, sf_dir, tmp_path):
     stream = feeds.file_stream(spark, f"{landing}/slice=*", schemas.BRONZE)
     _run(feeds.silver_upsert(stream, out, ckpt, "2026-07-01"))
     assert len(snapshots.versions(spark, out)) == 3
-    got = snapshots.read_latest(spark, out, schemas.SILVER).collect()
+    got = snapshots.read_latest(spark, out, schemas.SILVER, ["article_id"]).collect()
     want = cleaning.clean(bronze, "2026-07-01").collect()
     assert _sorted(got) == _sorted(want)
 
@@ -60,12 +60,12 @@ def test_dedup_messages_over_slices_equals_single_run(spark, sf_dir, tmp_path):
         part.write.parquet(f"{landing}/slice={i}")
         stream = feeds.file_stream(spark, f"{landing}/slice=*", schemas.MESSAGE)
         _run(feeds.dedup_messages(stream, out, ckpt))
-    got = snapshots.read_latest(spark, out, feeds.DEDUP_SCHEMA).collect()
+    got = snapshots.read_latest(spark, out, feeds.DEDUP_SCHEMA, ["article_id"]).collect()
 
     single_out, single_ckpt = str(tmp_path / "ids1"), str(tmp_path / "ckpt1")
     stream = feeds.file_stream(spark, sf_dir, schemas.MESSAGE, file_glob="news_messages.parquet")
     _run(feeds.dedup_messages(stream, single_out, single_ckpt))
-    want = snapshots.read_latest(spark, single_out, feeds.DEDUP_SCHEMA).collect()
+    want = snapshots.read_latest(spark, single_out, feeds.DEDUP_SCHEMA, ["article_id"]).collect()
     assert _sorted(got) == _sorted(want)
 
 
@@ -91,3 +91,29 @@ def test_watermarked_volume_drops_only_late_records(spark, sf_dir, tmp_path, lat
     decoded = msgs.decode(messages)
     total = decoded.where(F.col("published_at").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$")).count()
     assert 0 < sum(r.records for r in got) <= total
+
+
+def test_merge_on_read_with_compaction(spark, tmp_path):
+    # Made-up keyed changes: upserts, removals, a NULL key and replays.
+    root = str(tmp_path / "table")
+    schema = "k string, v bigint"
+    batches = [
+        ([("a", 1), ("b", 1), (None, 1)], []),
+        ([("a", 2)], ["b"]),
+        ([("b", 3)], [None]),
+        ([("c", 4)], ["a"]),
+        ([("a", 5), (None, 5)], []),
+    ]
+    expected = {}
+    for batch_id, (ups, removed) in enumerate(batches):
+        up = spark.createDataFrame(ups, schema)
+        rm = spark.createDataFrame([(k,) for k in removed], "k string") if removed else None
+        snapshots.write_changes(up, rm, root, schema, ["k"], batch_id, compact_every=2)
+        snapshots.write_changes(up, rm, root, schema, ["k"], batch_id, compact_every=2)
+        for k, v in ups:
+            expected[k] = v
+        for k in removed:
+            expected.pop(k, None)
+        got = {r.k: r.v for r in snapshots.read_latest(spark, root, schema, ["k"]).collect()}
+        assert got == expected
+    assert snapshots.versions(spark, root) == [0, 1, 2, 3, 4]
