@@ -92,7 +92,9 @@ def selection(column: str, values: Sequence[str | None] | None) -> Column:
     """Membership test of a dashboard selection.
 
     ``None`` selects everything, an empty list nothing, and a ``None`` inside
-    the list matches NULL (which ``isin`` alone would miss).
+    the list matches NULL (which ``isin`` alone would miss).  The condition
+    is left as a plain ``IN`` so Parquet can push it down and a partitioned
+    table can prune its folders; a NULL result counts as not selected.
     """
     if values is None:
         return F.lit(True)
@@ -100,7 +102,7 @@ def selection(column: str, values: Sequence[str | None] | None) -> Column:
     cond = F.col(column).isin(concrete) if concrete else F.lit(False)
     if any(v is None for v in values):
         cond = cond | F.col(column).isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def explore(

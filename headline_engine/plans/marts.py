@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headline_engine import schemas
 from headline_engine.operators import marts, quality, reports
 from headline_engine.session import configure
 from headline_engine.sources import catalog, tables
@@ -48,8 +49,13 @@ def dim_sources_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Article fact at the source-category grain, stored as table ``fact_articles``."""
-    return catalog.replace_table(_fact(spark, tables_dir), "fact_articles")
+    """Article fact at the source-category grain, stored as table ``fact_articles``.
+
+    The table is partitioned by category, so the explorer's category
+    selection reads only the selected folders.
+    """
+    stored = catalog.replace_table(_fact(spark, tables_dir), "fact_articles", partition_by="category")
+    return stored.select(*schemas.FACT_COLUMNS)
 
 
 def fact_articles_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

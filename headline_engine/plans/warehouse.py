@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headline_engine import schemas
 from headline_engine.operators import marts, quality
 from headline_engine.plans import refinement
 from headline_engine.session import configure, scratch_path
@@ -37,7 +38,8 @@ def materialize(gold: DataFrame) -> dict[str, DataFrame]:
     """
     staged = catalog.replace_view(marts.stage(gold), "stg_articles")
     dim = catalog.replace_table(marts.dim_sources(staged), "dim_sources")
-    fact = catalog.replace_table(marts.fact_articles(staged, dim), "fact_articles")
+    fact = catalog.replace_table(marts.fact_articles(staged, dim), "fact_articles", partition_by="category")
+    fact = fact.select(*schemas.FACT_COLUMNS)
     trends = catalog.replace_table(marts.daily_trends(fact), "agg_daily_trends")
     return {"stg_articles": staged, "dim_sources": dim, "fact_articles": fact, "agg_daily_trends": trends}
 
