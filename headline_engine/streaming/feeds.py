@@ -253,11 +253,18 @@ def _upsert_stream(bronze, path, checkpoint, schema, prepare, trigger) -> Stream
     cols = schemas.BRONZE.fieldNames()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*cols)
-        kept = prepare(changed)
-        ids = changed.select("article_id")
-        removed = ids.join(kept.select("article_id"), ids["article_id"].eqNullSafe(kept["article_id"]), "left_anti")
-        snapshots.write_changes(kept, removed, path, schema, ["article_id"], batch_id)
+        # The micro-batch feeds both the upserts and the removals; keep it
+        # once instead of re-running the stateful aggregation for each.
+        changed = batch.select(*cols).persist()
+        try:
+            kept = prepare(changed)
+            ids = changed.select("article_id")
+            removed = ids.join(
+                kept.select("article_id"), ids["article_id"].eqNullSafe(kept["article_id"]), "left_anti"
+            )
+            snapshots.write_changes(kept, removed, path, schema, ["article_id"], batch_id)
+        finally:
+            changed.unpersist()
 
     writer = (
         survivors.writeStream.outputMode("update")

@@ -159,9 +159,13 @@ def upsert_sink(
         changes = prepare(batch) if prepare else batch
         if keep is None:
             write_changes(changes, None, root, schema, key, batch_id, compact_every)
-        else:
+            return
+        changes = changes.persist()
+        try:
             write_changes(
                 changes.where(keep), changes.where(~keep).select(*key), root, schema, key, batch_id, compact_every
             )
+        finally:
+            changes.unpersist()
 
     return write
