@@ -15,11 +15,16 @@ from headline_engine.operators import sentiment
 from headline_engine.plans.refinement import RUN_DATE
 from headline_engine.session import configure_streaming, scratch_path
 from headline_engine.sources import layers, pages, tables
+from headline_engine.sources.files import is_directory
 from headline_engine.streaming import feeds, snapshots
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """Stream a stored table: its folder of part files, or its single file."""
     configure_streaming(spark)
+    path = tables.table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return feeds.file_stream(spark, path, schema)
     return feeds.file_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
 
 

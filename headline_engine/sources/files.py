@@ -28,3 +28,8 @@ def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 names.append(name)
     return names
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -117,3 +117,14 @@ def test_merge_on_read_with_compaction(spark, tmp_path):
         got = {r.k: r.v for r in snapshots.read_latest(spark, root, schema, ["k"]).collect()}
         assert got == expected
     assert snapshots.versions(spark, root) == [0, 1, 2, 3, 4]
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf_dir, tmp_path):
+    from headline_engine.plans import streams
+
+    # A copy of the topic table written as a folder of part files.
+    tables_dir = str(tmp_path / "tables")
+    tables.news_messages(spark, sf_dir).repartition(3).write.parquet(f"{tables_dir}/news_messages.parquet")
+    got = streams.stream_category_counts(spark, tables_dir).collect()
+    want = streams.stream_category_counts(spark, sf_dir).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
