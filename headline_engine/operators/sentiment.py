@@ -29,8 +29,12 @@ from headline_engine.functions.text import is_scorable, model_text
 
 NEUTRAL = "NEUTRAL"
 NEUTRAL_SCORE = 0.5
-# Upper bound on a word list that is embedded in the query plan.
+# Upper bound on a word list read to the driver and shipped with tasks.
 MAX_LEXICON_WORDS = 100_000
+# Word lists up to this size are matched inside the JVM plan (a literal array
+# scanned per token); larger ones go through the Arrow UDF, whose Python sets
+# look a token up in constant time.
+INLINE_LEXICON_WORDS = 256
 # Pretrained binary classifier the production scorer loads.
 DEFAULT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
 
@@ -80,7 +84,13 @@ def lexicon_label_score(text: Column | str, positive: Sequence[str], negative: S
 def lexicon_sentiment(
     silver: DataFrame, positive: Sequence[str], negative: Sequence[str], text_col: str = "description"
 ) -> DataFrame:
-    """Gold rows: silver plus the word-list label and confidence."""
+    """Gold rows: silver plus the word-list label and confidence.
+
+    Small word lists run as built-in expressions; a list longer than
+    INLINE_LEXICON_WORDS runs the same rules through the pandas UDF.
+    """
+    if len(positive) + len(negative) > INLINE_LEXICON_WORDS:
+        return enrich_sentiment(silver, LexiconScorerFactory(positive, negative), text_col)
     s = lexicon_label_score(text_col, positive, negative)
     return silver.withColumn("_s", s).select(
         *silver.columns,

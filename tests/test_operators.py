@@ -282,3 +282,25 @@ def test_replicate_with_split_reads(spark, sf_dir):
     assert row.source_rows == row.target_rows == gold.count()
     copied = warehouse.read_table(spark, target, "raw_gold_articles")
     assert copied.count() == gold.count()
+
+
+def test_large_word_list_uses_the_udf_with_same_results(spark):
+    from headline_engine.session import ship_package
+
+    ship_package(spark)
+    # Made-up descriptions and a long generated word list.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
+    rows = [
+        ("1", f"{words[1]} {words[2]} {words[3]} bad good stuff"),
+        ("2", f"{words[350]} {words[399]} {words[7]} {words[8]} {words[9]}"),
+        ("3", "   "),
+        ("4", None),
+    ]
+    df = spark.createDataFrame(rows, "article_id string, description string")
+    positive, negative = words[:300] + ["good"], words[300:] + ["bad"]
+    wide = {r.article_id: (r.sentiment_label, r.sentiment_score) for r in sentiment.lexicon_sentiment(df, positive, negative).collect()}
+    scorer = sentiment.LexiconScorer(positive, negative)
+    assert wide["1"] == ("POSITIVE", pytest.approx(scorer([rows[0][1]])[0][1]))
+    assert wide["1"][1] == pytest.approx(5 / 7)
+    assert wide["2"][0] == "POSITIVE"
+    assert wide["3"] == ("NEUTRAL", 0.5) and wide["4"] == ("NEUTRAL", 0.5)
