@@ -124,4 +124,5 @@ LABELS = ["POSITIVE", "NEGATIVE", "NEUTRAL"]
 # Feed categories the producer polls.
 CATEGORIES = ["technology", "business", "science", "health", "entertainment"]
 
+# Topic the producer publishes feed records to.
 TOPIC = "raw_news"
