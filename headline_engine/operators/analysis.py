@@ -242,3 +242,58 @@ def source_category_mix(bronze: DataFrame) -> DataFrame:
         "sightings",
         (F.col("sightings") / total).cast("double").alias("share"),
     )
+
+
+def feed_redundancy_daily(bronze: DataFrame) -> DataFrame:
+    """Per ingest day: sightings, distinct stories and ids, and exact repeats.
+
+    ``repeats`` counts rows beyond the first copy of an identical record (all
+    nine fields equal), which is what producer resends add; the ratio of
+    sightings to stories shows how often the feed re-lists a story.
+    """
+    rows = bronze.where(F.col("ingested_at").isNotNull()).withColumn(
+        "ingest_date", F.try_to_timestamp(F.substring("ingested_at", 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+    )
+    record = ["article_id", "title", "description", "url", "source", "category", "author", "published_at", "ingested_at"]
+    copies = rows.groupBy("ingest_date", *record).agg(F.count(F.lit(1)).alias("copies"))
+    per_day = copies.groupBy("ingest_date").agg(
+        F.sum("copies").alias("sightings"),
+        F.count_distinct("url").alias("stories"),
+        F.count_distinct("article_id").alias("ids"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+    )
+    return per_day.select(
+        "ingest_date",
+        F.col("sightings").cast("long").alias("sightings"),
+        "stories",
+        "ids",
+        F.col("repeats").cast("long").alias("repeats"),
+        (F.col("sightings") / F.col("stories")).cast("double").alias("sightings_per_story"),
+    )
+
+
+def description_length_profile(gold: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per outlet and publish date: descriptions and their approximate length quantiles.
+
+    Lengths are in characters; missing descriptions are counted apart, so a
+    run of truncated or empty summaries from one outlet stands out.
+    """
+    rows = gold.where(F.col("published_at").isNotNull()).select(
+        "source",
+        F.to_date("published_at").alias("publish_date"),
+        F.length("description").alias("chars"),
+    )
+    q = F.percentile_approx("chars", [0.5, 0.9], accuracy)
+    agg = rows.groupBy("source", "publish_date").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.col("chars").isNull()).alias("missing"),
+        q.alias("q"),
+    )
+    return agg.select(
+        "source",
+        "publish_date",
+        "articles",
+        "missing",
+        F.col("q")[0].cast("int").alias("p50_chars"),
+        F.col("q")[1].cast("int").alias("p90_chars"),
+    )

@@ -111,3 +111,11 @@ def title_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.source_category_mix(_bronze(spark, tables_dir))
+
+
+def feed_redundancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.feed_redundancy_daily(_bronze(spark, tables_dir))
+
+
+def description_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.description_length_profile(_gold(spark, tables_dir))

@@ -336,3 +336,30 @@ def test_lexicon_agreement_brute_force(spark, sf_dir, gold_rows):
         expected[(r.category, r.sentiment_label, label)] += 1
     got = {(r.category, r.gold_label, r.lexicon_label): r.row_count for r in refinement.lexicon_model_agreement(spark, sf_dir).collect()}
     assert got == dict(expected)
+
+
+def test_description_length_profile_rank_bounds(spark, sf_dir, gold_rows):
+    groups = collections.defaultdict(list)
+    missing = collections.Counter()
+    for r in gold_rows:
+        if r.published_at is None:
+            continue
+        key = (r.source, r.published_at.date())
+        if r.description is None:
+            missing[key] += 1
+            groups.setdefault(key, [])
+        else:
+            groups[key].append(len(r.description))
+    got = {(r.source, r.publish_date): r for r in analysis.description_length_profile(spark, sf_dir).collect()}
+    assert set(got) == set(groups)
+    for key, lengths in groups.items():
+        row = got[key]
+        assert row.articles == len(lengths) + missing[key] and row.missing == missing[key]
+        lengths.sort()
+        n = len(lengths)
+        for q, v in ((0.5, row.p50_chars), (0.9, row.p90_chars)):
+            if n == 0:
+                assert v is None
+                continue
+            lo, hi = sum(x < v for x in lengths), sum(x <= v for x in lengths)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
