@@ -34,7 +34,7 @@ def story_components(bronze: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     url_label = edges.select("url").distinct().withColumn("label", F.col("url"))
-    id_label = None
+    id_label = edges.select("id").distinct().withColumn("label", F.lit(None).cast("string"))
     for _ in range(MAX_ROUNDS):
         new_id_label = (
             edges.join(url_label, "url")
@@ -63,7 +63,7 @@ def story_components(bronze: DataFrame) -> DataFrame:
 
     sizes_ids = id_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_ids"))
     sizes_urls = url_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_urls"))
-    return (
+    linked = (
         id_label.join(sizes_ids, "label")
         .join(sizes_urls, "label")
         .select(
@@ -73,3 +73,12 @@ def story_components(bronze: DataFrame) -> DataFrame:
             "component_urls",
         )
     )
+    # Ids never seen with a URL are components of their own, without a URL.
+    ids = bronze.where(F.col("article_id").isNotNull()).select(F.col("article_id").alias("id")).distinct()
+    isolated = ids.join(edges.select("id").distinct(), "id", "left_anti").select(
+        F.col("id").alias("article_id"),
+        F.lit(None).cast("string").alias("story_url"),
+        F.lit(1).cast("long").alias("component_ids"),
+        F.lit(0).cast("long").alias("component_urls"),
+    )
+    return linked.unionByName(isolated)

@@ -62,6 +62,8 @@ def test_story_components_match_union_find(spark, sf_dir, bronze_rows):
         return x
 
     for r in bronze_rows:
+        if r.article_id is not None:
+            find(("i", r.article_id))
         if r.article_id is not None and r.url is not None:
             a, b = find(("i", r.article_id)), find(("u", r.url))
             if a != b:
@@ -74,7 +76,7 @@ def test_story_components_match_union_find(spark, sf_dir, bronze_rows):
         urls = sorted(n[1] for n in group if n[0] == "u")
         ids = [n[1] for n in group if n[0] == "i"]
         for i in ids:
-            expected[i] = (urls[0], len(ids), len(urls))
+            expected[i] = (urls[0] if urls else None, len(ids), len(urls))
     got = {r.article_id: (r.story_url, r.component_ids, r.component_urls) for r in analysis.story_identity_components(spark, sf_dir).collect()}
     assert got == expected
 
