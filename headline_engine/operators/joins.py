@@ -9,7 +9,7 @@ skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from headline_engine.session import checkpoint_root
@@ -19,10 +19,16 @@ from headline_engine.session import checkpoint_root
 BROADCAST_ROW_LIMIT = 250_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+def materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``df`` once into the shared checkpoint folder; return it and its rows.
+
+    The row count is observed while the checkpoint is written, so sizing
+    the result costs no second pass.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    obs = Observation("materialized_rows")
+    stored = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return stored, obs.get["rows"]
 
 
 def join_dimension(
@@ -31,8 +37,13 @@ def join_dimension(
     on: Column,
     how: str = "left",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a materialised ``dim``; broadcast only a proven-small side."""
-    rows = dim.count()
+    """Join ``facts`` to a materialised ``dim``; broadcast only a proven-small side.
+
+    ``rows`` is the dimension's known row count; it is counted when absent.
+    """
+    if rows is None:
+        rows = dim.count()
     side = F.broadcast(dim) if rows <= row_limit else dim
     return facts.join(side, on, how)

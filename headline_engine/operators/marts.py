@@ -73,8 +73,8 @@ def fact_articles(staged: DataFrame, dim: DataFrame) -> DataFrame:
     The dimension is materialised and joined by broadcast only when its row
     count is proven small; a NULL source matches nothing and stays once.
     """
-    dim = materialize(dim.select("source_key", "source_name"))
-    joined = join_dimension(staged, dim, staged["source"] == dim["source_name"], "left")
+    dim, rows = materialize(dim.select("source_key", "source_name"))
+    joined = join_dimension(staged, dim, staged["source"] == dim["source_name"], "left", rows=rows)
     return joined.select(*schemas.FACT_COLUMNS)
 
 
