@@ -161,6 +161,69 @@ class TransformersScorerFactory:
         return score
 
 
+class OnnxScorerFactory:
+    """Runs an exported binary classifier with onnxruntime and a tokenizers file.
+
+    ``model_path`` is the ONNX export of the classifier (inputs
+    ``input_ids`` and ``attention_mask``, output logits for NEGATIVE and
+    POSITIVE); ``tokenizer_path`` its ``tokenizer.json``.  Texts are cut to
+    ``max_tokens`` tokens; the label is the larger softmax probability and
+    the score that probability.  Both files must be readable by executors.
+    """
+
+    def __init__(
+        self,
+        model_path: str,
+        tokenizer_path: str,
+        labels: Sequence[str] = ("NEGATIVE", "POSITIVE"),
+        max_tokens: int = 512,
+        batch_size: int = 32,
+    ):
+        self.model_path = model_path
+        self.tokenizer_path = tokenizer_path
+        self.labels = list(labels)
+        self.max_tokens = max_tokens
+        self.batch_size = batch_size
+        self.cache_key = ("onnx", model_path, tokenizer_path, tuple(self.labels), max_tokens)
+
+    def load(self):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
+        return session, Tokenizer.from_file(self.tokenizer_path)
+
+    def __call__(self) -> Scorer:
+        session, tokenizer = self.load()
+        return onnx_scorer(session, tokenizer, self.labels, self.max_tokens, self.batch_size)
+
+
+def onnx_scorer(session, tokenizer, labels: Sequence[str], max_tokens: int = 512, batch_size: int = 32) -> Scorer:
+    """Scorer over a loaded ONNX session and tokenizer (see ``OnnxScorerFactory``)."""
+    import numpy as np
+
+    tokenizer.enable_truncation(max_length=max_tokens)
+    tokenizer.enable_padding()
+    wanted = {i.name for i in session.get_inputs()}
+
+    def score(texts: list[str]) -> list[tuple[str, float]]:
+        out: list[tuple[str, float]] = []
+        for start in range(0, len(texts), batch_size):
+            encoded = tokenizer.encode_batch(texts[start : start + batch_size])
+            feed = {
+                "input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
+                "attention_mask": np.array([e.attention_mask for e in encoded], dtype=np.int64),
+            }
+            logits = session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
+            shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
+            probs = shifted / shifted.sum(axis=1, keepdims=True)
+            best = probs.argmax(axis=1)
+            out += [(labels[int(b)], float(p[b])) for b, p in zip(best, probs)]
+        return out
+
+    return score
+
+
 def transformers_available() -> bool:
     return importlib.util.find_spec("transformers") is not None
 

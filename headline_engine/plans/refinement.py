@@ -127,13 +127,23 @@ def enrich_gold_with_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold(spark, tables_dir)
 
 
+# Session settings naming an exported classifier for onnxruntime.
+ONNX_MODEL_CONF = "spark.headline.sentiment.onnxModel"
+ONNX_TOKENIZER_CONF = "spark.headline.sentiment.tokenizer"
+
+
 def _model_factory(spark: SparkSession, tables_dir: str) -> sentiment.ScorerFactory:
-    """The pretrained classifier when its libraries are installed.
+    """The pretrained classifier: an ONNX export named in the session, else
+    the Hugging Face pipeline when its libraries are installed.
 
-    Without them the word-list rules run through the same UDF path, so the
+    Without either, the word-list rules run through the same UDF path, so the
     batching, guard and fallback machinery is exercised either way; the
     labels are then the stand-in's, not the classifier's.
     """
+    model = spark.conf.get(ONNX_MODEL_CONF, None)
+    tokenizer = spark.conf.get(ONNX_TOKENIZER_CONF, None)
+    if model and tokenizer:
+        return sentiment.OnnxScorerFactory(model, tokenizer)
     if sentiment.transformers_available():
         return sentiment.TransformersScorerFactory()
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))

@@ -304,3 +304,38 @@ def test_large_word_list_uses_the_udf_with_same_results(spark):
     assert wide["1"][1] == pytest.approx(5 / 7)
     assert wide["2"][0] == "POSITIVE"
     assert wide["3"] == ("NEUTRAL", 0.5) and wide["4"] == ("NEUTRAL", 0.5)
+
+
+def test_onnx_scorer_glue_with_a_stand_in_session():
+    import numpy as np
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    # A made-up vocabulary and a stand-in for an inference session.
+    vocab = {"[PAD]": 0, "[UNK]": 1, "great": 2, "awful": 3, "day": 4}
+    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+
+    class Input:
+        def __init__(self, name):
+            self.name = name
+
+    class Session:
+        seen = []
+
+        def get_inputs(self):
+            return [Input("input_ids"), Input("attention_mask")]
+
+        def run(self, outputs, feed):
+            ids = feed["input_ids"]
+            self.seen.append(ids.shape)
+            pos = (ids == 2).sum(axis=1).astype(float)
+            neg = (ids == 3).sum(axis=1).astype(float)
+            return [np.stack([neg, pos], axis=1)]
+
+    session = Session()
+    score = sentiment.onnx_scorer(session, tok, ["NEGATIVE", "POSITIVE"], max_tokens=4, batch_size=2)
+    out = score(["great great day", "awful day", "day " * 50])
+    assert [label for label, _ in out] == ["POSITIVE", "NEGATIVE", "NEGATIVE"]
+    assert out[0][1] == pytest.approx(np.exp(2) / (np.exp(2) + 1))
+    assert out[2][1] == pytest.approx(0.5)
+    assert all(shape[1] <= 4 for shape in session.seen)
