@@ -297,3 +297,44 @@ def description_length_profile(gold: DataFrame, accuracy: int = 10_000) -> DataF
         F.col("q")[0].cast("int").alias("p50_chars"),
         F.col("q")[1].cast("int").alias("p90_chars"),
     )
+
+
+def outlet_volume_anomalies(bronze: DataFrame, days: int = 7) -> DataFrame:
+    """Outlet-days whose sightings leave the range of the outlet's previous ``days`` days.
+
+    Each tidied outlet gets a full calendar from its first to its last ingest
+    day (missing days count as zero sightings, so an outage shows), built by
+    exploding a date sequence per outlet rather than joining every outlet to
+    every day.  Only days with a complete trailing window are judged:
+    'low' below the trailing minimum, 'high' above the trailing maximum.
+    """
+    rows = bronze.where(F.col("source").isNotNull()).select(
+        tidy_name("source").alias("source_clean"),
+        F.try_to_timestamp(F.substring("ingested_at", 1, 10), F.lit("yyyy-MM-dd")).cast("date").alias("day"),
+    ).where(F.col("day").isNotNull())
+    daily = rows.groupBy("source_clean", "day").agg(F.count(F.lit(1)).alias("sightings"))
+    spans = daily.groupBy("source_clean").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = spans.select("source_clean", F.explode(F.sequence("first", "last")).alias("day"))
+    full = calendar.join(daily, ["source_clean", "day"], "left").withColumn(
+        "sightings", F.coalesce("sightings", F.lit(0)).cast("long")
+    )
+    trailing = (
+        Window.partitionBy("source_clean")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-days, -1)
+    )
+    judged = full.select(
+        "source_clean",
+        "day",
+        "sightings",
+        F.count(F.lit(1)).over(trailing).alias("window_days"),
+        F.min("sightings").over(trailing).alias("trailing_min"),
+        F.max("sightings").over(trailing).alias("trailing_max"),
+        F.avg("sightings").over(trailing).alias("trailing_avg"),
+    ).where(F.col("window_days") == days)
+    kind = F.when(F.col("sightings") < F.col("trailing_min"), "low").when(
+        F.col("sightings") > F.col("trailing_max"), "high"
+    )
+    return judged.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
+        "source_clean", "day", "sightings", "trailing_min", "trailing_max", "trailing_avg", "kind"
+    )

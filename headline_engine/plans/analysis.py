@@ -119,3 +119,7 @@ def feed_redundancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def description_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.description_length_profile(_gold(spark, tables_dir))
+
+
+def outlet_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.outlet_volume_anomalies(_bronze(spark, tables_dir))

@@ -365,3 +365,33 @@ def test_description_length_profile_rank_bounds(spark, sf_dir, gold_rows):
                 continue
             lo, hi = sum(x < v for x in lengths), sum(x <= v for x in lengths)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_outlet_volume_anomalies_brute_force(spark, sf_dir, bronze_rows):
+    counts = collections.Counter()
+    for r in bronze_rows:
+        if r.source is None or r.ingested_at is None:
+            continue
+        try:
+            day = dt.date.fromisoformat(r.ingested_at[:10])
+        except ValueError:
+            continue
+        counts[(r.source.lower().strip(" "), day)] += 1
+    outlets = collections.defaultdict(list)
+    for (src, day), n in counts.items():
+        outlets[src].append(day)
+    expected = {}
+    for src, seen in outlets.items():
+        first, last = min(seen), max(seen)
+        series = [(first + dt.timedelta(d)) for d in range((last - first).days + 1)]
+        for i, day in enumerate(series):
+            if i < 7:
+                continue
+            prev = [counts.get((src, series[j]), 0) for j in range(i - 7, i)]
+            n = counts.get((src, day), 0)
+            if n < min(prev):
+                expected[(src, day)] = (n, "low")
+            elif n > max(prev):
+                expected[(src, day)] = (n, "high")
+    got = {(r.source_clean, r.day): (r.sightings, r.kind) for r in analysis.outlet_volume_anomalies(spark, sf_dir).collect()}
+    assert got == expected
