@@ -16,7 +16,7 @@ from headline_engine import schemas
 from headline_engine.functions.text import is_scorable, model_text, word_count as count_words
 from headline_engine.functions.times import parse_published as parse_time
 from headline_engine.operators import cleaning, sentiment
-from headline_engine.session import configure, scratch_path
+from headline_engine.session import configure, scratch_path, ship_package
 from headline_engine.sources import layers, tables
 
 log = logging.getLogger(__name__)
@@ -151,8 +151,6 @@ def _model_factory(spark: SparkSession, tables_dir: str) -> sentiment.ScorerFact
 
 
 def _model_scored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    from headline_engine.session import ship_package
-
     root = scratch_path(spark, "layers")
     silver = _silver(spark, tables_dir, root)
     ship_package(spark)
