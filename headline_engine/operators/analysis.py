@@ -8,7 +8,7 @@ the number of distinct values, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_engine.functions.keys import md5_text
@@ -338,3 +338,28 @@ def outlet_volume_anomalies(bronze: DataFrame, days: int = 7) -> DataFrame:
     return judged.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "source_clean", "day", "sightings", "trailing_min", "trailing_max", "trailing_avg", "kind"
     )
+
+
+def label_changes(bronze: DataFrame, label: Column) -> DataFrame:
+    """Stories whose word-list sentiment label differs between sightings.
+
+    ``label`` is the label expression for a sighting's description (see
+    ``sentiment.lexicon_label_score``).  Per story URL: the distinct labels
+    (sorted), the labels of the earliest and latest sightings by ingest text
+    (ties by label), and the sightings.
+    """
+    rows = bronze.where(F.col("url").isNotNull()).select("url", "ingested_at", label.alias("label"))
+    seen = F.col("ingested_at").isNotNull()
+    per_story = rows.groupBy("url").agg(
+        F.sort_array(F.collect_set("label")).alias("labels"),
+        F.count(F.lit(1)).alias("sightings"),
+        F.min(F.struct((~seen).alias("missing"), "ingested_at", "label")).alias("first"),
+        F.max(F.struct(seen.alias("present"), "ingested_at", "label")).alias("last"),
+    )
+    return per_story.where(F.size("labels") >= 2).select(
+        "url",
+        "labels",
+        "sightings",
+        F.col("first.label").alias("first_label"),
+        F.col("last.label").alias("last_label"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headline_engine import schemas
-from headline_engine.operators import analysis, cleaning, components, sketches
+from headline_engine.operators import analysis, cleaning, components, sentiment, sketches
 from headline_engine.plans.refinement import RUN_DATE
 from headline_engine.session import configure, scratch_path
 from headline_engine.sources import layers, tables
@@ -123,3 +123,10 @@ def description_length_profile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def outlet_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.outlet_volume_anomalies(_bronze(spark, tables_dir))
+
+
+def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories whose word-list label changes between sightings (corrected text)."""
+    positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
+    label = sentiment.lexicon_label_score("description", positive, negative)["label"]
+    return analysis.label_changes(_bronze(spark, tables_dir), label)

@@ -395,3 +395,31 @@ def test_outlet_volume_anomalies_brute_force(spark, sf_dir, bronze_rows):
                 expected[(src, day)] = (n, "high")
     got = {(r.source_clean, r.day): (r.sightings, r.kind) for r in analysis.outlet_volume_anomalies(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_label_changes_brute_force(spark, sf_dir, bronze_rows):
+    from headline_engine.operators.sentiment import LexiconScorer
+
+    words = tables.sentiment_words(spark, sf_dir).collect()
+    scorer = LexiconScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
+    white = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+    def label(d):
+        if d is None or len(d.strip(white)) < 5:
+            return "NEUTRAL"
+        return scorer([d])[0][0]
+
+    stories = collections.defaultdict(list)
+    for r in bronze_rows:
+        if r.url is not None:
+            stories[r.url].append((r.ingested_at, label(r.description)))
+    expected = {}
+    for url, seen in stories.items():
+        labels = sorted({lab for _, lab in seen})
+        if len(labels) < 2:
+            continue
+        first = min(seen, key=lambda t: (t[0] is None, t[0] or "", t[1]))
+        last = max(seen, key=lambda t: (t[0] is not None, t[0] or "", t[1]))
+        expected[url] = (labels, len(seen), first[1], last[1])
+    got = {r.url: (list(r.labels), r.sightings, r.first_label, r.last_label) for r in analysis.label_changes(spark, sf_dir).collect()}
+    assert got == expected
