@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run one job."""
     parser = argparse.ArgumentParser(prog="headline_engine")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the available jobs")

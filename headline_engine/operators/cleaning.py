@@ -58,6 +58,7 @@ def deduplicate(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def passes_filters() -> Column:
+    """True for rows the cleaner keeps: a long-enough title and a URL."""
     return title_passes("title") & url_passes("url")
 
 

@@ -49,6 +49,7 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFr
 
 
 def violations(df: DataFrame, check: str, column: str) -> DataFrame:
+    """Violating rows or values of one declared check on ``df``."""
     if check == "not_null":
         return not_null(df, column)
     if check == "unique":

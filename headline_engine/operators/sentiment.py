@@ -225,6 +225,7 @@ def onnx_scorer(session, tokenizer, labels: Sequence[str], max_tokens: int = 512
 
 
 def transformers_available() -> bool:
+    """Whether the Hugging Face libraries for the real classifier are installed."""
     return importlib.util.find_spec("transformers") is not None
 
 
@@ -319,4 +320,5 @@ def fallback_counts(scored: DataFrame) -> DataFrame:
 
 
 def label_counts(gold: DataFrame) -> DataFrame:
+    """Rows per sentiment label, for the run log after scoring."""
     return gold.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("label_count"))

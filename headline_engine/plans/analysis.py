@@ -27,58 +27,72 @@ def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sighting_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per story URL: sightings, ids, categories and ingest span, from bronze."""
     return analysis.sighting_counts(_bronze(spark, tables_dir))
 
 
 def url_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that received several ingest ids, with the stable id they should share."""
     return analysis.url_id_conflicts(_bronze(spark, tables_dir))
 
 
 def cross_category_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories listed under more than one feed category (dedup keeps one)."""
     return analysis.cross_category_stories(_bronze(spark, tables_dir))
 
 
 def source_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw outlet spellings that tidy to the same outlet."""
     return analysis.source_name_variants(_bronze(spark, tables_dir))
 
 
 def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication-to-first-sighting lag per category and publish date."""
     return analysis.ingest_latency(_bronze(spark, tables_dir))
 
 
 def late_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sightings more than a day after publication, or before it."""
     return analysis.late_sightings(_bronze(spark, tables_dir))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per byline name: articles, outlets, first and last publication, from gold."""
     return analysis.author_activity(_gold(spark, tables_dir))
 
 
 def hourly_publication_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold articles per category and UTC hour of publication."""
     return analysis.hourly_publication_profile(_gold(spark, tables_dir))
 
 
 def word_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold articles per category and description word-count bucket."""
     return analysis.word_count_histogram(_gold(spark, tables_dir))
 
 
 def approx_daily_distinct_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct story URLs per category and ingest day."""
     return sketches.daily_distinct_stories(_bronze(spark, tables_dir))
 
 
 def approx_distinct_sources_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct outlets publishing each day, from gold."""
     return sketches.distinct_sources_daily(_gold(spark, tables_dir))
 
 
 def approx_word_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of description words per category."""
     return sketches.word_count_quantiles(_gold(spark, tables_dir))
 
 
 def approx_heavy_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlets holding a large share of bronze, with estimated shares."""
     return sketches.heavy_sources(_bronze(spark, tables_dir))
 
 
 def story_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest ids grouped into stories through shared URLs."""
     return components.story_components(_bronze(spark, tables_dir))
 
 
@@ -106,22 +120,27 @@ def upsert_silver_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stories whose headline changed between sightings."""
     return analysis.title_corrections(_bronze(spark, tables_dir))
 
 
 def source_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outlet's sightings split by feed category."""
     return analysis.source_category_mix(_bronze(spark, tables_dir))
 
 
 def feed_redundancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sightings against distinct stories and exact resend repeats."""
     return analysis.feed_redundancy_daily(_bronze(spark, tables_dir))
 
 
 def description_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and day: description length quantiles and missing descriptions."""
     return analysis.description_length_profile(_gold(spark, tables_dir))
 
 
 def outlet_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlet-days whose sightings leave their trailing seven-day range."""
     return analysis.outlet_volume_anomalies(_bronze(spark, tables_dir))
 
 

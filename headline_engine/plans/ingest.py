@@ -48,29 +48,36 @@ def publish_pages_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every article listed on the saved pages, with its raw fields."""
     return pages.flatten_pages(_pages(spark, tables_dir))
 
 
 def page_article_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages and listed articles the producer cannot publish, with reasons."""
     return pages.rejects(_pages(spark, tables_dir))
 
 
 def headline_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each story stays in a category's headline pages."""
     return analysis.headline_persistence(pages.flatten_pages(_pages(spark, tables_dir)))
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records decoded into the nine record fields, with their position."""
     return messages.decode(_messages(spark, tables_dir))
 
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records that cannot be decoded or lack a usable id, with reasons."""
     return messages.quarantine(_messages(spark, tables_dir))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze records encoded as keyed topic messages (JSON with nulls kept)."""
     configure(spark)
     return messages.encode(tables.bronze_news(spark, tables_dir))
 
 
 def message_resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records sent more than once, byte for byte."""
     return messages.resend_report(_messages(spark, tables_dir))

@@ -71,24 +71,29 @@ def build_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_trends_by_source_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trends over the source-grain fact, each article counted once."""
     return marts.daily_trends(_fact(spark, tables_dir, grain="source"))
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold articles and mean confidence per publish date and category."""
     configure(spark)
     return marts.daily_sentiment(tables.gold_news(spark, tables_dir))
 
 
 def source_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged articles by label and mean confidence per outlet and day."""
     return marts.source_daily_sentiment(_staged(spark, tables_dir))
 
 
 def source_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many times the source-only join repeats each outlet's articles."""
     staged = _staged(spark, tables_dir)
     return marts.source_fanout(staged, marts.dim_sources(staged))
 
 
 def daily_aggregates_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold-based daily sentiment beside fact-based daily trends."""
     configure(spark)
     gold = tables.gold_news(spark, tables_dir)
     staged = marts.stage(gold)
@@ -99,6 +104,7 @@ def daily_aggregates_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invariants between staging, dimension, fact and trends, per check."""
     staged = _staged(spark, tables_dir)
     dim = marts.dim_sources(staged)
     facts = marts.fact_articles(staged, dim)
@@ -107,11 +113,13 @@ def mart_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged article key and source key of every gold row."""
     configure(spark)
     return marts.surrogate_keys(tables.gold_news(spark, tables_dir))
 
 
 def fixed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored confidence beside its four-place decimal."""
     configure(spark)
     return marts.fixed_scores(tables.gold_news(spark, tables_dir))
 
@@ -120,42 +128,52 @@ def fixed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the dashboard over the article fact."""
     return reports.kpis(_fact(spark, tables_dir))
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows per sentiment label with shares."""
     return reports.sentiment_distribution(_fact(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows per category, largest first."""
     return reports.category_counts(_fact(spark, tables_dir))
 
 
 def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean confidence per category, oldest first."""
     return reports.trend_series(marts.daily_trends(_fact(spark, tables_dir)))
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 dimension rows with the most staged articles."""
     return reports.top_sources(marts.dim_sources(_staged(spark, tables_dir)))
 
 
 def top_sources_by_source_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 15 outlets with the most staged articles."""
     return reports.top_sources(marts.dim_sources(_staged(spark, tables_dir), grain="source"))
 
 
 def article_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows in the explorer's selection, newest first."""
     return reports.explore(_fact(spark, tables_dir), EXPLORER_CATEGORIES, EXPLORER_LABELS)
 
 
 def explorer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows in the explorer's selection against all fact rows."""
     return reports.explorer_counts(_fact(spark, tables_dir), EXPLORER_CATEGORIES, EXPLORER_LABELS)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values offered by the dashboard's category and label filters."""
     return reports.filter_options(_fact(spark, tables_dir))
 
 
 def gold_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows per sentiment label."""
     configure(spark)
     return reports.label_counts(tables.gold_news(spark, tables_dir))
 
@@ -171,10 +189,12 @@ def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged article keys occurring more than once."""
     return quality.unique(_staged(spark, tables_dir), "article_id")
 
 
 def dq_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged labels outside a narrow accepted list, with counts."""
     return quality.accepted_values(_staged(spark, tables_dir), "sentiment_label", STRICT_LABELS)
 
 

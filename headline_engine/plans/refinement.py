@@ -84,6 +84,7 @@ def clean_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bronze row per ingest id, chosen by the dedup order."""
     return cleaning.deduplicate(_bronze(spark, tables_dir))
 
 
@@ -96,24 +97,29 @@ def clean_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_lost_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids lost because their dedup survivor failed a filter."""
     return cleaning.lost_articles(_bronze(spark, tables_dir))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and tidied headline, outlet and category of every bronze row."""
     return cleaning.normalize_text(_bronze(spark, tables_dir))
 
 
 def parse_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct publish-time text with its parsed UTC instant."""
     values = _bronze(spark, tables_dir).select("published_at").distinct()
     return values.select("published_at", parse_time("published_at").alias("published_ts"))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description with its word count."""
     values = _bronze(spark, tables_dir).select("description").distinct()
     return values.select("description", count_words("description").alias("word_count"))
 
 
 def scorable_text_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description: whether it is scored and the text the model sees."""
     values = _bronze(spark, tables_dir).select("description").distinct()
     return values.select(
         "description",

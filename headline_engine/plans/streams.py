@@ -53,6 +53,7 @@ def stream_pages_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running topic record counts per decoded category."""
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "category-counts")
     _run(feeds.category_counts(messages, f"{root}/counts", f"{root}/checkpoint"))
@@ -60,6 +61,7 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ingest id passed on once from the topic stream."""
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "dedup-stream")
     _run(feeds.dedup_messages(messages, f"{root}/ids", f"{root}/checkpoint"))
@@ -67,6 +69,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records and distinct ids per category and publish hour, late ones kept."""
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "hourly-volume")
     _run(feeds.hourly_volume(messages, f"{root}/per_id", f"{root}/checkpoint"))
@@ -75,6 +78,7 @@ def stream_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_volume_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly topic volume with windows closed after a lateness bound."""
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "hourly-volume-wm")
     _run(feeds.hourly_volume_watermarked(messages, f"{root}/windows", f"{root}/checkpoint"))
@@ -83,6 +87,7 @@ def stream_hourly_volume_watermarked(spark: SparkSession, tables_dir: str) -> Da
 
 
 def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver kept current from the bronze stream by merging each batch."""
     bronze = _stream(spark, tables_dir, "bronze_news", schemas.BRONZE)
     root = scratch_path(spark, "silver-stream")
     _run(feeds.silver_upsert(bronze, f"{root}/silver", f"{root}/checkpoint", RUN_DATE))
@@ -90,6 +95,7 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold kept current from the bronze stream with the word-list scorer."""
     bronze = _stream(spark, tables_dir, "bronze_news", schemas.BRONZE)
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
     root = scratch_path(spark, "gold-stream")

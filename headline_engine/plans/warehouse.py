@@ -51,12 +51,14 @@ def _object_counts(objects: dict[str, DataFrame], kinds: dict[str, str]) -> Data
 
 
 def load_gold_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold and its daily summary loaded into warehouse tables."""
     configure(spark)
     gold = tables.gold_news(spark, tables_dir)
     return load_gold(spark, gold, warehouse.embedded_warehouse(schema="analytics"))
 
 
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging view and mart tables rebuilt, with their row counts."""
     configure(spark)
     objects = materialize(tables.gold_news(spark, tables_dir))
     return _object_counts(objects, {"stg_articles": "view"})
@@ -116,6 +118,7 @@ def refresh(
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole refresh from bronze history to checked marts."""
     configure(spark)
     return refresh(
         spark,

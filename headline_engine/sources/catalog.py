@@ -16,11 +16,13 @@ from headline_engine.session import checkpoint_root
 
 
 def replace_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` as the session view ``name``."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
 def table_location(df: DataFrame, name: str, root: str | None = None) -> str:
+    """A fresh folder for a new version of table ``name``."""
     root = root or f"{checkpoint_root(df.sparkSession)}/tables"
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
 

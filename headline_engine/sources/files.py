@@ -31,5 +31,6 @@ def committed_children(spark: SparkSession, root: str, prefix: str) -> list[str]
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
     fs, hpath, _ = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

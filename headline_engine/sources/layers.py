@@ -62,10 +62,12 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The current silver layer."""
     return read_layer(spark, path, schemas.SILVER)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The current gold layer."""
     return read_layer(spark, path, schemas.GOLD)
 
 

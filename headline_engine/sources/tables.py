@@ -14,12 +14,14 @@ from headline_engine import schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one stored input table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
+    """Read one stored input table, with a fixed schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

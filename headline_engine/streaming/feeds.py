@@ -168,6 +168,7 @@ HOURLY_KEY = ["category", "window_start", "article_id"]
 
 
 def hourly_volume_table(spark: SparkSession, out_path: str, schema) -> DataFrame:
+    """Hourly records and distinct ids from the per-id counts table."""
     per_id = snapshots.read_latest(spark, out_path, schema, HOURLY_KEY)
     return per_id.groupBy("category", "window_start").agg(
         F.sum("records").cast("long").alias("records"),
