@@ -24,27 +24,26 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.news_messages(spark, tables_dir)
 
 
-def publish_records(records: DataFrame, topic_path: str) -> dict[str, int]:
-    """Publish records as keyed messages to a topic folder; messages per category.
+def publish_records(records: DataFrame, topic_path: str) -> DataFrame:
+    """Publish records as keyed messages to a topic folder; return what was sent.
 
-    The records are written once as messages; the per-category report is a
-    grouped count over the written topic folder, never over the pages again.
+    Each record is written once, with its message key and value, so the pages
+    are parsed a single time; the per-category report is a grouped count over
+    the written folder.
     """
-    out = records.select(messages.message_key(), messages.message_value(), "category")
-    out.write.mode("append").partitionBy("category").parquet(topic_path)
-    written = records.sparkSession.read.parquet(topic_path)
-    counts = {r["category"]: r["n"] for r in written.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for category, n in sorted(counts.items(), key=lambda kv: str(kv[0])):
-        log.info("sent %d messages for %s", n, category)
-    return counts
+    out = records.select("*", messages.message_key(), messages.message_value())
+    out.write.mode("errorifexists").partitionBy("category").parquet(topic_path)
+    written = records.sparkSession.read.schema(out.schema).parquet(topic_path)
+    per_category = written.groupBy("category").agg(F.count(F.lit(1)).alias("n")).collect()
+    for row in sorted(per_category, key=lambda r: str(r["category"])):
+        log.info("sent %d messages for %s", row["n"], row["category"])
+    return written.select(*records.columns)
 
 
 def publish_pages_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the producer builds from saved pages, published to a topic folder."""
     records = pages.to_records(_pages(spark, tables_dir))
-    topic = scratch_path(spark, "topic-raw_news")
-    publish_records(records, topic)
-    return records
+    return publish_records(records, scratch_path(spark, "topic-raw_news"))
 
 
 def flatten_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
