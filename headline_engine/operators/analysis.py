@@ -16,7 +16,6 @@ from headline_engine.functions.text import tidy_name, trim_spaces
 from headline_engine.functions.times import (
     parse_ingested,
     parse_published,
-    seconds_between,
     whole_seconds_between,
 )
 
@@ -112,14 +111,24 @@ def ingest_latency(bronze: DataFrame) -> DataFrame:
     stories = stories.where(F.col("published").isNotNull() & F.col("first").isNotNull()).select(
         F.col("first.category").alias("category"),
         F.to_date("published").alias("publish_date"),
-        seconds_between("first.seen", "published").alias("lag"),
+        (F.unix_micros("first.seen") - F.unix_micros("published")).alias("lag_us"),
         whole_seconds_between("first.seen", "published").alias("lag_whole"),
     )
-    return stories.groupBy("category", "publish_date").agg(
+    # Lags are summed exactly in microseconds and divided once, so the mean
+    # does not depend on the order in which partial sums are combined.
+    agg = stories.groupBy("category", "publish_date").agg(
         F.count(F.lit(1)).alias("stories"),
-        F.avg("lag").alias("avg_lag_s"),
+        F.sum("lag_us").alias("_sum_us"),
         F.max("lag_whole").alias("max_lag_s"),
-        F.count_if(F.col("lag") > LATE_STORY_SECONDS).alias("late_stories"),
+        F.count_if(F.col("lag_us") > LATE_STORY_SECONDS * 1_000_000).alias("late_stories"),
+    )
+    return agg.select(
+        "category",
+        "publish_date",
+        "stories",
+        (F.col("_sum_us").cast("double") / F.col("stories") / F.lit(1_000_000.0)).alias("avg_lag_s"),
+        "max_lag_s",
+        "late_stories",
     )
 
 

@@ -18,15 +18,15 @@ WITH parsed AS (
 ), lags AS (
   SELECT f.category,
          CAST(s.published AS DATE) AS publish_date,
-         (epoch_us(f.seen) - epoch_us(s.published)) / 1000000.0 AS lag,
+         epoch_us(f.seen) - epoch_us(s.published) AS lag_us,
          CAST(floor((epoch_us(f.seen) - epoch_us(s.published)) / 1000000.0) AS BIGINT) AS lag_whole
   FROM stories s JOIN firsts f ON f.url = s.url AND f.rn = 1
   WHERE s.published IS NOT NULL
 )
 SELECT category, publish_date,
        CAST(count(*) AS BIGINT) AS stories,
-       avg(lag) AS avg_lag_s,
+       CAST(sum(lag_us) AS DOUBLE) / count(*) / 1000000.0 AS avg_lag_s,
        max(lag_whole) AS max_lag_s,
-       CAST(count(*) FILTER (WHERE lag > 21600) AS BIGINT) AS late_stories
+       CAST(count(*) FILTER (WHERE lag_us > 21600000000) AS BIGINT) AS late_stories
 FROM lags
 GROUP BY category, publish_date
