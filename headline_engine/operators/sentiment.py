@@ -59,19 +59,25 @@ def load_lexicon(words: DataFrame, limit: int = MAX_LEXICON_WORDS) -> tuple[list
     return positive, negative
 
 
-def _hits(tokens: Column, words: Sequence[str]) -> Column:
+def _hits(text: Column, words: Sequence[str]) -> Column:
+    """Tokens of ``text`` (maximal runs of a-z) equal to one of ``words``.
+
+    One regular-expression pass per row: a word matches only where no other
+    letter a-z touches it, which is exactly a token equal to the word.
+    """
     if not words:
         return F.lit(0)
-    vocab = F.array(*[F.lit(w) for w in words])
-    return F.size(F.filter(tokens, lambda t: F.array_contains(vocab, t)))
+    alternatives = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+    pattern = f"(?<![a-z])(?:{alternatives})(?![a-z])"
+    return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
 def lexicon_label_score(text: Column | str, positive: Sequence[str], negative: Sequence[str]) -> Column:
     """struct(label, score) of the word-list scorer for a description column."""
     text = F.col(text) if isinstance(text, str) else text
-    tokens = F.regexp_extract_all(F.lower(F.substring(text, 1, 512)), F.lit("[a-z]+"), 0)
-    p = _hits(tokens, positive)
-    n = _hits(tokens, negative)
+    window = F.lower(F.substring(text, 1, 512))
+    p = _hits(window, positive)
+    n = _hits(window, negative)
     label = F.when(p > n, "POSITIVE").when(p < n, "NEGATIVE").otherwise(NEUTRAL)
     score = ((F.greatest(p, n) + 1).cast("double") / (p + n + 2).cast("double")).cast("float")
     scorable = is_scorable(text)
