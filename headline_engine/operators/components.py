@@ -2,14 +2,17 @@
 
 Ids that share a URL stand for one story, and so do URLs that share an id.
 Components are found by min-label propagation on the bipartite edge list:
-each round every id takes the smallest label among its URLs and every URL
-the smallest label among its ids, until a round changes nothing.  Labels
+each round every id takes the smallest label among its URLs, every URL
+the smallest label among its ids, and then every URL the label of its label
+(pointer jumping), until a round changes nothing.  Labels
 start as the URL itself, so the final label is the component's smallest URL.
 
-Each round is two grouped joins with map-side ``min`` aggregation, and the
+Each round is two grouped joins with map-side ``min`` aggregation and one
+lookup join for the jump, and the
 labels are checkpointed into the shared folder after every round so the
 plan stays one round deep.  Rounds needed grow with the component diameter
-(a chain of re-sighted stories), not with the data size.
+(a chain of re-sighted stories), not with the data size, and pointer jumping
+cuts a chain's rounds from its length to roughly its logarithm.
 """
 
 from __future__ import annotations
@@ -24,6 +27,22 @@ from headline_engine.session import checkpoint_root
 MAX_ROUNDS = 100_000
 
 
+def _jump(url_label: DataFrame) -> DataFrame:
+    """Pointer jumping: every URL takes the label of its own label.
+
+    A label is always a URL of the same component no larger than the URL it
+    labels, so the label's label is a valid, smaller-or-equal label.  This
+    halves the remaining distance along a chain each round, so a long chain of
+    re-sighted stories settles in far fewer rounds than its length.  The join
+    is keyed by label; a label shared by a huge component is a skewed key
+    that adaptive execution splits against the one matching row.
+    """
+    target = url_label.select(F.col("url").alias("label"), F.col("label").alias("jumped"))
+    return url_label.join(target, "label", "left").select(
+        "url", F.coalesce(F.col("jumped"), F.col("label")).alias("label")
+    )
+
+
 def story_components(bronze: DataFrame) -> DataFrame:
     """Per ingest id: the component's smallest URL, and its id and URL counts."""
     checkpoint_root(bronze.sparkSession)
@@ -42,12 +61,8 @@ def story_components(bronze: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("label"))
             .checkpoint(eager=True)
         )
-        new_url_label = (
-            edges.join(new_id_label, "id")
-            .groupBy("url")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
+        propagated = edges.join(new_id_label, "id").groupBy("url").agg(F.min("label").alias("label"))
+        new_url_label = _jump(propagated).checkpoint(eager=True)
         changed = (
             new_url_label.alias("n")
             .join(url_label.alias("o"), "url")

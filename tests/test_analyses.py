@@ -81,6 +81,26 @@ def test_story_components_match_union_find(spark, sf_dir, bronze_rows):
     assert got == expected
 
 
+def test_story_components_settle_a_long_chain_quickly(spark, monkeypatch):
+    from headline_engine.operators import components
+
+    rounds = []
+    jump = components._jump
+    monkeypatch.setattr(components, "_jump", lambda df: rounds.append(1) or jump(df))
+    # Made-up sightings: ids and URLs alternate along one chain of 256 links,
+    # plus an id seen only without a URL and a URL seen only without an id.
+    n = 256
+    rows = [(f"id{i:04d}", f"u{i:04d}") for i in range(n)]
+    rows += [(f"id{i + 1:04d}", f"u{i:04d}") for i in range(n)]
+    rows += [("alone", None), (None, "orphan")]
+    df = spark.createDataFrame(rows, "article_id string, url string")
+    got = {r.article_id: (r.story_url, r.component_ids, r.component_urls) for r in components.story_components(df).collect()}
+    expected = {f"id{i:04d}": ("u0000", n + 1, n) for i in range(n + 1)}
+    expected["alone"] = (None, 1, 0)
+    assert got == expected
+    assert len(rounds) <= 2 * math.ceil(math.log2(n)) + 2
+
+
 def test_heavy_sources_bounds(spark, sf_dir, bronze_rows):
     names = [r.source.lower().strip(" ") for r in bronze_rows if r.source is not None]
     counts = collections.Counter(names)
