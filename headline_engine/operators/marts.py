@@ -149,6 +149,41 @@ def source_daily_sentiment(staged: DataFrame) -> DataFrame:
     )
 
 
+def category_sentiment_shift(staged: DataFrame) -> DataFrame:
+    """Per category and publish date: label shares and their change since the
+    category's previous publish date with articles.
+
+    Counts staged rows (each article once, no dimension join).  The window
+    runs after the aggregation, over one row per category and day, so a
+    category holding most of the articles still orders only its days.  The
+    first day of a category has no previous date and NULL changes.
+    """
+    label = F.col("sentiment_label")
+    daily = staged.groupBy("category", "publish_date").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(label == "POSITIVE").alias("_pos"),
+        F.count_if(label == "NEGATIVE").alias("_neg"),
+    )
+    shares = daily.select(
+        "category",
+        "publish_date",
+        "articles",
+        (F.col("_pos") / F.col("articles")).cast("double").alias("positive_share"),
+        (F.col("_neg") / F.col("articles")).cast("double").alias("negative_share"),
+    )
+    previous = Window.partitionBy("category").orderBy("publish_date")
+    return shares.select(
+        "category",
+        "publish_date",
+        "articles",
+        "positive_share",
+        "negative_share",
+        F.lag("publish_date").over(previous).alias("previous_date"),
+        (F.col("positive_share") - F.lag("positive_share").over(previous)).alias("positive_share_change"),
+        (F.col("negative_share") - F.lag("negative_share").over(previous)).alias("negative_share_change"),
+    )
+
+
 def source_fanout(staged: DataFrame, dim: DataFrame) -> DataFrame:
     """How many times the source-only join repeats each source's articles."""
     per_source = staged.groupBy("source").agg(F.count(F.lit(1)).alias("staged_rows"))

@@ -86,6 +86,11 @@ def source_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.source_daily_sentiment(_staged(spark, tables_dir))
 
 
+def category_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily label shares per category and their change since the previous day with articles."""
+    return marts.category_sentiment_shift(_staged(spark, tables_dir))
+
+
 def source_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many times the source-only join repeats each outlet's articles."""
     staged = _staged(spark, tables_dir)

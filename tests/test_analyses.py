@@ -101,6 +101,47 @@ def test_story_components_settle_a_long_chain_quickly(spark, monkeypatch):
     assert len(rounds) <= 2 * math.ceil(math.log2(n)) + 2
 
 
+def test_category_sentiment_shift_matches_python(spark, sf_dir, gold_rows):
+    days = collections.defaultdict(lambda: [0, 0, 0])
+    for r in gold_rows:
+        if r.title is None or r.published_at is None:
+            continue
+        acc = days[(r.category, r.published_at.date())]
+        acc[0] += 1
+        acc[1] += r.sentiment_label == "POSITIVE"
+        acc[2] += r.sentiment_label == "NEGATIVE"
+    expected = {}
+    by_category = collections.defaultdict(list)
+    for (cat, day), counts in days.items():
+        by_category[cat].append((day, counts))
+    for cat, series in by_category.items():
+        prev = None
+        for day, (n, pos, neg) in sorted(series):
+            shares = (pos / n, neg / n)
+            if prev is None:
+                expected[(cat, day)] = (n, *shares, None, None, None)
+            else:
+                expected[(cat, day)] = (n, *shares, prev[0], shares[0] - prev[1][0], shares[1] - prev[1][1])
+            prev = (day, shares)
+    got = {
+        (r.category, r.publish_date): (
+            r.articles,
+            r.positive_share,
+            r.negative_share,
+            r.previous_date,
+            r.positive_share_change,
+            r.negative_share_change,
+        )
+        for r in marts.category_sentiment_shift(spark, sf_dir).collect()
+    }
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        have = got[key]
+        assert have[0] == want[0] and have[3] == want[3]
+        for a, b in zip(have[1:3] + have[4:], want[1:3] + want[4:]):
+            assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-12)
+
+
 def test_heavy_sources_bounds(spark, sf_dir, bronze_rows):
     names = [r.source.lower().strip(" ") for r in bronze_rows if r.source is not None]
     counts = collections.Counter(names)
