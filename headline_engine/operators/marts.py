@@ -184,6 +184,65 @@ def category_sentiment_shift(staged: DataFrame) -> DataFrame:
     )
 
 
+def outlet_tone_departure(staged: DataFrame) -> DataFrame:
+    """Per outlet and category: the outlet's label shares against its category's.
+
+    The peers are every staged article of the category on the days the
+    outlet published in it (the outlet's own articles included), so an
+    outlet active only on unusual news days is compared with those days.
+    Both sides are aggregated to one row per (outlet, category, day) and
+    (category, day) before the join, so a dominant outlet or category adds
+    rows per day, not per article, and the join is keyed on unique
+    (category, day) rows.
+    """
+    label = F.col("sentiment_label")
+    rows = staged.where(F.col("source").isNotNull())
+    outlet_days = rows.groupBy("source", "category", "publish_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(label == "POSITIVE").alias("pos"),
+        F.count_if(label == "NEGATIVE").alias("neg"),
+    )
+    category_days = staged.groupBy("category", "publish_date").agg(
+        F.count(F.lit(1)).alias("peer_n"),
+        F.count_if(label == "POSITIVE").alias("peer_pos"),
+        F.count_if(label == "NEGATIVE").alias("peer_neg"),
+    )
+    same_day = (outlet_days["category"].eqNullSafe(category_days["category"])) & (
+        outlet_days["publish_date"] == category_days["publish_date"]
+    )
+    joined = outlet_days.join(category_days, same_day).select(
+        outlet_days["source"], outlet_days["category"], "n", "pos", "neg", "peer_n", "peer_pos", "peer_neg"
+    )
+    totals = joined.groupBy("source", "category").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("n").alias("articles"),
+        F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"),
+        F.sum("peer_n").alias("peer_articles"),
+        F.sum("peer_pos").alias("peer_pos"),
+        F.sum("peer_neg").alias("peer_neg"),
+    )
+
+    def share(part: str, whole: str):
+        return (F.col(part) / F.col(whole)).cast("double")
+
+    return totals.select(
+        "source",
+        "category",
+        F.col("days").cast("long").alias("days"),
+        F.col("articles").cast("long").alias("articles"),
+        F.col("peer_articles").cast("long").alias("peer_articles"),
+        share("pos", "articles").alias("positive_share"),
+        share("peer_pos", "peer_articles").alias("peer_positive_share"),
+        share("neg", "articles").alias("negative_share"),
+        share("peer_neg", "peer_articles").alias("peer_negative_share"),
+    ).select(
+        "*",
+        (F.col("positive_share") - F.col("peer_positive_share")).alias("positive_gap"),
+        (F.col("negative_share") - F.col("peer_negative_share")).alias("negative_gap"),
+    )
+
+
 def source_fanout(staged: DataFrame, dim: DataFrame) -> DataFrame:
     """How many times the source-only join repeats each source's articles."""
     per_source = staged.groupBy("source").agg(F.count(F.lit(1)).alias("staged_rows"))

@@ -91,6 +91,11 @@ def category_sentiment_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.category_sentiment_shift(_staged(spark, tables_dir))
 
 
+def outlet_tone_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outlet's label shares per category beside the category's on the same days."""
+    return marts.outlet_tone_departure(_staged(spark, tables_dir))
+
+
 def source_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many times the source-only join repeats each outlet's articles."""
     staged = _staged(spark, tables_dir)

@@ -142,6 +142,45 @@ def test_category_sentiment_shift_matches_python(spark, sf_dir, gold_rows):
             assert (a is None and b is None) or math.isclose(a, b, abs_tol=1e-12)
 
 
+def test_outlet_tone_departure_matches_python(spark, sf_dir, gold_rows):
+    staged = [r for r in gold_rows if r.title is not None and r.published_at is not None]
+    peers = collections.defaultdict(lambda: [0, 0, 0])
+    outlet_days = collections.defaultdict(lambda: [0, 0, 0])
+    for r in staged:
+        day = r.published_at.date()
+        for acc in [peers[(r.category, day)]] + ([outlet_days[(r.source, r.category, day)]] if r.source is not None else []):
+            acc[0] += 1
+            acc[1] += r.sentiment_label == "POSITIVE"
+            acc[2] += r.sentiment_label == "NEGATIVE"
+    totals = collections.defaultdict(lambda: [0] * 7)
+    for (source, category, day), (n, pos, neg) in outlet_days.items():
+        t = totals[(source, category)]
+        p = peers[(category, day)]
+        for i, v in enumerate([1, n, pos, neg, p[0], p[1], p[2]]):
+            t[i] += v
+    expected = {}
+    for key, (days, n, pos, neg, pn, ppos, pneg) in totals.items():
+        expected[key] = (days, n, pn, pos / n, ppos / pn, neg / n, pneg / pn, pos / n - ppos / pn, neg / n - pneg / pn)
+    got = {
+        (r.source, r.category): (
+            r.days,
+            r.articles,
+            r.peer_articles,
+            r.positive_share,
+            r.peer_positive_share,
+            r.negative_share,
+            r.peer_negative_share,
+            r.positive_gap,
+            r.negative_gap,
+        )
+        for r in marts.outlet_tone_departure(spark, sf_dir).collect()
+    }
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        assert got[key][:3] == want[:3]
+        assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got[key][3:], want[3:]))
+
+
 def test_heavy_sources_bounds(spark, sf_dir, bronze_rows):
     names = [r.source.lower().strip(" ") for r in bronze_rows if r.source is not None]
     counts = collections.Counter(names)
