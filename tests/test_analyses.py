@@ -10,6 +10,8 @@ import math
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from headline_engine.plans import analysis, ingest, marts, refinement, streams, warehouse
 from headline_engine.sources import tables
@@ -181,6 +183,46 @@ def test_outlet_tone_departure_matches_python(spark, sf_dir, gold_rows):
         assert all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(got[key][3:], want[3:]))
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([None] + [f"i{k}" for k in range(12)]), st.sampled_from([None] + [f"u{k:02d}" for k in range(12)])),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_story_components_random_graphs(spark, rows):
+    from headline_engine.operators import components
+
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, u in rows:
+        if i is not None:
+            find(("i", i))
+        if i is not None and u is not None:
+            a, b = find(("i", i)), find(("u", u))
+            if a != b:
+                parent[a] = b
+    members = collections.defaultdict(set)
+    for node in list(parent):
+        members[find(node)].add(node)
+    expected = {}
+    for group in members.values():
+        urls = sorted(n[1] for n in group if n[0] == "u")
+        ids = [n[1] for n in group if n[0] == "i"]
+        for i in ids:
+            expected[i] = (urls[0] if urls else None, len(ids), len(urls))
+    df = spark.createDataFrame(rows, "article_id string, url string")
+    got = {r.article_id: (r.story_url, r.component_ids, r.component_urls) for r in components.story_components(df).collect()}
+    assert got == expected
+
+
 def test_heavy_sources_bounds(spark, sf_dir, bronze_rows):
     names = [r.source.lower().strip(" ") for r in bronze_rows if r.source is not None]
     counts = collections.Counter(names)
