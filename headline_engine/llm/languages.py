@@ -22,12 +22,14 @@ from headline_engine.sources.tables import read_table
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 12
-EMBEDDING = 6
+FILTERS = 8
+EMBEDDING = 4
 # Training reads at most this many labelled texts, chosen by a hash of the id,
 # and at most this many windows spread over each of them.
 TRAINING_TEXTS = 4_000
 TRAINING_WINDOWS = 4
+# Windows judged in one array operation.
+BLOCK = 64
 UNKNOWN = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -66,6 +68,7 @@ class ByteNetwork:
         best, places = [], []
         for width, weights in zip(WIDTHS, self.filters):
             spans = np.lib.stride_tricks.sliding_window_view(held, width * EMBEDDING, axis=1)[:, ::EMBEDDING]
+            spans = spans[:, : WINDOW - max(WIDTHS) + 1]
             found = spans.reshape(-1, width * EMBEDDING) @ weights
             found = found.reshape(len(cut), -1, FILTERS)
             places.append(found.argmax(axis=1))
@@ -73,20 +76,15 @@ class ByteNetwork:
         return np.concatenate(best, axis=1), np.concatenate(places, axis=1)
 
     def responses(self, cut: np.ndarray) -> np.ndarray:
-        """``pooled`` without the places, from the filters' value for each byte at each position."""
-        best = []
-        for width, weights in zip(WIDTHS, self.filters):
-            tables = [self.embedding @ weights[k * EMBEDDING : (k + 1) * EMBEDDING] for k in range(width)]
-            pairs = [(tables[k][:, None] + tables[k + 1][None]).reshape(-1, FILTERS) for k in range(0, width - 1, 2)]
-            span = cut.shape[1] - width + 1
-            codes = cut[:, :-1].astype(np.int32) * 256 + cut[:, 1:]
-            found = pairs[0][codes[:, :span]]
-            if width == 4:
-                found += pairs[1][codes[:, 2 : 2 + span]]
-            elif width % 2:
-                found += tables[-1][cut[:, width - 1 :]]
-            best.append(found.max(axis=1))
-        return np.concatenate(best, axis=1)
+        """``pooled`` without the places: all filters, padded to the widest, in one product."""
+        widest = max(WIDTHS)
+        padded = [np.pad(weights, ((0, widest * EMBEDDING - len(weights)), (0, 0))) for weights in self.filters]
+        planes = np.zeros((widest, EMBEDDING, cut.size), np.float32)
+        np.take(self.embedding.T, cut.reshape(-1), axis=1, out=planes[0])
+        for k in range(1, widest):
+            planes[k, :, :-k] = planes[0, :, k:]
+        found = np.concatenate(padded, axis=1).T @ planes.reshape(widest * EMBEDDING, -1)
+        return found.reshape(-1, *cut.shape)[:, :, : WINDOW - widest + 1].max(axis=2).T
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         scores = np.maximum(pooled, 0) @ self.output[:-1] + self.output[-1]
@@ -163,10 +161,10 @@ def _judged(network: ByteNetwork, batches: Iterator[pa.RecordBatch]) -> Iterator
     for piece in pieces(batches, "text"):
         cut, owner = windows(*text_bytes(piece.column("text")))
         sums = np.zeros((piece.num_rows, len(network.languages)))
-        for at in range(0, len(cut), 64):
-            found = network.probabilities(network.responses(cut[at : at + 64]))
+        for at in range(0, len(cut), BLOCK):
+            found = network.probabilities(network.responses(cut[at : at + BLOCK]))
             # A window counts by its letters, so padding and tables of figures weigh little.
-            np.add.at(sums, owner[at : at + 64], found * ((cut[at : at + 64] != 32).sum(axis=1) + 1e-3)[:, None])
+            np.add.at(sums, owner[at : at + BLOCK], found * ((cut[at : at + BLOCK] != 32).sum(axis=1) + 1e-3)[:, None])
         share = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-12)
         best = share.argmax(axis=1)
         yield pa.RecordBatch.from_arrays(

@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 # Text handled at once: a bound on memory, not on a text (a longer text is a piece of its own).
@@ -23,6 +24,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _GAP = np.zeros(256, bool)
 _GAP[[32, *range(9, 14)]] = True
+# Everything in ASCII but letters and digits.
+_MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
 
 
@@ -75,12 +78,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the position of each row's first word (one more at the end)."""
-    raw, bounds = text_bytes(text)
+def word_hashes(text: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the position of each row's first word (one more at the end).
+
+    ``plain`` words are runs of letters and digits in lower case, whatever marks stand between or on them.
+    """
+    raw, bounds = text_bytes(pc.utf8_lower(text) if plain else text)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(text) + 1, np.int64)
-    inside = ~_GAP[raw]
+    inside = ~(_MARKS if plain else _GAP)[raw]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = bounds[1:-1][bounds[1:-1] < len(raw)]
