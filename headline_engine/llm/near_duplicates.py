@@ -13,7 +13,8 @@ threshold, and every document gets the smallest document id that links reach.
 3. Each member of a bucket is compared with the bucket's smallest id.  That
    joins large groups of variants without comparing all their pairs.
 4. Members of a bucket that are still in different components are compared
-   with each other by sketch, in cells of bounded size.
+   with each other by sketch, first this one and then one of 1024 coordinates,
+   in cells of bounded size.
 5. All pairs from 3 and 4 are confirmed on the full shingle sets.
 """
 
@@ -38,6 +39,8 @@ BANDS = 28
 BAND_ROWS = 7
 # Members of a bucket that meet in one group; larger buckets are cut into pairs of such blocks.
 BLOCK = 256
+# Coordinates of the longer sketch of documents that share a bucket.
+LONG_SKETCH = 1024
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +63,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's full set, and a longer sketch of it."""
     for piece in pieces(batches, "text"):
-        found = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())
-        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), found], ["doc_id", "shingles"])
+        found = shingle_sets(piece.column("text"))
+        yield pa.RecordBatch.from_arrays(
+            [
+                piece.column("doc_id"),
+                pa.array([s.tobytes() for s in found], pa.binary()),
+                pa.array([row.tobytes() for row in mix(sketch(found, LONG_SKETCH)).astype(np.uint8)], pa.binary()),
+            ],
+            ["doc_id", "shingles", "long_sketch"],
+        )
+
+
+def _least_equal(bins: int, threshold: float) -> float:
+    """Equal coordinates that a linked pair has with probability 0.99997: four standard deviations below the mean."""
+    return bins * (threshold - 4 * sqrt(threshold * (1 - threshold) / bins))
 
 
 def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.DataFrame:
@@ -76,9 +92,8 @@ def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.Dat
     ids, part, group = (members[c].to_numpy() for c in ("doc_id", "block", "component"))
     size = members["n_shingles"].to_numpy(np.float64)
     codes = np.frombuffer(b"".join(members["sketch"]), np.uint8).reshape(len(ids), -1)
-    bins = codes.shape[1]
-    # Four standard deviations below the threshold: a linked pair stays with probability 0.99997.
-    least = bins * (threshold - 4 * sqrt(threshold * (1 - threshold) / bins))
+    longer = np.frombuffer(b"".join(members["long_sketch"]), np.uint8).reshape(len(ids), -1)
+    least, least_longer = (_least_equal(held.shape[1], threshold) for held in (codes, longer))
     found = []
     for n in range(len(ids) - 1):
         later = slice(n + 1, None)
@@ -89,6 +104,7 @@ def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.Dat
         if len(others):
             same = codes[others] == codes[n]
             near = same.sum(axis=1) >= least
+            near[near] = (longer[others[near]] == longer[n]).sum(axis=1) >= least_longer
             others, same = others[near], same[near]
             earlier = same[:, : band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(axis=2).any(axis=1)
             found.append(np.stack([np.full((~earlier).sum(), ids[n]), ids[others[~earlier]]]))
@@ -113,7 +129,7 @@ def _confirm(threshold: float, pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.Da
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (cell, a, b) confirmed on the sets; each cell reads a document's set once."""
     needed = pairs.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = needed.join(sets, "doc_id")
+    held = needed.join(sets.select("doc_id", "shingles"), "doc_id")
     return (
         pairs.groupBy("cell")
         .cogroup(held.groupBy("place"))
@@ -148,7 +164,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
     members = members.join(shared, ["band", "key"]).checkpoint()
     involved = members.select("doc_id").distinct().checkpoint()
     sets = written(
-        having_ids(texts, involved, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary"), "shingles"
+        having_ids(texts, involved, "doc_id").mapInArrow(_sets, "doc_id long, shingles binary, long_sketch binary"), "shingles"
     )
 
     stars = (
@@ -174,6 +190,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
     cells = (
         placed.join(open_buckets, ["band", "key"])
         .join(marks.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .join(sets.select("doc_id", "long_sketch"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("left", F.least("block", "other"))
