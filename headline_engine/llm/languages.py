@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_engine.llm.links import hashed_sample
 from headline_engine.llm.words import pieces, text_bytes
 from headline_engine.session import configure, ship_package
 from headline_engine.sources.tables import read_table
@@ -131,19 +132,12 @@ def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ByteNetwork | Non
 
     Reads at most ``texts`` rows with a letter and a label, the smallest by a hash of the id.
     """
-    sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("text", "lang", F.xxhash64(F.col("doc_id")).alias("turn"), "doc_id")
-        .orderBy("turn", "doc_id")
-        .limit(texts)
-        .select("lang", F.transform(
-            F.sequence(F.lit(0), F.lit(TRAINING_WINDOWS - 1)),
-            lambda k: F.substring(
-                F.col("text"), (F.length("text") * k / TRAINING_WINDOWS).cast("int") + 1, F.lit(WINDOW)
-            ),
-        ).alias("parts"))
-        .collect()
+    parts = F.transform(
+        F.sequence(F.lit(0), F.lit(TRAINING_WINDOWS - 1)),
+        lambda k: F.substring(F.col("text"), (F.length("text") * k / TRAINING_WINDOWS).cast("int") + 1, F.lit(WINDOW)),
     )
+    lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sample = hashed_sample(lettered.select("doc_id", "lang", parts.alias("parts")), "doc_id", texts).collect()
     if not sample:
         return None
     languages = sorted({row["lang"] for row in sample})

@@ -61,3 +61,15 @@ def components(links: DataFrame) -> DataFrame:
         labels = jumped
         if not moved.get["ids"]:
             return labels
+
+
+def hashed_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest hash of ``column``, or all when there are fewer.
+
+    Only about twice as many rows as asked for are sorted, so what tasks send
+    to be merged does not grow with the table.
+    """
+    share = min(1.0, 2.0 * rows / max(df.count(), 1))
+    turn = F.xxhash64(column)
+    near = df if share == 1.0 else df.where(turn < int(-(2**63) + share * 2**64))
+    return near.orderBy(turn, column).limit(rows)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headline_engine.llm.links import hashed_sample
 from headline_engine.llm.words import pieces, word_hashes
 from headline_engine.session import configure, ship_package
 from headline_engine.sources.tables import read_table
@@ -105,7 +106,7 @@ def train(documents: DataFrame, labels: DataFrame, categories: list[str], texts:
     Reads at most ``texts`` labelled documents, the smallest by a hash of the id.
     """
     known = labels.where(" and ".join(f"`{c}` is not null" for c in categories)).select("doc_id", *categories)
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(texts)
+    chosen = hashed_sample(known, "doc_id", texts)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     kinds = ", ".join(f"label_{n} double" for n in range(len(categories)))
 
