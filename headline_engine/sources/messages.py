@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from headline_engine import schemas
+from headline_engine.functions.json_text import only_value
 
-_CORRUPT = "_corrupt"
-_DECODE_SCHEMA = T.StructType(schemas.RECORD.fields + [T.StructField(_CORRUPT, T.StringType())])
+_RECORD_SHAPE = schemas.RECORD.simpleString()
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -31,9 +30,8 @@ def decoded_record(value: Column | str = "value") -> Column:
     A missing field or JSON null gives NULL, a number or boolean its JSON
     text, and extra fields are ignored.
     """
-    parsed = F.from_json(value_text(value), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.struct(*[F.when(ok, parsed[c]).alias(c) for c in schemas.RECORD_FIELDS])
+    parsed = only_value(value_text(value), _RECORD_SHAPE)
+    return F.struct(*[parsed[c].alias(c) for c in schemas.RECORD_FIELDS])
 
 
 def decode(messages: DataFrame, keep_position: bool = True) -> DataFrame:
@@ -72,9 +70,8 @@ def encode(records: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded or carry no usable id, with the reason."""
-    text = value_text("value")
-    parsed = F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    bad_json = text.isNull() | parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    parsed = only_value(value_text("value"), _RECORD_SHAPE)
+    bad_json = parsed.isNull()
     article_id = parsed["article_id"]
     key_text = F.col("key").cast("string")
     reason = (
