@@ -1,7 +1,7 @@
 """Approximate answers with bounded error, for feed-scale monitoring.
 
 All estimates come from mergeable sketches that Spark builds with map-side
-partial aggregation: HyperLogLog++ for distinct counts, a quantile digest
+partial aggregation: HyperLogLog for distinct counts, a quantile digest
 for percentiles, and a frequent-items pass plus a Count-Min sketch for heavy
 hitters.  Only fixed-size sketches ever reach the driver.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from headline_engine.functions.text import tidy_name
 
-# Relative standard deviation of the distinct-count sketches (about 1%,
-# well inside a 5% error allowance).
-DISTINCT_RSD = 0.01
+# Distinct-count sketches keep 2^SKETCH_BITS registers: a relative standard
+# deviation below 1%, so a 5% error is several deviations out.
+SKETCH_BITS = 14
 # Quantile accuracy: rank error about 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 # Heavy-hitter bounds: shares at or above REPORT_SHARE must appear and
@@ -37,7 +37,9 @@ def daily_distinct_stories(bronze: DataFrame) -> DataFrame:
         F.col("url").isNotNull() & F.col("category").isNotNull() & F.col("ingested_at").isNotNull()
     )
     return rows.groupBy("category", _text_date(F.col("ingested_at")).alias("ingest_date")).agg(
-        F.approx_count_distinct("url", DISTINCT_RSD).cast("double").alias("stories_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", SKETCH_BITS))
+        .cast("double")
+        .alias("stories_est")
     )
 
 
@@ -45,7 +47,9 @@ def distinct_sources_daily(gold: DataFrame) -> DataFrame:
     """Estimated distinct outlets publishing each UTC day."""
     rows = gold.where(F.col("source").isNotNull() & F.col("published_at").isNotNull())
     return rows.groupBy(F.to_date("published_at").alias("publish_date")).agg(
-        F.approx_count_distinct("source", DISTINCT_RSD).cast("double").alias("sources_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS))
+        .cast("double")
+        .alias("sources_est")
     )
 
 
