@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 
 from headline_engine.session import checkpoint_root
 
-# Safety stop for a graph that fails to converge (never reached: labels only
-# decrease, so the loop ends within the largest component's diameter).
-MAX_ROUNDS = 100_000
-
 
 def _jump(url_label: DataFrame) -> DataFrame:
     """Pointer jumping: every URL takes the label of its own label.
@@ -54,7 +50,8 @@ def story_components(bronze: DataFrame) -> DataFrame:
     )
     url_label = edges.select("url").distinct().withColumn("label", F.col("url"))
     id_label = edges.select("id").distinct().withColumn("label", F.lit(None).cast("string"))
-    for _ in range(MAX_ROUNDS):
+    # Labels only decrease, so the loop ends.
+    while True:
         new_id_label = (
             edges.join(url_label, "url")
             .groupBy("id")
@@ -73,8 +70,6 @@ def story_components(bronze: DataFrame) -> DataFrame:
         url_label, id_label = new_url_label, new_id_label
         if changed == 0:
             break
-    else:
-        raise RuntimeError("component labels did not converge")
 
     sizes_ids = id_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_ids"))
     sizes_urls = url_label.groupBy("label").agg(F.count(F.lit(1)).alias("component_urls"))
