@@ -277,7 +277,7 @@ def feed_redundancy_daily(bronze: DataFrame) -> DataFrame:
         "stories",
         "ids",
         F.col("repeats").cast("long").alias("repeats"),
-        (F.col("sightings") / F.col("stories")).cast("double").alias("sightings_per_story"),
+        F.try_divide("sightings", "stories").cast("double").alias("sightings_per_story"),
     )
 
 
