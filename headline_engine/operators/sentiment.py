@@ -29,12 +29,6 @@ from headline_engine.functions.text import is_scorable, model_text
 
 NEUTRAL = "NEUTRAL"
 NEUTRAL_SCORE = 0.5
-# Upper bound on a word list read to the driver and shipped with tasks.
-MAX_LEXICON_WORDS = 100_000
-# Word lists up to this size are matched inside the JVM plan (a literal array
-# scanned per token); larger ones go through the Arrow UDF, whose Python sets
-# look a token up in constant time.
-INLINE_LEXICON_WORDS = 256
 # Pretrained binary classifier the production scorer loads.
 DEFAULT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
 
@@ -45,15 +39,13 @@ ScorerFactory = Callable[[], Scorer]
 # Word-list scorer, JVM side -------------------------------------------------
 
 
-def load_lexicon(words: DataFrame, limit: int = MAX_LEXICON_WORDS) -> tuple[list[str], list[str]]:
-    """Positive and negative words of a word-list table, size-checked.
+def load_lexicon(words: DataFrame) -> tuple[list[str], list[str]]:
+    """Positive and negative words of a word-list table.
 
-    The list is a small fixed dimension; at most ``limit`` rows are read and
-    a larger table is refused instead of being shipped into every task.
+    The list is a fixed dictionary that does not grow with the feed, so it is
+    read whole and becomes part of the scoring expression.
     """
-    rows = words.select("word", "polarity").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"word list larger than {limit} rows; join it instead")
+    rows = words.select("word", "polarity").distinct().collect()
     positive = sorted({r["word"] for r in rows if r["polarity"] == "positive" and r["word"]})
     negative = sorted({r["word"] for r in rows if r["polarity"] == "negative" and r["word"]})
     return positive, negative
@@ -90,13 +82,7 @@ def lexicon_label_score(text: Column | str, positive: Sequence[str], negative: S
 def lexicon_sentiment(
     silver: DataFrame, positive: Sequence[str], negative: Sequence[str], text_col: str = "description"
 ) -> DataFrame:
-    """Gold rows: silver plus the word-list label and confidence.
-
-    Small word lists run as built-in expressions; a list longer than
-    INLINE_LEXICON_WORDS runs the same rules through the pandas UDF.
-    """
-    if len(positive) + len(negative) > INLINE_LEXICON_WORDS:
-        return enrich_sentiment(silver, LexiconScorerFactory(positive, negative), text_col)
+    """Gold rows: silver plus the word-list label and confidence, as built-in expressions."""
     s = lexicon_label_score(text_col, positive, negative)
     return silver.withColumn("_s", s).select(
         *silver.columns,

@@ -20,7 +20,15 @@ def one(spark, expr, value, ddl="x string"):
 
 @pytest.mark.parametrize(
     "value",
-    ["", "2024-01-02T03:04:05.123Z", "2024-01-02T03:04:05+00:00", "2024-02-30T00:00:00Z", None, "12024-01-02T03:04:05Z"],
+    [
+        "",
+        "2024-01-02T03:04:05.123Z",
+        "2024-01-02T03:04:05+00:00",
+        "2024-02-30T00:00:00Z",
+        None,
+        "12024-01-02T03:04:05Z",
+        "2024-01-02T03:04:05Z\n",
+    ],
 )
 def test_parse_published_off_format_is_null(spark, value):
     assert one(spark, times.parse_published("x"), value) is None
@@ -167,6 +175,9 @@ def test_message_roundtrip_and_decoding(spark):
         (None, b'{"article_id": "4"}'),
         (b"5", b'{"article_id": ""}'),
         (b"6", b"\xff\xfe"),
+        (b"7", b'{"article_id": "7"} tail'),
+        (b"8", b'{"article_id": "8"}{"article_id": "9"}'),
+        (b"9", b"{'article_id': '9'}"),
     ]
     msgs = spark.createDataFrame(
         [(k, v, i, dt.datetime(2024, 1, 1)) for i, (k, v) in enumerate(raw)],
@@ -175,8 +186,10 @@ def test_message_roundtrip_and_decoding(spark):
     dec = {r.offset: r for r in messages.decode(msgs).collect()}
     assert dec[0].title == "5" and dec[0].article_id == "1"
     assert all(getattr(dec[1], c) is None for c in schemas.RECORD_FIELDS)
+    assert all(dec[i].article_id is None for i in (6, 7, 8))
     reasons = {r.offset: r.reason for r in messages.quarantine(msgs).collect()}
-    assert reasons == {1: "bad_json", 2: "null_value", 3: "key_mismatch", 4: "missing_id", 5: "bad_json"}
+    bad = dict.fromkeys((1, 5, 6, 7, 8), "bad_json")
+    assert reasons == bad | {2: "null_value", 3: "key_mismatch", 4: "missing_id"}
 
 
 def test_layer_empty_and_all_null(spark, tmp_path):
@@ -284,10 +297,7 @@ def test_replicate_with_split_reads(spark, sf_dir):
     assert copied.count() == gold.count()
 
 
-def test_large_word_list_uses_the_udf_with_same_results(spark):
-    from headline_engine.session import ship_package
-
-    ship_package(spark)
+def test_large_word_list_follows_the_scorer_rules(spark):
     # Made-up descriptions and a long generated word list.
     words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
     rows = [
