@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from headline_engine import schemas
 from headline_engine.operators import marts, quality
 from headline_engine.plans import refinement
-from headline_engine.session import configure, scratch_path
+from headline_engine.session import configure, storage_root
 from headline_engine.sources import catalog, tables, warehouse
-from headline_engine.sources.warehouse import Warehouse
+from headline_engine.sources.warehouse import CatalogWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
+WAREHOUSE = CatalogWarehouse("analytics")
+REPLICA = CatalogWarehouse("analytics_replica")
 # Tables the dashboard replica receives.
 REPLICATED_TABLES = ["raw_gold_articles", "dim_sources", "fact_articles", "agg_daily_trends"]
 
@@ -24,10 +26,10 @@ def load_gold(spark: SparkSession, gold: DataFrame, wh: Warehouse) -> DataFrame:
 
     Returns the daily summary as read back from the warehouse.
     """
-    warehouse.ensure_schema(spark, wh)
+    wh.create(spark)
     warehouse.write_table(gold, wh, "raw_gold_articles")
     warehouse.write_table(marts.daily_sentiment(gold), wh, "stg_daily_sentiment")
-    return warehouse.read_table(spark, wh, "stg_daily_sentiment")
+    return wh.read(spark, "stg_daily_sentiment")
 
 
 def materialize(gold: DataFrame) -> dict[str, DataFrame]:
@@ -54,7 +56,7 @@ def load_gold_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold and its daily summary loaded into warehouse tables."""
     configure(spark)
     gold = tables.gold_news(spark, tables_dir)
-    return load_gold(spark, gold, warehouse.embedded_warehouse(schema="analytics"))
+    return load_gold(spark, gold, WAREHOUSE)
 
 
 def materialize_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +70,12 @@ def replicate_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFram
     """Load gold and the marts into a warehouse, then copy them to a replica."""
     configure(spark)
     gold = tables.gold_news(spark, tables_dir)
-    source = warehouse.embedded_warehouse(schema="analytics")
-    warehouse.ensure_schema(spark, source)
-    warehouse.write_table(gold, source, "raw_gold_articles")
+    WAREHOUSE.create(spark)
+    warehouse.write_table(gold, WAREHOUSE, "raw_gold_articles")
     built = materialize(gold)
     for name in ("dim_sources", "fact_articles", "agg_daily_trends"):
-        warehouse.write_table(built[name], source, name)
-    replica = warehouse.embedded_warehouse(schema="analytics")
-    return warehouse.replicate(spark, source, replica, REPLICATED_TABLES)
+        warehouse.write_table(built[name], WAREHOUSE, name)
+    return warehouse.replicate(spark, WAREHOUSE, REPLICA, REPLICATED_TABLES)
 
 
 def refresh(
@@ -124,6 +124,6 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.bronze_news(spark, tables_dir),
         tables.sentiment_words(spark, tables_dir),
-        scratch_path(spark, "refresh"),
-        warehouse.embedded_warehouse(schema="analytics"),
+        storage_root(spark),
+        WAREHOUSE,
     )

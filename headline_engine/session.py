@@ -4,8 +4,9 @@ Every job in this package assumes a UTC session: publish dates, hours and
 timestamp text are all defined in UTC, and the parsers below never depend on
 the session zone for the instant they return.
 
-Intermediate and output tables go under the folder the cluster names in
-``spark.checkpoint.dir`` (a shared file system on a real cluster).  Only when
+Layers and marts go under ``storage_root``.  Intermediate tables go under the
+folder the cluster names in ``spark.checkpoint.dir`` (a shared file system on a
+real cluster).  Only when
 that setting is absent and Spark runs in local mode does this module create a
 private temporary folder, so tests and laptops work without configuration.
 """
@@ -80,6 +81,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def storage_root(spark: SparkSession) -> str:
+    """Folder where layers, marts and trained scorers stay for later jobs.
+
+    ``spark.headline.storage`` names it; without that setting it lies in
+    Spark's warehouse folder.
+    """
+    named = spark.conf.get("spark.headline.storage", None)
+    return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/headline").rstrip("/")
+
+
 _SHIPPED: set[str] = set()
 
 

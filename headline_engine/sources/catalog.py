@@ -1,6 +1,6 @@
 """Session catalog objects: the staging view and stored mart tables.
 
-A stored table is written to a fresh folder under the shared root and the
+A stored table is written to a fresh folder under the storage root and the
 catalog entry is re-pointed to it.  Tables are external, so replacing one
 never deletes files: readers of the previous version keep working until
 the operator's retention removes old folders.
@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from headline_engine.session import checkpoint_root
+from headline_engine.session import storage_root
 
 
 def replace_view(df: DataFrame, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def replace_view(df: DataFrame, name: str) -> DataFrame:
 
 def table_location(df: DataFrame, name: str, root: str | None = None) -> str:
     """A fresh folder for a new version of table ``name``."""
-    root = root or f"{checkpoint_root(df.sparkSession)}/tables"
+    root = root or f"{storage_root(df.sparkSession)}/tables"
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
 
 

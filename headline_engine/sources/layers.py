@@ -1,7 +1,7 @@
 """Bronze, silver and gold layers on a file system or object store.
 
 Silver and gold are replaced whole on every write, as Snappy Parquet
-partitioned by category; bronze is JSON lines appended by the stream.  All
+in one folder per category; bronze is JSON lines appended by the stream.  All
 reads pass the fixed layer schema (see ``schemas``).
 
 A replace never deletes: each write goes to a new version folder
@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headline_engine import schemas
@@ -26,17 +27,21 @@ from headline_engine.sources.files import committed_children
 _VERSION = "version="
 
 
-def write_layer(df: DataFrame, path: str, partition_by: str = "category") -> str:
+def write_layer(df: DataFrame, path: str) -> str:
     """Replace the whole layer at ``path`` with ``df``; return the new version folder.
 
+    Folders are named by a copy of the category, since folder names cannot
+    tell an empty category from a missing one.
+
     No shuffle is added: each task writes its own rows into the category
     folders, so a category holding most rows is still written in parallel.
     """
     version = f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     (
-        df.write.mode("errorifexists")
+        df.withColumn("category_folder", F.col("category"))
+        .write.mode("errorifexists")
         .option("compression", "snappy")
-        .partitionBy(partition_by)
+        .partitionBy("category_folder")
         .parquet(version)
     )
     return version

@@ -1,150 +1,89 @@
-"""Warehouse export and replication over JDBC.
+"""Warehouse tables: a catalog schema by default, or a database over JDBC.
 
-A warehouse is a JDBC URL plus connection properties (PostgreSQL in
-production; any JDBC database works).  Writes replace one table at a time;
-reads can be split into parallel range or predicate partitions so a large
-table is never pulled through one connection.
+Both kinds offer ``create``, ``write`` and ``read``; writes replace one table
+at a time and keep the DataFrame's column types.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from headline_engine.sources import catalog
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Warehouse:
-    url: str
-    properties: dict[str, str] = field(default_factory=dict)
-    schema: str | None = None
+class CatalogWarehouse:
+    """Tables of one schema in Spark's catalog, stored as Parquet in the storage root."""
 
-    def qualified(self, table: str) -> str:
-        return f"{self.schema}.{table}" if self.schema else table
+    schema: str = "analytics"
 
+    def create(self, spark: SparkSession) -> None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
 
-def embedded_warehouse(name: str | None = None, schema: str | None = None) -> Warehouse:
-    """An in-process Derby database: no server, visible to this JVM only.
+    def write(self, df: DataFrame, table: str) -> None:
+        catalog.replace_table(df, f"{self.schema}.{table}")
 
-    Useful on a single machine and in tests; string filters are not pushed
-    down because Derby cannot compare its CLOB strings.
-    """
-    name = name or f"headline_{uuid.uuid4().hex[:10]}"
-    return Warehouse(
-        url=f"jdbc:derby:memory:{name};create=true",
-        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"},
-        schema=schema,
-    )
-
-
-def execute(spark: SparkSession, wh: Warehouse, statement: str) -> None:
-    """Run one DDL statement on the warehouse from the driver."""
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in wh.properties.items():
-        if k not in ("driver", "pushDownPredicate"):
-            props.setProperty(k, v)
-    if "driver" in wh.properties:
-        jvm.java.lang.Class.forName(wh.properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(wh.url, props)
-    try:
-        conn.createStatement().execute(statement)
-    finally:
-        conn.close()
-
-
-def ensure_schema(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the warehouse schema if it is missing (the JDBC writer does not)."""
-    if not wh.schema:
-        return
-    try:
-        execute(spark, wh, f"CREATE SCHEMA {wh.schema}")
-    except Exception as exc:
-        if "exist" not in str(exc).lower():
-            raise
-
-
-def write_table(
-    df: DataFrame,
-    wh: Warehouse,
-    table: str,
-    mode: str = "overwrite",
-    truncate: bool = False,
-    max_connections: int | None = None,
-) -> int:
-    """Replace (or append to) a warehouse table; return the rows written.
-
-    ``truncate=True`` keeps the table definition, for databases that refuse
-    to drop a table a view depends on; otherwise the table is recreated from
-    the DataFrame's types.  Each Spark partition writes over its own
-    connection; ``max_connections`` caps them so a large table cannot flood
-    the database.
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(f"{self.schema}.{table}")
+
+
+@dataclass(frozen=True)
+class JdbcWarehouse:
+    """Tables of one existing schema in a database such as PostgreSQL.
+
+    ``split_reads`` maps a table to WHERE conditions that together cover each
+    of its rows once; the table is then read by one task per condition, and
+    by a single task otherwise.  ``max_connections`` bounds the connections
+    that write at a time.
     """
-    obs = Observation(f"jdbc_{table}")
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    props = dict(wh.properties)
-    if truncate:
-        props["truncate"] = "true"
-    if max_connections:
-        props["numPartitions"] = str(max_connections)
-    counted.write.jdbc(wh.url, wh.qualified(table), mode=mode, properties=props)
-    rows = obs.get["rows"]
-    log.info("%s: %d rows written", wh.qualified(table), rows)
-    return rows
 
+    url: str
+    schema: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    split_reads: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    max_connections: int = 16
+
+    def create(self, spark: SparkSession) -> None:
+        """The schema must exist: Spark's JDBC source creates tables only."""
 
-def read_table(
-    spark: SparkSession,
-    wh: Warehouse,
-    table: str,
-    partition_column: str | None = None,
-    bounds: tuple[int, int] | None = None,
-    num_partitions: int | None = None,
-    predicates: Sequence[str] | None = None,
-) -> DataFrame:
-    """Read a whole warehouse table, optionally as parallel partitions."""
-    if predicates:
-        return spark.read.jdbc(wh.url, wh.qualified(table), predicates=list(predicates), properties=wh.properties)
-    if partition_column and bounds and num_partitions:
+    def write(self, df: DataFrame, table: str) -> None:
+        properties = {**self.properties, "numPartitions": str(self.max_connections)}
+        df.write.jdbc(self.url, f"{self.schema}.{table}", mode="overwrite", properties=properties)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        conditions = list(self.split_reads.get(table, ["1 = 1"]))
         return spark.read.jdbc(
-            wh.url,
-            wh.qualified(table),
-            column=partition_column,
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
-            numPartitions=num_partitions,
-            properties=wh.properties,
+            self.url, f"{self.schema}.{table}", predicates=conditions, properties=dict(self.properties)
         )
-    return spark.read.jdbc(wh.url, wh.qualified(table), properties=wh.properties)
 
 
-def replicate(
-    spark: SparkSession,
-    source: Warehouse,
-    target: Warehouse,
-    tables: Sequence[str],
-    split_reads: dict[str, Sequence[str]] | None = None,
-) -> DataFrame:
+Warehouse = CatalogWarehouse | JdbcWarehouse
+
+
+def write_table(df: DataFrame, warehouse: Warehouse, table: str) -> int:
+    """Replace a warehouse table; return the rows written, counted during the write."""
+    written = Observation(f"warehouse_{table}")
+    warehouse.write(df.observe(written, F.count(F.lit(1)).alias("rows")), table)
+    rows = written.get["rows"]
+    log.info("%s.%s: %d rows written", warehouse.schema, table, rows)
+    return rows
+
+
+def replicate(spark: SparkSession, source: Warehouse, target: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Copy each table whole from ``source`` to ``target``, one table at a time.
 
-    Column types travel with the DataFrame, so the replica keeps them.
-    ``split_reads`` maps a large table to WHERE predicates that together
-    cover it exactly once; its read then runs as one task per predicate
-    instead of through a single connection.
     Returns (table_name, source_rows, target_rows) per table.
     """
-    ensure_schema(spark, target)
+    target.create(spark)
     rows = []
     for table in tables:
-        predicates = (split_reads or {}).get(table)
-        src = read_table(spark, source, table, predicates=predicates)
-        written = write_table(src, target, table)
-        target_rows = read_table(spark, target, table).count()
-        rows.append((table, written, target_rows))
+        copied = write_table(source.read(spark, table), target, table)
+        rows.append((table, copied, target.read(spark, table).count()))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
