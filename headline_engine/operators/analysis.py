@@ -8,7 +8,7 @@ the number of distinct values, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headline_engine.functions.keys import md5_text
@@ -349,15 +349,14 @@ def outlet_volume_anomalies(bronze: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def label_changes(bronze: DataFrame, label: Column) -> DataFrame:
+def label_changes(scored: DataFrame) -> DataFrame:
     """Stories whose word-list sentiment label differs between sightings.
 
-    ``label`` is the label expression for a sighting's description (see
-    ``sentiment.lexicon_label_score``).  Per story URL: the distinct labels
+    ``scored`` holds sightings with their label.  Per story URL: the distinct labels
     (sorted), the labels of the earliest and latest sightings by ingest text
     (ties by label), and the sightings.
     """
-    rows = bronze.where(F.col("url").isNotNull()).select("url", "ingested_at", label.alias("label"))
+    rows = scored.where(F.col("url").isNotNull()).select("url", "ingested_at", F.col("sentiment_label").alias("label"))
     seen = F.col("ingested_at").isNotNull()
     per_story = rows.groupBy("url").agg(
         F.sort_array(F.collect_set("label")).alias("labels"),
@@ -372,3 +371,25 @@ def label_changes(bronze: DataFrame, label: Column) -> DataFrame:
         F.col("first.label").alias("first_label"),
         F.col("last.label").alias("last_label"),
     )
+
+
+def trending_terms(staged: DataFrame, top: int = 10) -> DataFrame:
+    """The headline words of each category and day that rise most against the week before.
+
+    Words are runs of three or more letters, lower-cased, counted once per
+    headline.  ``rise`` compares a day's headlines with the daily mean of the
+    seven days before, both smoothed by one headline.
+    """
+    words = F.transform(F.regexp_extract_all("title", F.lit(r"(\p{L}{3,})")), F.lower)
+    daily = (
+        staged.select("publish_date", "category", F.explode(F.array_distinct(words)).alias("term"))
+        .groupBy("publish_date", "category", "term")
+        .agg(F.count(F.lit(1)).alias("articles"))
+    )
+    week_before = Window.partitionBy("category", "term").orderBy(F.unix_date("publish_date")).rangeBetween(-7, -1)
+    compared = daily.withColumn("previous", F.coalesce(F.sum("articles").over(week_before), F.lit(0)))
+    risen = compared.withColumn("rise", 7 * (F.col("articles") + 1) / (F.col("previous") + 7))
+    order = Window.partitionBy("publish_date", "category").orderBy(F.desc("rise"), F.desc("articles"), "term")
+    return risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "publish_date", "category", "rank", "term", "articles", "previous", "rise"
+    )

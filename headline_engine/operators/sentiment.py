@@ -1,42 +1,23 @@
-"""Sentiment enrichment of silver descriptions, giving the gold layer.
+"""Word-list sentiment of silver descriptions, giving the gold layer.
 
-Two scorers produce the same ``(sentiment_label, sentiment_score)`` pair:
-
-* ``lexicon_sentiment`` is the word-list stand-in, written entirely with
-  Spark built-ins so it stays inside whole-stage code generation;
-* ``enrich_sentiment`` runs any batch scorer (the pretrained binary
-  classifier by default) in an Arrow-batched iterator pandas UDF that loads
-  the model once per Python worker.
-
-Both share the guard: a NULL description, or one shorter than five
-characters once white space is stripped, is never scored and gets
-``NEUTRAL`` with confidence 0.5.  Scored text is the first 512 characters,
-unstripped.
+Scoring uses built-in expressions only, so it stays inside whole-stage code
+generation.  A NULL description, or one shorter than five characters once
+white space is stripped, is never scored and gets ``NEUTRAL`` with confidence
+0.5.  Scored text is the first 512 characters, unstripped.
 """
 
 from __future__ import annotations
 
-import importlib.util
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from headline_engine.functions.text import is_scorable, model_text
+from headline_engine.functions.text import model_text
 
 NEUTRAL = "NEUTRAL"
 NEUTRAL_SCORE = 0.5
-# Pretrained binary classifier the production scorer loads.
-DEFAULT_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
-
-Scorer = Callable[[list[str]], list[tuple[str, float]]]
-ScorerFactory = Callable[[], Scorer]
-
-
-# Word-list scorer, JVM side -------------------------------------------------
 
 
 def load_lexicon(words: DataFrame) -> tuple[list[str], list[str]]:
@@ -64,253 +45,20 @@ def _hits(text: Column, words: Sequence[str]) -> Column:
     return F.size(F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
-def lexicon_label_score(text: Column | str, positive: Sequence[str], negative: Sequence[str]) -> Column:
-    """struct(label, score) of the word-list scorer for a description column."""
-    text = F.col(text) if isinstance(text, str) else text
-    window = F.lower(F.substring(text, 1, 512))
-    p = _hits(window, positive)
-    n = _hits(window, negative)
-    label = F.when(p > n, "POSITIVE").when(p < n, "NEGATIVE").otherwise(NEUTRAL)
-    score = ((F.greatest(p, n) + 1).cast("double") / (p + n + 2).cast("double")).cast("float")
-    scorable = is_scorable(text)
-    return F.struct(
-        F.when(scorable, label).otherwise(NEUTRAL).alias("label"),
-        F.when(scorable, score).otherwise(F.lit(NEUTRAL_SCORE).cast("float")).alias("score"),
-    )
-
-
 def lexicon_sentiment(
     silver: DataFrame, positive: Sequence[str], negative: Sequence[str], text_col: str = "description"
 ) -> DataFrame:
-    """Gold rows: silver plus the word-list label and confidence, as built-in expressions."""
-    s = lexicon_label_score(text_col, positive, negative)
-    return silver.withColumn("_s", s).select(
-        *silver.columns,
-        F.col("_s.label").alias("sentiment_label"),
-        F.col("_s.score").alias("sentiment_score"),
-    )
-
-
-# Batch scorers run in a pandas UDF --------------------------------------------
-
-_TOKEN = re.compile(r"[a-z]+")
-
-
-class LexiconScorer:
-    """The word-list rules in plain Python, for running through the model UDF."""
-
-    def __init__(self, positive: Sequence[str], negative: Sequence[str]):
-        self.positive = frozenset(positive)
-        self.negative = frozenset(negative)
-
-    def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
-        out = []
-        for t in texts:
-            tokens = _TOKEN.findall(t[:512].lower())
-            p = sum(tok in self.positive for tok in tokens)
-            n = sum(tok in self.negative for tok in tokens)
-            label = "POSITIVE" if p > n else "NEGATIVE" if p < n else NEUTRAL
-            out.append((label, (max(p, n) + 1) / (p + n + 2)))
-        return out
-
-
-class LexiconScorerFactory:
-    """Picklable factory for ``LexiconScorer``."""
-
-    def __init__(self, positive: Sequence[str], negative: Sequence[str]):
-        self.positive = list(positive)
-        self.negative = list(negative)
-        self.cache_key = ("lexicon", tuple(self.positive), tuple(self.negative))
-
-    def __call__(self) -> Scorer:
-        return LexiconScorer(self.positive, self.negative)
-
-
-class TransformersScorerFactory:
-    """Loads a Hugging Face text-classification pipeline on the worker.
-
-    Inputs are truncated to the model's 512-token limit.  The import happens
-    inside the worker, so the driver needs no model libraries.
-    """
-
-    def __init__(self, model: str = DEFAULT_MODEL, batch_size: int = 32, device: int = -1):
-        self.model = model
-        self.batch_size = batch_size
-        self.device = device
-        self.cache_key = ("transformers", model, batch_size, device)
-
-    def __call__(self) -> Scorer:
-        from transformers import pipeline  # imported on the worker only
-
-        clf = pipeline(
-            "sentiment-analysis", model=self.model, device=self.device, truncation=True, max_length=512
-        )
-
-        def score(texts: list[str]) -> list[tuple[str, float]]:
-            results = clf(texts, batch_size=self.batch_size)
-            return [(r["label"].upper(), float(r["score"])) for r in results]
-
-        return score
-
-
-class OnnxScorerFactory:
-    """Runs an exported binary classifier with onnxruntime and a tokenizers file.
-
-    ``model_path`` is the ONNX export of the classifier (inputs
-    ``input_ids`` and ``attention_mask``, output logits for NEGATIVE and
-    POSITIVE); ``tokenizer_path`` its ``tokenizer.json``.  Texts are cut to
-    ``max_tokens`` tokens; the label is the larger softmax probability and
-    the score that probability.  Both files must be readable by executors.
-    """
-
-    def __init__(
-        self,
-        model_path: str,
-        tokenizer_path: str,
-        labels: Sequence[str] = ("NEGATIVE", "POSITIVE"),
-        max_tokens: int = 512,
-        batch_size: int = 32,
-    ):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.labels = list(labels)
-        self.max_tokens = max_tokens
-        self.batch_size = batch_size
-        self.cache_key = ("onnx", model_path, tokenizer_path, tuple(self.labels), max_tokens)
-
-    def load(self):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-        return session, Tokenizer.from_file(self.tokenizer_path)
-
-    def __call__(self) -> Scorer:
-        session, tokenizer = self.load()
-        return onnx_scorer(session, tokenizer, self.labels, self.max_tokens, self.batch_size)
-
-
-def onnx_scorer(session, tokenizer, labels: Sequence[str], max_tokens: int = 512, batch_size: int = 32) -> Scorer:
-    """Scorer over a loaded ONNX session and tokenizer (see ``OnnxScorerFactory``)."""
-    import numpy as np
-
-    tokenizer.enable_truncation(max_length=max_tokens)
-    tokenizer.enable_padding()
-    wanted = {i.name for i in session.get_inputs()}
-
-    def score(texts: list[str]) -> list[tuple[str, float]]:
-        out: list[tuple[str, float]] = []
-        for start in range(0, len(texts), batch_size):
-            encoded = tokenizer.encode_batch(texts[start : start + batch_size])
-            feed = {
-                "input_ids": np.array([e.ids for e in encoded], dtype=np.int64),
-                "attention_mask": np.array([e.attention_mask for e in encoded], dtype=np.int64),
-            }
-            logits = session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
-            shifted = np.exp(logits - logits.max(axis=1, keepdims=True))
-            probs = shifted / shifted.sum(axis=1, keepdims=True)
-            best = probs.argmax(axis=1)
-            out += [(labels[int(b)], float(p[b])) for b, p in zip(best, probs)]
-        return out
-
-    return score
-
-
-def transformers_available() -> bool:
-    """Whether the Hugging Face libraries for the real classifier are installed."""
-    return importlib.util.find_spec("transformers") is not None
-
-
-_WORKER_SCORERS: dict[object, Scorer] = {}
-
-
-def _scorer_for(factory: ScorerFactory) -> Scorer:
-    """The factory's scorer, built once per Python worker and then reused.
-
-    Factories are unpickled afresh for every task, so they are cached by
-    their ``cache_key`` (their parameters), not by object identity.
-    """
-    key = getattr(factory, "cache_key", None) or id(factory)
-    if key not in _WORKER_SCORERS:
-        _WORKER_SCORERS.clear()
-        _WORKER_SCORERS[key] = factory()
-    return _WORKER_SCORERS[key]
-
-
-def score_batch(scorer: Scorer, texts: pd.Series) -> pd.DataFrame:
-    """Score one Arrow batch; NULL texts are guarded rows and are not scored.
-
-    If the scorer fails on the batch, rows are retried one by one and only
-    the failing rows fall back to NEUTRAL 0.5, flagged in ``failed``.
-    """
-    n = len(texts)
-    labels = [NEUTRAL] * n
-    scores = [NEUTRAL_SCORE] * n
-    failed = [False] * n
-    idx = [i for i, t in enumerate(texts) if isinstance(t, str)]
-    todo = [texts.iloc[i] for i in idx]
-    if todo:
-        try:
-            results = scorer(todo)
-            if len(results) != len(todo):
-                raise ValueError("scorer returned a different number of results")
-        except Exception:
-            results = []
-            for t in todo:
-                try:
-                    results.append(scorer([t])[0])
-                except Exception:
-                    results.append(None)
-        for i, r in zip(idx, results):
-            if r is None:
-                failed[i] = True
-            else:
-                labels[i], scores[i] = r[0], float(r[1])
-    return pd.DataFrame({"label": labels, "score": scores, "failed": failed})
-
-
-def model_udf(factory: ScorerFactory):
-    """Iterator pandas UDF mapping model text to struct(label, score, failed)."""
-
-    @pandas_udf("label string, score float, failed boolean")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        # A factory failure (model cannot load) raises and fails the job.
-        scorer = _scorer_for(factory)
-        for texts in batches:
-            yield score_batch(scorer, texts)
-
-    return score
-
-
-def enrich_sentiment(
-    silver: DataFrame, factory: ScorerFactory, text_col: str = "description", keep_failed: bool = False
-) -> DataFrame:
-    """Gold rows: silver plus the scorer's label and confidence.
+    """Gold rows: silver plus the word-list label and confidence.
 
-    Guarded rows reach the UDF as NULL and are skipped there, because Spark
-    may evaluate a UDF on rows that a surrounding ``when`` excludes.
+    The two counts are columns of their own below the label and the score, so
+    each row is searched once per list.  Text that is not scored has no counts.
     """
-    s = model_udf(factory)(model_text(text_col))
-    cols = [
+    window = F.lower(model_text(text_col))
+    counted = silver.select("*", _hits(window, positive).alias("_p"), _hits(window, negative).alias("_n"))
+    p, n, scored = F.col("_p"), F.col("_n"), model_text(text_col).isNotNull()
+    score = (F.greatest(p, n) + 1).cast("double") / (p + n + 2).cast("double")
+    return counted.select(
         *silver.columns,
-        F.col("_s.label").alias("sentiment_label"),
-        F.col("_s.score").alias("sentiment_score"),
-    ]
-    if keep_failed:
-        cols.append(F.col("_s.failed").alias("model_failed"))
-    return silver.withColumn("_s", s).select(*cols)
-
-
-def fallback_counts(scored: DataFrame) -> DataFrame:
-    """Per category: silver rows, rows guarded from the model, rows whose call failed."""
-    guarded = ~is_scorable("description")
-    return scored.groupBy("category").agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(guarded).alias("guarded_rows"),
-        F.count_if(F.col("model_failed")).alias("fallback_rows"),
+        F.when(scored & (p > n), "POSITIVE").when(scored & (p < n), "NEGATIVE").otherwise(NEUTRAL).alias("sentiment_label"),
+        F.when(scored, score).otherwise(NEUTRAL_SCORE).cast("float").alias("sentiment_score"),
     )
-
-
-def label_counts(gold: DataFrame) -> DataFrame:
-    """Rows per sentiment label, for the run log after scoring."""
-    return gold.groupBy("sentiment_label").agg(F.count(F.lit(1)).alias("label_count"))

@@ -147,5 +147,4 @@ def outlet_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stories whose word-list label changes between sightings (corrected text)."""
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
-    label = sentiment.lexicon_label_score("description", positive, negative)["label"]
-    return analysis.label_changes(_bronze(spark, tables_dir), label)
+    return analysis.label_changes(sentiment.lexicon_sentiment(_bronze(spark, tables_dir), positive, negative))

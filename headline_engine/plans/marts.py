@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_engine import schemas
-from headline_engine.operators import marts, quality, reports
+from headline_engine.operators import analysis, marts, quality, reports
 from headline_engine.session import configure
 from headline_engine.sources import catalog, tables
 
@@ -96,6 +96,11 @@ def outlet_tone_departure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.outlet_tone_departure(_staged(spark, tables_dir))
 
 
+def trending_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten headline words per category and day that rise most against the week before."""
+    return analysis.trending_terms(_staged(spark, tables_dir))
+
+
 def source_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many times the source-only join repeats each outlet's articles."""
     staged = _staged(spark, tables_dir)

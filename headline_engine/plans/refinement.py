@@ -1,22 +1,23 @@
 """Jobs that refine bronze history into silver and gold, and inspect the steps.
 
-The silver and gold layers are written once per run to folders under the
-shared root and later steps read the written layers, so sentiment scoring
-runs once and no plan is recomputed by a second action.
+The silver and gold layers are written once per run to fixed folders under the
+storage root, where later jobs find them; later steps read the written layers,
+so sentiment scoring runs once and no plan is recomputed by a second action.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from headline_engine import schemas
 from headline_engine.functions.text import is_scorable, model_text, word_count as count_words
 from headline_engine.functions.times import parse_published as parse_time
-from headline_engine.operators import cleaning, sentiment
-from headline_engine.session import configure, scratch_path, ship_package
+from headline_engine.operators import cleaning, reports, sentiment, trained_scorer
+from headline_engine.session import configure, scratch_path, storage_root
 from headline_engine.sources import layers, tables
 
 log = logging.getLogger(__name__)
@@ -50,23 +51,21 @@ def build_gold_lexicon(
     positive, negative = sentiment.load_lexicon(words)
     write_counted(sentiment.lexicon_sentiment(silver, positive, negative), path, "gold")
     gold = layers.read_gold(spark, path)
-    for row in sentiment.label_counts(gold).collect():  # at most a few label rows
+    for row in reports.label_counts(gold).collect():  # at most a few label rows
         log.info("gold label %s: %d rows", row["sentiment_label"], row["label_count"])
     return gold
 
 
-def _silver(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    root = root or scratch_path(spark, "layers")
-    return build_silver(spark, tables.bronze_news(spark, tables_dir), f"{root}/silver")
+    return build_silver(spark, tables.bronze_news(spark, tables_dir), f"{storage_root(spark)}/silver")
 
 
 def _layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write silver and gold of one refresh; return both written layers."""
-    root = scratch_path(spark, "layers")
-    silver = _silver(spark, tables_dir, root)
+    silver = _silver(spark, tables_dir)
     words = tables.sentiment_words(spark, tables_dir)
-    return silver, build_gold_lexicon(spark, silver, words, f"{root}/gold")
+    return silver, build_gold_lexicon(spark, silver, words, f"{storage_root(spark)}/gold")
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,52 +132,17 @@ def enrich_gold_with_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold(spark, tables_dir)
 
 
-# Session settings naming an exported classifier for onnxruntime.
-ONNX_MODEL_CONF = "spark.headline.sentiment.onnxModel"
-ONNX_TOKENIZER_CONF = "spark.headline.sentiment.tokenizer"
-
-
-def _model_factory(spark: SparkSession, tables_dir: str) -> sentiment.ScorerFactory:
-    """The pretrained classifier: an ONNX export named in the session, else
-    the Hugging Face pipeline when its libraries are installed.
-
-    Without either, the word-list rules run through the same UDF path, so the
-    batching, guard and fallback machinery is exercised either way; the
-    labels are then the stand-in's, not the classifier's.
-    """
-    model = spark.conf.get(ONNX_MODEL_CONF, None)
-    tokenizer = spark.conf.get(ONNX_TOKENIZER_CONF, None)
-    if model and tokenizer:
-        return sentiment.OnnxScorerFactory(model, tokenizer)
-    if sentiment.transformers_available():
-        return sentiment.TransformersScorerFactory()
-    positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
-    return sentiment.LexiconScorerFactory(positive, negative)
-
-
-def _model_scored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    root = scratch_path(spark, "layers")
-    silver = _silver(spark, tables_dir, root)
-    ship_package(spark)
-    factory = _model_factory(spark, tables_dir)
-    scored = sentiment.enrich_sentiment(silver, factory, keep_failed=True)
-    path = f"{root}/gold_scored"
-    write_counted(scored, path, "gold")
-    return spark.read.parquet(layers.current_version(spark, path)), root
-
-
-def enrich_gold_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold layer scored by the batch classifier UDF (written, then read back)."""
-    scored, root = _model_scored(spark, tables_dir)
-    gold_path = f"{root}/gold"
-    layers.write_layer(scored.select(schemas.GOLD.fieldNames()), gold_path)
-    return layers.read_gold(spark, gold_path)
-
-
-def sentiment_model_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category: silver rows, rows guarded from the model, failed model calls."""
-    scored, _ = _model_scored(spark, tables_dir)
-    return sentiment.fallback_counts(scored)
+def train_sentiment_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions for unseen stories by a scorer trained on the stored labels, which is saved for later runs."""
+    configure(spark)
+    labelled = trained_scorer.labelled_rows(tables.gold_news(spark, tables_dir))
+    model = trained_scorer.train(labelled.where("NOT held_out"))
+    path = f"{storage_root(spark)}/sentiment_scorer/{uuid.uuid4().hex[:12]}"
+    model.write().save(path)
+    tested = trained_scorer.predict(labelled.where("held_out"), PipelineModel.load(path))
+    right = tested.agg(F.avg((F.col("predicted_label") == F.col("sentiment_label")).cast("int"))).first()[0]
+    log.info("sentiment scorer saved to %s, held-out accuracy %s", path, right)
+    return tested.select("article_id", "sentiment_label", "predicted_label", "predicted_score")
 
 
 def lexicon_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,12 +150,12 @@ def lexicon_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     gold = tables.gold_news(spark, tables_dir)
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
-    lex = sentiment.lexicon_label_score("description", positive, negative)
-    return gold.groupBy(
-        "category",
-        F.col("sentiment_label").alias("gold_label"),
-        lex["label"].alias("lexicon_label"),
-    ).agg(F.count(F.lit(1)).alias("row_count"))
+    stored = gold.select("category", "description", F.col("sentiment_label").alias("gold_label"))
+    return (
+        sentiment.lexicon_sentiment(stored, positive, negative)
+        .groupBy("category", "gold_label", F.col("sentiment_label").alias("lexicon_label"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

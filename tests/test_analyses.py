@@ -465,10 +465,10 @@ def test_rejects_and_lost_articles_brute_force(spark, sf_dir, bronze_rows):
 
 
 def test_lexicon_agreement_brute_force(spark, sf_dir, gold_rows):
-    from headline_engine.operators.sentiment import LexiconScorer
+    from tests.word_scorer import WordScorer
 
     words = tables.sentiment_words(spark, sf_dir).collect()
-    scorer = LexiconScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
+    scorer = WordScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
     expected = collections.Counter()
     for r in gold_rows:
         d = r.description
@@ -540,10 +540,10 @@ def test_outlet_volume_anomalies_brute_force(spark, sf_dir, bronze_rows):
 
 
 def test_label_changes_brute_force(spark, sf_dir, bronze_rows):
-    from headline_engine.operators.sentiment import LexiconScorer
+    from tests.word_scorer import WordScorer
 
     words = tables.sentiment_words(spark, sf_dir).collect()
-    scorer = LexiconScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
+    scorer = WordScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
     white = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
     def label(d):
@@ -565,3 +565,11 @@ def test_label_changes_brute_force(spark, sf_dir, bronze_rows):
         expected[url] = (labels, len(seen), first[1], last[1])
     got = {r.url: (list(r.labels), r.sightings, r.first_label, r.last_label) for r in analysis.label_changes(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_trained_scorer_beats_the_commoner_label(spark, data_root):
+    rows = refinement.train_sentiment_scorer(spark, f"{data_root}/sf0.1").collect()
+    common = collections.Counter(r.sentiment_label for r in rows).most_common(1)[0][1]
+    right = sum(r.sentiment_label == r.predicted_label for r in rows)
+    assert right >= common + 0.05 * len(rows)
+    assert all(0.5 <= r.predicted_score <= 1 for r in rows)

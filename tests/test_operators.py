@@ -4,14 +4,14 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from headline_engine import schemas
 from headline_engine.functions import keys, scores, text, times
 from headline_engine.operators import quality, reports, sentiment
-from headline_engine.sources import layers, messages, pages
+from headline_engine.sources import layers, messages, pages, warehouse
+from tests.word_scorer import WordScorer
 
 
 def one(spark, expr, value, ddl="x string"):
@@ -213,41 +213,6 @@ def test_layer_overwrite_drops_old_categories(spark, tmp_path):
     assert [r.category for r in layers.read_gold(spark, path).collect()] == ["business"]
 
 
-def test_score_batch_fallback_per_row():
-    def flaky(texts):
-        if any("boom" in t for t in texts):
-            raise RuntimeError("model failure")
-        return [("POSITIVE", 0.9) for _ in texts]
-
-    out = sentiment.score_batch(flaky, pd.Series(["fine text", "boom text", None]))
-    assert list(out.label) == ["POSITIVE", "NEUTRAL", "NEUTRAL"]
-    assert list(out.failed) == [False, True, False]
-    assert out.score[1] == 0.5
-
-
-def test_model_udf_matches_native_lexicon(spark, sf_dir):
-    from headline_engine.session import ship_package
-    from headline_engine.sources import tables
-
-    silver = tables.gold_news(spark, sf_dir).select("article_id", "description", "category")
-    pos, neg = sentiment.load_lexicon(tables.sentiment_words(spark, sf_dir))
-    ship_package(spark)
-    udf = sentiment.enrich_sentiment(silver, sentiment.LexiconScorerFactory(pos, neg))
-    native = sentiment.lexicon_sentiment(silver, pos, neg)
-    a = sorted((r.article_id, r.sentiment_label, round(r.sentiment_score, 6)) for r in udf.collect())
-    b = sorted((r.article_id, r.sentiment_label, round(r.sentiment_score, 6)) for r in native.collect())
-    assert a == b
-
-
-def test_factory_failure_fails_the_job(spark):
-    def broken_factory():
-        raise RuntimeError("cannot load model")
-
-    df = spark.createDataFrame([("some description",)], "description string")
-    with pytest.raises(Exception):
-        sentiment.enrich_sentiment(df, broken_factory).collect()
-
-
 def test_coerce_numeric(spark):
     df = spark.createDataFrame([("0.5", "12"), ("n/a", "x")], "score string, total string")
     rows = reports.coerce_numeric(df, doubles=["score"], longs=["total"]).collect()
@@ -263,14 +228,51 @@ def test_object_store_conf():
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "https://store.example"
 
 
-def test_kafka_options_are_built_without_a_broker(spark):
-    from headline_engine.sources import messages as msgs
+class Recorder:
+    """Stands for a reader or writer and keeps the options it is given."""
 
-    # No broker is reachable here; only the reader's options are checked.
-    try:
-        msgs.read_topic(spark, "broker.example:9092", starting_offsets="earliest")
-    except Exception as exc:
-        assert "kafka" in str(exc).lower()
+    def __init__(self):
+        self.given = {}
+
+    def format(self, name):
+        self.given["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.given[key] = value
+        return self
+
+    def jdbc(self, url, table, **more):
+        self.given |= {"url": url, "table": table, **more}
+
+    def load(self):
+        return self
+
+
+def test_topic_reader_gets_its_options():
+    class Session:
+        readStream = Recorder()
+
+    given = messages.read_topic(Session, "broker.example:9092", options={"maxOffsetsPerTrigger": "1000"}).given
+    assert given == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "raw_news",
+        "startingOffsets": "latest",
+        "failOnDataLoss": "true",
+        "maxOffsetsPerTrigger": "1000",
+    }
+
+
+def test_database_reads_are_split():
+    class Session:
+        read = Recorder()
+
+    halves = ["word_count < 20", "word_count >= 20 OR word_count IS NULL"]
+    store = warehouse.JdbcWarehouse("jdbc:postgresql://db.example/news", "analytics", split_reads={"articles": halves})
+    store.read(Session, "articles")
+    assert Session.read.given["predicates"] == halves
+    assert Session.read.given["table"] == "analytics.articles"
 
 
 def test_cli_lists_every_job():
@@ -281,20 +283,25 @@ def test_cli_lists_every_job():
     assert not any(n.startswith("_") for n in names)
 
 
-def test_replicate_with_split_reads(spark, sf_dir):
-    from headline_engine.sources import tables, warehouse
+def test_replica_tables_are_replaced_whole(spark):
+    source, target = warehouse.CatalogWarehouse("copy_source"), warehouse.CatalogWarehouse("copy_target")
+    source.create(spark)
+    target.create(spark)
+    warehouse.write_table(spark.createDataFrame([("old", 1.5), ("older", 2.5)], "id string, n double"), target, "t")
+    new = spark.createDataFrame([(1, None), (2, ""), (2, "")], "id bigint, name string")
+    warehouse.write_table(new, source, "t")
+    for _ in range(2):
+        assert tuple(warehouse.replicate(spark, source, target, ["t"]).first()) == ("t", 3, 3)
+        copied = target.read(spark, "t")
+        assert copied.dtypes == new.dtypes
+        assert sorted(map(tuple, copied.collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
 
-    gold = tables.gold_news(spark, sf_dir)
-    source = warehouse.embedded_warehouse(schema="analytics")
-    warehouse.ensure_schema(spark, source)
-    warehouse.write_table(gold, source, "raw_gold_articles", max_connections=2)
-    target = warehouse.embedded_warehouse(schema="analytics")
-    # Spark creates quoted lower-case column names, so predicates quote them too.
-    split = {"raw_gold_articles": ['"word_count" < 20', '"word_count" >= 20 OR "word_count" IS NULL']}
-    row = warehouse.replicate(spark, source, target, ["raw_gold_articles"], split).first()
-    assert row.source_rows == row.target_rows == gold.count()
-    copied = warehouse.read_table(spark, target, "raw_gold_articles")
-    assert copied.count() == gold.count()
+
+def test_layer_keeps_empty_and_missing_categories_apart(spark, tmp_path):
+    rows = [(name, None, None, None, None, category, None, None, None, None) for name, category in [("a", ""), ("b", None)]]
+    layers.write_layer(spark.createDataFrame(rows, schemas.SILVER), str(tmp_path / "silver"))
+    found = layers.read_silver(spark, str(tmp_path / "silver")).collect()
+    assert {r.article_id: r.category for r in found} == {"a": "", "b": None}
 
 
 def test_large_word_list_follows_the_scorer_rules(spark):
@@ -309,43 +316,8 @@ def test_large_word_list_follows_the_scorer_rules(spark):
     df = spark.createDataFrame(rows, "article_id string, description string")
     positive, negative = words[:300] + ["good"], words[300:] + ["bad"]
     wide = {r.article_id: (r.sentiment_label, r.sentiment_score) for r in sentiment.lexicon_sentiment(df, positive, negative).collect()}
-    scorer = sentiment.LexiconScorer(positive, negative)
+    scorer = WordScorer(positive, negative)
     assert wide["1"] == ("POSITIVE", pytest.approx(scorer([rows[0][1]])[0][1]))
     assert wide["1"][1] == pytest.approx(5 / 7)
     assert wide["2"][0] == "POSITIVE"
     assert wide["3"] == ("NEUTRAL", 0.5) and wide["4"] == ("NEUTRAL", 0.5)
-
-
-def test_onnx_scorer_glue_with_a_stand_in_session():
-    import numpy as np
-    from tokenizers import Tokenizer, models, pre_tokenizers
-
-    # A made-up vocabulary and a stand-in for an inference session.
-    vocab = {"[PAD]": 0, "[UNK]": 1, "great": 2, "awful": 3, "day": 4}
-    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
-    tok.pre_tokenizer = pre_tokenizers.Whitespace()
-
-    class Input:
-        def __init__(self, name):
-            self.name = name
-
-    class Session:
-        seen = []
-
-        def get_inputs(self):
-            return [Input("input_ids"), Input("attention_mask")]
-
-        def run(self, outputs, feed):
-            ids = feed["input_ids"]
-            self.seen.append(ids.shape)
-            pos = (ids == 2).sum(axis=1).astype(float)
-            neg = (ids == 3).sum(axis=1).astype(float)
-            return [np.stack([neg, pos], axis=1)]
-
-    session = Session()
-    score = sentiment.onnx_scorer(session, tok, ["NEGATIVE", "POSITIVE"], max_tokens=4, batch_size=2)
-    out = score(["great great day", "awful day", "day " * 50])
-    assert [label for label, _ in out] == ["POSITIVE", "NEGATIVE", "NEGATIVE"]
-    assert out[0][1] == pytest.approx(np.exp(2) / (np.exp(2) + 1))
-    assert out[2][1] == pytest.approx(0.5)
-    assert all(shape[1] <= 4 for shape in session.seen)

@@ -7,7 +7,6 @@ import datetime as dt
 
 from headline_engine.operators import cleaning, marts, reports, sentiment
 from headline_engine.plans import marts as mart_jobs
-from headline_engine.session import ship_package
 from headline_engine.sources import tables
 
 
@@ -48,14 +47,8 @@ def test_word_list_scoring_has_no_python(spark, sf_dir):
     scored = sentiment.lexicon_sentiment(gold.select("article_id", "description"), ["good"], ["bad"])
     text = plan(scored)
     assert "Python" not in text and "ArrowEval" not in text
-
-
-def test_model_scoring_is_arrow_batched(spark, sf_dir):
-    ship_package(spark)
-    gold = tables.gold_news(spark, sf_dir).select("article_id", "description")
-    scored = sentiment.enrich_sentiment(gold, sentiment.LexiconScorerFactory(["good"], ["bad"]))
-    text = plan(scored)
-    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+    physical = scored._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("regexp_extract_all(") == 2
 
 
 def test_explorer_prunes_fact_partitions(spark, sf_dir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from headline_engine import schemas
 from headline_engine.operators import cleaning
-from headline_engine.operators.sentiment import LexiconScorer
+from tests.word_scorer import WordScorer
 from headline_engine.plans import ingest, refinement
 from headline_engine.sources import messages, tables
 
@@ -149,7 +149,7 @@ def test_scorable_guard_matches_python_strip(spark, sf_dir):
 
 def test_lexicon_gold_matches_python_scorer(spark, sf_dir):
     words = tables.sentiment_words(spark, sf_dir).collect()
-    scorer = LexiconScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
+    scorer = WordScorer([w.word for w in words if w.polarity == "positive"], [w.word for w in words if w.polarity == "negative"])
     gold = refinement.enrich_gold_with_lexicon(spark, sf_dir).collect()
     assert len(gold) == refinement.clean_bronze_to_silver(spark, sf_dir).count()
     for r in gold:
@@ -163,16 +163,6 @@ def test_lexicon_gold_matches_python_scorer(spark, sf_dir):
         assert 0.5 <= r.sentiment_score < 1
 
 
-def test_model_fallback_counts(spark, sf_dir):
-    silver = refinement.clean_bronze_to_silver(spark, sf_dir).collect()
-    rows = {r.category: r for r in refinement.sentiment_model_fallbacks(spark, sf_dir).collect()}
-    per = collections.Counter(r.category for r in silver)
-    guarded = collections.Counter(r.category for r in silver if r.description is None or len(r.description.strip(WHITE)) < 5)
-    assert {c: r.silver_rows for c, r in rows.items()} == dict(per)
-    assert {c: r.guarded_rows for c, r in rows.items() if r.guarded_rows} == dict(guarded)
-    assert all(r.fallback_rows == 0 for r in rows.values())
-
-
 @pytest.mark.parametrize("cuts", [["2026-04-01"], ["2026-03-15", "2026-05-01", "2026-06-15"]])
 def test_increments_equal_full_rebuild(spark, sf_dir, cuts):
     bronze = tables.bronze_news(spark, sf_dir)
