@@ -48,7 +48,9 @@ SYLLABLES = {
 }
 _TITLE = "|".join(name for names in TITLES.values() for name in names.split())
 _KNOWN = "|".join(name for names in GIVEN.values() for name in names)
-_SURNAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+_CAPITAL = r"[^\W\d_a-zа-яёß-öø-ÿ]"
+_SURNAME = rf"{_CAPITAL}(?:['’]{_CAPITAL})?[^\W\d_]+(?:-[^\W\d_]+)?"
+_INITIALS = rf"(?:{_CAPITAL}\. *)*"
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})"
     r"|(?P<secret>(?:(?<=[=:]\s[\"'])|(?<=[=:][\"'])|(?<=token=)|(?<=token:\s))[\w/+-]{16,}={0,2}|\b(?:AKIA|ASIA|ghp_|gho_|xox[bp]-|sk-)[\w-]{12,})"
@@ -56,11 +58,15 @@ PATTERN = re.compile(
     r"|(?P<account>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<card>(?<![\d.,])\d(?:[ -]?\d){12,18}(?![\d]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|\d{3}-\d{2}-\d{4})(?!\d))"
-    rf"|(?:\b(?P<title>{_TITLE})\b\.? +)(?P<titled>(?:(?:{_KNOWN}) +)?{_SURNAME})"
-    rf"|\b(?P<name>(?:{_KNOWN}) +{_SURNAME})"
+    # After a title every capitalised word belongs to the name; else a listed given name starts it and one surname ends it.
+    rf"|\b(?:(?:{_TITLE})\b\.? +)++(?P<titled>{_INITIALS}{_SURNAME}(?: +{_INITIALS}{_SURNAME})*)"
+    rf"|\b(?P<name>(?:(?:{_KNOWN}) +{_INITIALS})+{_SURNAME})"
 )
-# A text without any of these holds nothing that PATTERN finds.
-_HINT = rf"[0-9]{{2}}|@|[=:] ?[\"']|token|AKIA|ASIA|gh[po]_|xox|sk-|\b(?:{_TITLE})\b\.? |(?:{_KNOWN}) "
+# A text without any of these holds nothing that PATTERN finds.  Arrow's \b and \s know ASCII only, so neither is used.
+_HINT = rf"(?s)\p{{Nd}}|@|[=:].?[\"']|token|AKIA|ASIA|gh[po]_|xox|sk-|(?:{_TITLE})\.? |(?:{_KNOWN}) "
+# The words of a name; initials stay.
+_PART = re.compile(_SURNAME)
+_LISTED = {name for names in GIVEN.values() for name in names}
 KINDS = ("email", "secret", "address", "account", "card", "phone")
 
 
@@ -138,11 +144,10 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     for found in PATTERN.finditer(text):
         kind = found.lastgroup
         if kind not in KINDS:
-            start, end = found.span("titled" if found["titled"] else "name")
-            given, gap, surname = text[start:end].rpartition(" ")
-            if gap:
-                yield start, start + len(given.rstrip()), "given", given.rstrip()
-            yield end - len(surname), end, "surname", surname
+            start, end = found.span(kind)
+            for part in _PART.finditer(text, start, end):
+                given = part.end() < end and part[0] in _LISTED
+                yield *part.span(), "given" if given else "surname", part[0]
         else:
             yield *found.span(kind), kind, found[kind]
 

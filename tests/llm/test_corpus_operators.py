@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from headline_engine.llm import languages, toxicity
+from headline_engine.llm import languages, surrogates, toxicity
 from headline_engine.llm.archive_records import derive_records, digest, record_bytes
 from headline_engine.llm.decontamination import benchmark_matches, without_benchmark
 from headline_engine.llm.embedding_duplicates import near_duplicate_vectors
@@ -119,6 +120,25 @@ def test_surrogates_keep_format_and_distinctness(spark):
     assert re.search(r"\S+@\S+", new)[0].lower() == found[2].text.split()[1].lower()
 
 
+def test_every_text_with_personal_data_is_looked_at():
+    # Made-up personal data.
+    texts = [
+        "from 8.8.8.8 on", "Господин Орлов", "Госпожа Белова", "an Señora Vega", "a@b.example", "key:\u00a0'abcdefghijklmnopqrst'", "٣٣٣-٣٣٣-٣٣٣٣",
+        "Prof. Dr. Weber", "Anna Vega", "token=abcdefghijklmnopqrst", "use sk-abcdefghijklmnop",
+    ]
+    assert all(surrogates.PATTERN.search(text) for text in texts)
+    assert all(surrogates._hinted(pa.array(texts)))
+    assert surrogates._hinted(pa.array(["nothing to see here", None])) == [False, False]
+
+
+@pytest.mark.parametrize("name, parts", [
+    ("Dr Rosa Lopez", ["Rosa", "Lopez"]), ("Prof. Dr. R. Lopez Vega", ["Lopez", "Vega"]), ("Anna Maria Lopez", ["Anna", "Maria", "Lopez"]),
+    ("John F. Kent", ["John", "Kent"]), ("Mr O'Hara", ["O'Hara"]), ("Miss Anna", ["Anna"]),
+])
+def test_names_are_found_whole(name, parts):
+    assert [value for _, _, _, value in surrogates.entities(f"There {name} was.")] == parts
+
+
 def test_values_that_share_a_surrogate_draw_again(spark):
     values = [("phone", "111", "999"), ("phone", "222", "999"), ("phone", "333", "111"), ("phone", "444", "555")]
     found = redrawn_values(spark.createDataFrame(values, "kind string, value string, drawn string"), b"key").collect()
