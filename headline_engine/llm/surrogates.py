@@ -5,7 +5,8 @@ addresses and secrets are found in the text.  A keyed hash of the value draws
 its surrogate, so a value has the same surrogate in all documents and nobody
 without the key can tell the value.  Before anything is replaced, all values of
 the corpus are checked: where two values would share a surrogate, or a surrogate
-is itself a value of the corpus, a new one is drawn.
+is itself a value of the corpus, a new one is drawn.  Listed given names change
+places within their list instead, which keeps them apart without a check.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hmac
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -25,7 +27,7 @@ from headline_engine.llm.words import pieces
 from headline_engine.session import configure, ship_package
 from headline_engine.sources.tables import read_table
 
-# Given names by script and gender; a surrogate is drawn from the list that holds the name.
+# Given names by script and gender; a name's surrogate is another name of its list.
 GIVEN = {
     ("latin", "f"): "Anna Barbara Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah Isabelle Jennifer Julia Karen Laura "
     "Linda Lucia Maria Marie Mary Patricia Sarah Sofia Sophie Susan Ursula",
@@ -100,7 +102,7 @@ def _like(value: str, number: int) -> str:
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The surrogate of one value of a kind of ``KINDS``, ``given`` or ``surname``."""
-    number = _stream(key, kind, value if kind in ("given", "secret") else value.casefold(), attempt)
+    number = _stream(key, kind, value if kind == "secret" else value.casefold(), attempt)
     if kind == "email":
         local, _, domain = value.partition("@")
         # Reserved domains belong to nobody; addresses of one domain stay together.
@@ -120,13 +122,25 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "account":
         return value[:2] + _like(value[2:], number)
     if kind == "given":
-        names = next((names for names in GIVEN.values() if value in names), [value])
-        return names[number % len(names)]
+        return _given(key)[value]
     if kind == "surname":
         return "-".join(_surname(part, _stream(key, kind, part.casefold(), attempt)) for part in value.split("-"))
     return _like(value, number)
 
 
+@lru_cache(maxsize=4)
+def _given(key: bytes) -> dict[str, str]:
+    """Each listed given name's surrogate: the next in its list, in an order that the key decides.
+
+    So no two names share a surrogate and none is its own.
+    """
+    found = {}
+    for names in GIVEN.values():
+        order = sorted(names, key=lambda name: _stream(key, "given", name, 0))
+        found |= zip(order, order[1:] + order[:1])
+    return found
+
+
 def _surname(value: str, number: int) -> str:
     script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
     parts = SYLLABLES[script]
@@ -230,8 +244,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     ``documents`` needs ``doc_id`` (unique, not null) and ``text``; other
     columns stay, one named ``replaced`` is set anew.  A value has one surrogate
-    in all documents, different values have different ones (given names are
-    drawn from short lists and may repeat; with their surnames they differ).
+    in all documents, and different values have different ones.
     Texts without personal data, null and empty texts stay as they are.
     """
     ship_package(documents.sparkSession)

@@ -139,6 +139,13 @@ def test_names_are_found_whole(name, parts):
     assert [value for _, _, _, value in surrogates.entities(f"There {name} was.")] == parts
 
 
+@pytest.mark.parametrize("key", [b"key", b"other", b"third"])
+def test_given_names_stay_apart(key):
+    for names in surrogates.GIVEN.values():
+        drawn = [surrogate(key, "given", name) for name in names]
+        assert sorted(drawn) == sorted(names) and all(a != b for a, b in zip(names, drawn))
+
+
 def test_values_that_share_a_surrogate_draw_again(spark):
     values = [("phone", "111", "999"), ("phone", "222", "999"), ("phone", "333", "111"), ("phone", "444", "555")]
     found = redrawn_values(spark.createDataFrame(values, "kind string, value string, drawn string"), b"key").collect()
