@@ -8,7 +8,8 @@ texts that differ by an inserted, dropped or changed word soon walk in step
 again, so their written rows differ in few places.  Samples of a few places of
 the row are then equal for an item and its altered copy in at least one of many
 repetitions, and every position that agrees with an item in a sample is checked
-by exact edit distance.
+by exact edit distance.  How many walks that takes depends on the item's length
+and is found by walking made-up items with as many edits as are allowed.
 
 Documents are only read and never shuffled.  The benchmark is handled in blocks
 of bounded size, each sent to every executor, so its size has no limit.
@@ -16,7 +17,8 @@ of bounded size, each sent to every executor, so its size has no limit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -31,14 +33,52 @@ from headline_engine.sources.tables import read_table
 # Share of an item's words that may be inserted, dropped or replaced.
 MOST_EDITS = 0.2
 LEAST_WORDS = 5
-# Independent walks, samples taken from each, and places in a sample.
-WALKS = 2
-SAMPLES = 12
+# Share of the items with the most edits allowed that must be found; items with fewer edits are found more surely.
+RECALL = 0.99
+# Samples taken from each walk, and places in a sample.
+SAMPLES = 24
 PLACES = 4
+# Made-up items that the number of walks is tried on, and the walks after which trying ends.
+TRIALS = 1000
+MOST_WALKS = 64
 # Benchmark text sent to the executors at once.
 BLOCK_CHARS = 8_000_000
 
 
+@lru_cache(maxsize=256)
+def walks_needed(least: int, size: int, most_edits: float) -> int:
+    """Walks over ``least`` words that find items of ``size`` words with the most edits allowed at the rate ``RECALL``."""
+    draw = np.random.default_rng(size)
+    room = 2 * least + 2
+
+    def fresh(count: int) -> np.ndarray:
+        return draw.integers(1, 1 << 63, count, dtype=np.uint64)
+
+    items, copies, firsts = [], [], []
+    for _ in range(TRIALS):
+        item = fresh(size)
+        copy = item.tolist()
+        for place in sorted(draw.choice(size, int(most_edits * size), replace=False).tolist(), reverse=True):
+            # Replaces, drops or inserts a word.
+            copy[place : place + draw.integers(2)] = fresh(draw.integers(2)).tolist()
+        # Windows start at words that the benchmark knows.
+        changed = np.array(copy, np.uint64)
+        firsts.append(int(np.append(np.isin(changed, item), True).argmax()))
+        items.append(np.append(item, np.zeros(room, np.uint64)))
+        copies.append(np.concatenate([changed, fresh(room)]))
+
+    def walked(held: list[np.ndarray], first: np.ndarray | int) -> Iterator[np.ndarray]:
+        words, starts = np.concatenate(held), np.cumsum([0, *map(len, held[:-1])]) + first
+        return Probe.samples(words, (Probe.coin(words, walk) for walk in range(MOST_WALKS)), starts, least)
+
+    met = np.zeros(TRIALS, bool)
+    for n, (one, two) in enumerate(zip(walked(items, 0), walked(copies, np.array(firsts))), 1):
+        met |= one == two
+        if n % SAMPLES == 0 and met.mean() >= RECALL:
+            return n // SAMPLES
+    raise ValueError(f"items of {size} words cannot be found reliably with a share of {most_edits} changed")
+
+
 class Probe:
     """Samples of the walks of benchmark items, looked up for every window of a document."""
 
@@ -55,11 +95,13 @@ class Probe:
             held = np.concatenate([np.append(items[n][1], np.zeros(2 * least, np.uint64)) for n in chosen])
             ends = np.cumsum([len(items[n][1]) + 2 * least for n in chosen])
             starts = np.concatenate(([0], ends[:-1]))
-            tables = []
-            for key in self.samples(held, self.coins(held), starts, least):
+            longest, tables = int(sizes[chosen].max()), []
+            walks = max(walks_needed(least, size, most_edits) for size in {least, longest})
+            for key in self.samples(held, (self.coin(held, walk) for walk in range(walks)), starts, least):
                 order = np.argsort(key, kind="stable")
                 tables.append((self.marked(key), key[order], chosen[order]))
-            self.classes.append((least, int(sizes[chosen].max()), tables))
+            self.classes.append((least, longest, tables))
+        self.walks = max(len(tables) for _, _, tables in self.classes) // SAMPLES
 
     @staticmethod
     def marked(keys: np.ndarray) -> np.ndarray:
@@ -69,12 +111,12 @@ class Probe:
         return table
 
     @staticmethod
-    def coins(words: np.ndarray) -> list[np.ndarray]:
-        """Each walk's random bits of every word; bit n decides whether step n moves on."""
-        return [mix(words, 77 + walk) for walk in range(WALKS)]
+    def coin(words: np.ndarray, walk: int) -> np.ndarray:
+        """A walk's random bits of every word; bit n decides whether step n moves on."""
+        return mix(words, 77 + walk)
 
     @staticmethod
-    def samples(words: np.ndarray, coins: list[np.ndarray], starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    def samples(words: np.ndarray, coins: Iterable[np.ndarray], starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
         """For each walk and sample, one key per start for windows of ``length`` words."""
         steps = max(1, 2 * length - 4)
         for walk, bits in enumerate(coins):
@@ -101,7 +143,7 @@ class Probe:
         counts = np.concatenate(([0], np.cumsum(shared)))
         longest = max(longest for _, longest, _ in self.classes)
         held = np.concatenate([words, np.zeros(2 * longest + 2, np.uint64)])
-        coins = self.coins(held)
+        coins = [self.coin(held, walk) for walk in range(self.walks)]
         best: dict[tuple[int, int], tuple[int, int]] = {}
         tried: set[tuple[int, int, int]] = set()
         for least, most, tables in self.classes:
@@ -171,7 +213,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: fl
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; further columns are ignored.  An item is found when at most
-    ``most_edits`` of its words were changed; case, punctuation and markup characters do not count.  Null and empty
+    ``most_edits`` of its words were changed (of those with just so many edits, about 1% are missed); case, punctuation and markup characters do not count.  Null and empty
     texts match nothing, nor do items under five words, which any text may hold
     by chance.  An item given twice under one id is reported once per text of it.
     """

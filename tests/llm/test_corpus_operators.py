@@ -90,6 +90,33 @@ def test_benchmark_items_are_found_after_edits(spark):
     assert benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Word edits between the item and the nearest run of words in the text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for n, word in enumerate(item, 1):
+        last, row = row, [n]
+        for k, other in enumerate(text, 1):
+            row.append(min(last[k] + 1, row[-1] + 1, last[k - 1] + (word != other)))
+    return min(row)
+
+
+@pytest.mark.parametrize("size", [5, 10, 20, 50, 100])
+def test_items_with_the_most_edits_allowed_are_found(spark, size):
+    draw, items, texts = random.Random(size), [], []
+    for n in range(150):
+        item = [f"w{n}x{k}" for k in range(size)]
+        copy = list(item)
+        for place in sorted(draw.sample(range(size), size // 5), reverse=True):
+            copy[place : place + draw.randrange(2)] = ["new"] * draw.randrange(2)
+        items.append(item)
+        texts.append(words(n, 30) + copy + words(n + 500, 30))
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in benchmark_matches(docs, bench).collect()}
+    assert len(found) >= 0.97 * len(items)
+    assert found == {(n, m): fewest_edits(items[m], texts[n]) for n, m in found}
+
+
 def test_url_rules_and_spread_distrust(spark):
     link = '<a class="x" href="https://{}/p">to</a>'.format
     rows = [
