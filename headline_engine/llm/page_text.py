@@ -3,8 +3,10 @@
 A page is read once into blocks of text, each with the path of tags from the
 root to it.  For every path the text length per block and the share of
 sentence punctuation are taken, smoothed over neighbouring blocks and fused into
-one value.  Paths of menus, footers, adverts and the like are out; paths inside an
-article start with a lead; the rest must reach the page's threshold.
+one value.  Lists, tables and headings have little of either, so a path also
+counts by the best path beside it.  Being inside an article element adds a
+little.  Paths of menus, footers, adverts and the like are out; all others must
+reach one threshold.
 """
 
 from __future__ import annotations
@@ -44,10 +46,20 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SENTENCE = re.compile(r"[.,;:!?…。、]")
 ARTICLE, PLAIN, OUT = 2, 1, 0
+# The value that a path needs, as a share of the page's best, and what an article element adds to it.
+LEAST = 0.4
+LEAD = 0.1
+# What a path counts of the best path beside it.
+BESIDE = 0.9
+# An element with more of the page's text than this surrounds nothing, whatever its class says.
+MOST_TEXT = 0.75
 
 
 def text_blocks(html: str) -> list[tuple[str, int, str]]:
-    """The page's blocks in order as (path, part, text); part says whether the path is in an article, plain or out."""
+    """The page's blocks in order as (path, part, text); part says whether the tags put it in an article, plain or out.
+
+    A path has one line per element: its tag, and after a dot its class, id and role.
+    """
     stack: list[tuple[str, str, int]] = [("", "", PLAIN)]
     blocks: list[tuple[str, int, str]] = []
     held: list[str] = []
@@ -97,37 +109,88 @@ def text_blocks(html: str) -> list[tuple[str, int, str]]:
                 if stack[n][0] not in INLINE:
                     break
         _, path, part = stack[-1]
-        named = " ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])) if tag[3] else ""
+        named = " ".join(" ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])).split()) if tag[3] else ""
         if part != OUT:
-            if name in ASIDE or (name == "header" and part != ARTICLE) or SURROUNDING.search(named):
+            if name in ASIDE or (name == "header" and part != ARTICLE):
                 part = OUT
             elif name in ("article", "main") or named == "main":
                 part = ARTICLE
-        stack.append((name, f"{path}/{name}.{named}" if named else f"{path}/{name}", part))
+        stack.append((name, f"{path}\n{name}.{named}", part))
     close()
     return blocks
 
 
+def _above(path: str) -> list[str]:
+    """The paths of the elements around a path's own, the nearest first."""
+    found = []
+    while path:
+        path = path.rpartition("\n")[0]
+        found.append(path)
+    return found
+
+
+def _tag(path: str) -> str:
+    return path.rpartition("\n")[2].partition(".")[0]
+
+
+def _surrounding(sizes: dict[str, float]) -> set[str]:
+    """Those of the paths that a class or id puts outside the article; ``sizes`` has the text length of each."""
+    around = {path: [path, *_above(path)] for path in sizes}
+    held: dict[str, float] = {}
+    for path, size in sizes.items():
+        for outer in around[path]:
+            held[outer] = held.get(outer, 0) + size
+    most = MOST_TEXT * sum(sizes.values())
+    marked = {
+        path for path, size in held.items()
+        if size <= most and _tag(path) not in ("", "html", "body") and SURROUNDING.search(path.rpartition("\n")[2].partition(".")[2])
+    }
+    return {path for path in sizes if not marked.isdisjoint(around[path])}
+
+
+def _beside(values: dict[str, float]) -> dict[str, float]:
+    """For each path the best value that an element around it holds: directly, or anywhere in an article element."""
+    best: dict[str, float] = {}
+    around = {path: _above(path) for path in values}
+    for path, value in values.items():
+        for n, outer in enumerate(around[path]):
+            if n == 0 or _tag(outer) in ("article", "main"):
+                best[outer] = max(best.get(outer, 0), value)
+    # What stands directly in the body says nothing about other elements' inside.
+    return {
+        path: max((best.get(o, 0) for n, o in enumerate(outer) if n == 0 or _tag(o) not in ("", "html", "body")), default=0)
+        for path, outer in around.items()
+    }
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line breaks; empty when there is none."""
     blocks = text_blocks(html or "")
     if not blocks:
         return ""
     names, place = np.unique([path for path, _, _ in blocks], return_inverse=True)
+    names = names.tolist()
     part = np.array([part for _, part, _ in blocks])
     size = np.array([len(text) for _, _, text in blocks], float)
-    marks = np.array([len(_SENTENCE.findall(text)) if part else 0 for _, part, text in blocks], float)
+    sizes = dict(zip(names, np.bincount(place, size * (part != OUT)).tolist()))
+    outside = _surrounding({path: held for path, held in sizes.items() if held})
+    part[np.array([path in outside for path in names])[place]] = OUT
+    marks = np.array([len(_SENTENCE.findall(text)) if kind else 0 for kind, (_, _, text) in zip(part.tolist(), blocks)], float)
     count = np.bincount(place)
     length, pauses = np.bincount(place, size) / count, np.bincount(place, marks) / count
-    value = np.log1p(length)[place] * np.log1p(pauses)[place]
+    value = np.log1p(length)[place] * (0.1 + np.log1p(pauses)[place])
     value[part == OUT] = 0
     smooth = np.convolve(np.pad(value, 1, "edge"), [0.25, 0.5, 0.25], "valid")
     fused = np.bincount(place, np.sqrt(smooth * value)) / count
     fused /= max(fused.max(), 1e-9)
-    lead = (part == ARTICLE).astype(float)
-    least = 1.0 if lead.any() else 0.35
-    chosen = (part != OUT) & (lead + fused[place] * (1 - 1e-9) >= least)
-    return "\n".join(text for (_, _, text), keep in zip(blocks, chosen) if keep)
+    beside = _beside(dict(zip(names, fused.tolist())))
+    total = np.maximum(fused, [BESIDE * beside[path] for path in names])[place] + LEAD * (part == ARTICLE)
+    total[part == OUT] = 0
+    for n in range(len(blocks) - 2, -1, -1):
+        # A heading belongs to what follows it.
+        if part[n] != OUT and re.fullmatch("h[1-6]", _tag(names[place[n]])):
+            total[n] = max(total[n], total[n + 1])
+    return "\n".join(text for (_, _, text), keep in zip(blocks, total >= LEAST) if keep)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -227,6 +227,23 @@ def test_page_text_keeps_the_article_only(spark):
     assert found[1][1] == len(found[1][0]) and found[2] == found[3] == found[4] == ("", 0) and found[5][0] == "plain, text."
 
 
+STORY = "<p>{}</p>".format("The river rose again on Monday, the town said, and two bridges were shut; more rain is due. " * 2) * 3
+
+
+@pytest.mark.parametrize("page, kept, dropped", [
+    # Teasers are article elements, the story is not.
+    (f"<body><div class=story><h1>Flood</h1>{STORY}</div><article class=card><h3>Tip</h3><p>Read this too.</p></article>", ["Flood", "river"], ["Tip", "Read"]),
+    # Parts without punctuation beside the story.
+    (f"<body><div class=w-1/2><h2>Flood</h2>{STORY}<ul><li>Bridge one<li>Bridge two</ul><table><tr><td>North</table></div>", ["Flood", "Bridge one", "Bridge two", "North"], []),
+    # Class words on what holds the whole page.
+    (f"<body class='has-sidebar sidebar'><div class='no-sidebar'>{STORY}<div class=sidebar><p>Sign up, now.</p></div></div>", ["river"], ["Sign"]),
+    (f"<body><article><header><h1>Flood</h1></header><div>{STORY}</div></article><div><a>Home</a></div>", ["Flood", "river"], ["Home"]),
+])
+def test_page_text_follows_the_text_not_the_tags(page, kept, dropped):
+    text = main_text(page)
+    assert all(part in text for part in kept) and not any(part in text for part in dropped)
+
+
 def test_archive_records_refer_to_their_response(spark):
     body = "<p>Caf&eacute;</p><script>x</script>".encode()
     rows = [("<urn:uuid:1>", "http://a/", "2026-01-01T00:00:00Z", digest(body), b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body), (None, None, None, None, None)]
