@@ -84,7 +84,7 @@ def _least_equal(bins: int, threshold: float) -> float:
 def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.DataFrame:
     """Pairs of one cell that are in different components and whose sketches may belong to a linked pair.
 
-    A pair is returned only by the first band in which it agrees, and a pair of
+    A pair is returned only by the first band whose bucket it shares, and a pair of
     one block only by one cell, so no pair is returned twice.
     """
     band, _, left, right = cell
@@ -93,6 +93,7 @@ def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.Dat
     size = members["n_shingles"].to_numpy(np.float64)
     codes = np.frombuffer(b"".join(members["sketch"]), np.uint8).reshape(len(ids), -1)
     longer = np.frombuffer(b"".join(members["long_sketch"]), np.uint8).reshape(len(ids), -1)
+    keys = np.stack(members["bands"])
     least, least_longer = (_least_equal(held.shape[1], threshold) for held in (codes, longer))
     found = []
     for n in range(len(ids) - 1):
@@ -102,11 +103,10 @@ def _close_pairs(threshold: float, cell: tuple, members: pd.DataFrame) -> pd.Dat
             fits &= part[later] != part[n]
         others = np.flatnonzero(fits) + n + 1
         if len(others):
-            same = codes[others] == codes[n]
-            near = same.sum(axis=1) >= least
+            near = (codes[others] == codes[n]).sum(axis=1) >= least
             near[near] = (longer[others[near]] == longer[n]).sum(axis=1) >= least_longer
-            others, same = others[near], same[near]
-            earlier = same[:, : band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(axis=2).any(axis=1)
+            others = others[near]
+            earlier = (keys[others, :band] == keys[n, :band]).any(axis=1)
             found.append(np.stack([np.full((~earlier).sum(), ids[n]), ids[others[~earlier]]]))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     return pd.DataFrame({"cell": hash(cell) & (2**62 - 1), "a": pairs[0], "b": pairs[1]})
@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     cells = (
         placed.join(open_buckets, ["band", "key"])
-        .join(marks.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .join(marks.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
         .join(sets.select("doc_id", "long_sketch"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

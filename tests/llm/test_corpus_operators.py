@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from headline_engine.llm.archive_records import derive_records, digest, record_b
 from headline_engine.llm.decontamination import benchmark_matches, without_benchmark
 from headline_engine.llm.embedding_duplicates import near_duplicate_vectors
 from headline_engine.llm.mixing import mix_sources, repeated
-from headline_engine.llm.near_duplicates import near_duplicates
+from headline_engine.llm.near_duplicates import BAND_ROWS, BANDS, LONG_SKETCH, _close_pairs, near_duplicates
 from headline_engine.llm.page_text import extract_text, main_text
 from headline_engine.llm.surrogates import redrawn_values, replace_personal_data, surrogate
 from headline_engine.llm.url_filters import judge_urls
@@ -65,6 +66,15 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_a_pair_comes_from_the_first_bucket_it_shares():
+    # The short codes agree everywhere, the keys only from the second band on.
+    members = pd.DataFrame({
+        "doc_id": [1, 2], "block": 0, "component": [1, 2], "n_shingles": 50, "sketch": [bytes(BANDS * BAND_ROWS)] * 2,
+        "long_sketch": [bytes(LONG_SKETCH)] * 2, "bands": [np.arange(BANDS), np.array([99, *range(1, BANDS)])],
+    })
+    assert [len(_close_pairs(0.85, (band, 7, 0, 0), members)) for band in (1, 2)] == [1, 0]
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.normal(size=(6, 32))
