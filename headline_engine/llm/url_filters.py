@@ -35,9 +35,9 @@ RULES = (
     Rule("example.com", "/de/", "block"),
     Rule("org", "/fr/", "allow"),
 )
-# Share of a host's score that it passes on, and the passed score that is too small to follow.
+# Share of a host's score that it passes on, and the sum of all passed scores that is too small to follow.
 DAMPING = 0.6
-LEAST_SCORE = 1e-3
+LEAST_MOVING = 1e-3
 THRESHOLD = 0.1
 # Hosts that may be shipped to every executor; more are joined with a shuffle.
 BROADCAST_HOSTS = 200_000
@@ -89,19 +89,20 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank as rows (host, score): each seed starts with 1 and passes a share along its links.
 
-    A step follows only scores of at least ``LEAST_SCORE``; scores shrink with
-    every step, so the steps end after as many as the damping needs.
+    Every score is followed, however small, since many may meet at one host.
+    Their sum shrinks with every step by the damping at least, and the steps end
+    when it is below ``LEAST_MOVING``, so no host's score is short by more than
+    twice that.
     """
     total = links.groupBy("source").agg(F.sum("links").alias("all"))
     shares = links.join(total, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share")).checkpoint()
     moving = seeds.select("host", F.lit(1.0).alias("score")).checkpoint()
     scores = [moving]
-    while not shares.isEmpty() and not moving.isEmpty():
+    while not shares.isEmpty() and (moving.agg(F.sum("score")).first()[0] or 0) >= LEAST_MOVING:
         moving = (
             moving.join(shares, F.col("host") == F.col("source"))
             .groupBy(F.col("target").alias("to"))
             .agg(F.sum(F.col("score") * F.col("share") * DAMPING).alias("score"))
-            .where(F.col("score") >= LEAST_SCORE)
             .withColumnRenamed("to", "host")
             .checkpoint()
         )

@@ -19,7 +19,7 @@ from headline_engine.llm.mixing import mix_sources, repeated
 from headline_engine.llm.near_duplicates import BAND_ROWS, BANDS, LONG_SKETCH, _close_pairs, near_duplicates
 from headline_engine.llm.page_text import extract_text, main_text
 from headline_engine.llm.surrogates import redrawn_values, replace_personal_data, surrogate
-from headline_engine.llm.url_filters import judge_urls
+from headline_engine.llm.url_filters import judge_urls, spread
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -143,6 +143,13 @@ def test_url_rules_and_spread_distrust(spark):
     }
 
 
+def test_small_scores_add_up_where_they_meet(spark):
+    links = [("hub", f"h{n}", 1) for n in range(700)] + [(f"h{n}", "end", 1) for n in range(700)]
+    seeds = spark.createDataFrame([("hub",)], "host string")
+    found = {r.host: r.score for r in spread(seeds, spark.createDataFrame(links, "source string, target string, links long")).collect()}
+    assert found["end"] == pytest.approx(0.36) and len(found) == 702
+
+
 def test_surrogates_keep_format_and_distinctness(spark):
     # Made-up personal data.
     text = "Mail Jo.Doe1@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, from 10.20.30.40. Mrs Maria Miller met Ms Miller."
