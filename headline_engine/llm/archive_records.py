@@ -32,6 +32,23 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def intact(stated: str, block: bytes) -> str:
+    """Whether the block has the stated digest: yes, no, or unknown for an algorithm or encoding not known here."""
+    name, _, value = stated.strip().partition(":")
+    name, value = name.lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return "unknown"
+    own = hashlib.new(name, block).digest()
+    # The encodings of one digest differ in length.
+    if len(value) == len(own.hex()):
+        return "yes" if value.lower() == own.hex() else "no"
+    if len(value) == len(base32 := base64.b32encode(own).decode().rstrip("=")):
+        return "yes" if value.upper() == base32 else "no"
+    if len(value) == len(base64_ := base64.urlsafe_b64encode(own).decode().rstrip("=")):
+        return "yes" if value.replace("+", "-").replace("/", "_") == base64_ else "no"
+    return "unknown"
+
+
 def _derived(response: dict) -> Iterator[tuple]:
     """The metadata and the conversion record of one response."""
     content = response["content"] or b""
@@ -55,12 +72,13 @@ def _derived(response: dict) -> Iterator[tuple]:
     fields = {
         "sourceStatus": "".join(status),
         "sourcePayloadDigest": payload,
-        "payloadIntact": "yes" if payload == digest(body) else "no",
+        "payloadIntact": intact(payload, body),
         "payloadLength": str(len(body)),
         "detectedCharset": charset,
         "textLength": str(len(text)),
     }
-    facts = "".join(f"{key}: {value}\r\n" for key, value in fields.items())
+    lines = [*fields.items(), *(("sourceHeader", line) for line in headers.split("\r\n") if line)]
+    facts = "".join(f"{key}: {value}\r\n" for key, value in lines)
     for kind, own, other, mime, block in (
         ("metadata", ids[0], ids[1], "application/warc-fields", facts),
         ("conversion", ids[1], ids[0], "text/plain; charset=utf-8", text),
@@ -83,8 +101,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` needs record_id, target_uri, date, payload_digest (strings)
     and content, the bytes of the HTTP message; further columns are ignored.
-    The response's HTTP header lines and payload digest are kept as they are; a
-    missing digest is computed.  Null or empty content gives an empty text.  A
+    The response's HTTP header lines and payload digest are kept as they are, also
+    in the metadata record's text; a missing digest is computed.  Null or empty content gives an empty text.  A
     response given twice gives its records twice, with the same identifiers.
     """
     ship_package(responses.sparkSession)

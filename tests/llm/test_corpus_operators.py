@@ -1,5 +1,7 @@
 """Operators for training text on small made-up rows, odd ones included, against brute force."""
 
+import base64
+import hashlib
 import itertools
 import random
 import re
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from headline_engine.llm import languages, surrogates, toxicity
-from headline_engine.llm.archive_records import derive_records, digest, record_bytes
+from headline_engine.llm.archive_records import derive_records, digest, intact, record_bytes
 from headline_engine.llm.decontamination import benchmark_matches, without_benchmark
 from headline_engine.llm.embedding_duplicates import near_duplicate_vectors
 from headline_engine.llm.mixing import mix_sources, repeated
@@ -267,9 +269,18 @@ def test_archive_records_refer_to_their_response(spark):
     found = record_bytes(derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, payload_digest string, content binary"))).collect()
     meta, text = sorted((r for r in found if r.refers_to), key=lambda r: r.warc_type, reverse=True)[0], next(r for r in found if r.refers_to and r.warc_type == "conversion")
     assert len(found) == 4 and text.content == "Café" and text.source_digest == digest(body) and text.concurrent_to == meta.record_id
+    assert b"sourceHeader: HTTP/1.1 200 OK\r\nsourceHeader: Content-Type: text/html\r\n" in bytes(meta.record)
     assert "payloadIntact: yes" in meta.content and b"Content-Length: 5\r\n\r\nCaf\xc3\xa9\r\n\r\n" in bytes(text.record)
 
 
+def test_payloads_are_checked_by_the_digest_they_name():
+    sha256, md5 = hashlib.sha256(b"page"), hashlib.md5(b"page")
+    right = [digest(b"page"), f"sha256:{sha256.hexdigest()}", f"SHA-256:{base64.b64encode(sha256.digest()).decode()}", f"md5:{md5.hexdigest().upper()}"]
+    assert [intact(stated, b"page") for stated in right] == ["yes"] * 4
+    assert [intact(stated, b"other") for stated in right] == ["no"] * 4
+    assert [intact(stated, b"page") for stated in ("crc32:00000000", "sha1:abc", "")] == ["unknown"] * 3
+
+
 @pytest.mark.parametrize("table", ["sf0.001"])
 def test_pipeline_drops_copies_and_keeps_columns(spark, data_root, table):
     done = corpus_pipeline.run(spark, f"{data_root}/{table}")
