@@ -69,13 +69,12 @@ def _added(tables: list[pa.Table]) -> pa.Table:
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
-    for batch in batches:
-        for piece in [batch] if batch.nbytes <= HELD_BYTES else pieces(iter([batch]), "text"):
-            held.append(_counted(piece))
-            if sum(map(len, held)) > HELD_ROWS:
-                held = [_added(held)]
-                if len(held[0]) > HELD_ROWS // 2:
-                    yield from held.pop().to_batches(max_chunksize=1 << 16)
+    for piece in pieces(batches, "text", HELD_BYTES):
+        held.append(_counted(piece))
+        if sum(map(len, held)) > HELD_ROWS:
+            held = [_added(held)]
+            if len(held[0]) > HELD_ROWS // 2:
+                yield from held.pop().to_batches(max_chunksize=1 << 16)
     if held:
         yield from _added(held).to_batches(max_chunksize=1 << 16)
 

@@ -40,15 +40,15 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds about ``PIECE_BYTES`` of the column's text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slice batches so that each holds about ``size`` bytes of the column's text, or one row."""
     for batch in batches:
         text = batch.column(column)
         ends = _offsets(text)[1:].astype(np.int64)
         start = 0
         while start < batch.num_rows:
             begun = ends[start - 1] if start else _offsets(text)[0]
-            stop = max(start + 1, int(np.searchsorted(ends, begun + PIECE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, begun + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from headline_engine.llm import source_divergence as module
-from headline_engine.llm import words
 from headline_engine.llm.source_divergence import _added, _partial_counts, source_divergence
 
 SHAPE = "term string, doc_id long, text string, lang string, source string, item int"
@@ -73,10 +72,9 @@ def test_partial_counts_are_passed_on_when_many_are_held(monkeypatch):
     rows = [[v or "" for v in r[2:5]] for r in made_up_documents(5, 90)]
     batch = pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["text", "lang", "source"])
     totals = []
-    for held_bytes, held_rows in ((1 << 40, 1 << 40), (1 << 10, 20)):
+    for held_bytes, held_rows in ((1 << 40, 1 << 40), (256, 20)):
         monkeypatch.setattr(module, "HELD_BYTES", held_bytes)
         monkeypatch.setattr(module, "HELD_ROWS", held_rows)
-        monkeypatch.setattr(words, "PIECE_BYTES", 256)
         parts = list(_partial_counts(iter([batch.slice(0, 50), batch.slice(50)])))
         sums = _added([pa.Table.from_batches([p]) for p in parts])
         totals.append((len(parts), sorted(zip(*sums.to_pydict().values()))))
