@@ -1,9 +1,9 @@
 """Token ids of documents in Arrow files of equal-length sequences.
 
-A data file holds record batches with two columns of fixed-size lists: ``ids``,
+A data file holds record batches with three columns of fixed-size lists: ``ids``,
 the token ids of its documents one after another, cut into sequences of equal
-length, and ``mask``, which tells for every id whether it is padding, a token or
-the last token of a document.  The files are neither compressed nor nested, so a
+length; ``mask``, true where an id is no padding; and ``last``, true at the last
+id of a document.  The files are neither compressed nor nested, so a
 memory-mapped file gives any sequence and its mask without copying.  Beside each
 data file lies an index with the id and token count of every document in it.
 """
@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from urllib.parse import urlparse
 
 import numpy as np
@@ -36,11 +37,12 @@ LENGTH = 2048
 # Sequences of one record batch.
 BATCH = 256
 END_ID = 1
-PADDING, TOKEN, LAST_TOKEN = 0, 1, 2
-# Text encoded at once; a word that occurs several times in it is encoded once.
-HELD_BYTES = 16 << 20
+# Text encoded at once, and words that a worker remembers with their ids (about 50 MB).
+HELD_BYTES = 8 << 20
+KNOWN_WORDS = 1 << 20
 
 _FILES = "part int, file string, tokens long, documents long"
+LISTED = pa.schema({"part": pa.int32(), "file": pa.string(), "tokens": pa.int64(), "documents": pa.int64()})
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -52,78 +54,108 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri("s3" + path[path.index(":") :] if scheme in ("s3a", "s3n") else path)
 
 
+class Encoder:
+    """Encodes texts, each followed by an end id.
+
+    ``by_word`` is for tokenizers that drop white space: no token reaches over
+    it, so a word has the same ids wherever it stands.  Words met before are then
+    looked up; when there are more than ``KNOWN_WORDS`` of them, all are forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int, by_word: bool):
+        self.tokenizer, self.end_id, self.by_word = tokenizer, end_id, by_word
+        self.kind = pa.uint16() if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
+        self._forget()
+
+    def _forget(self) -> None:
+        # The end id is the first entry, under null, which is no word.
+        self.known, self.ids, self.ends = pa.array([None], pa.string()), np.array([self.end_id], np.uint32), np.array([1])
+
+    def _places(self, units: pa.Array) -> np.ndarray:
+        """Where the ids of each distinct text are kept; new ones are encoded."""
+        found = pc.index_in(units, value_set=self.known)
+        if len(self.known) + found.null_count > KNOWN_WORDS and len(self.known) > 1:
+            self._forget()
+            return self._places(units)
+        if not found.null_count:
+            return found.to_numpy()
+        new = units.filter(found.is_null())
+        held = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, held), np.int64, len(held))
+        places = found.fill_null(-1).to_numpy().copy()
+        places[places < 0] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(held), np.uint32, sizes.sum())])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        return places
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and each text's number of ids, the end id included."""
+        texts = texts.fill_null("")
+        if self.by_word:
+            split = pc.ascii_split_whitespace(texts)
+            units, counts = pc.list_flatten(split).dictionary_encode(), pc.list_value_length(split).to_numpy()
+        else:
+            self._forget()
+            units, counts = texts.dictionary_encode(), np.ones(len(texts), np.int64)
+        order = np.insert(self._places(units.dictionary)[units.indices.to_numpy()], np.cumsum(counts), 0)
+        sizes = np.diff(self.ends, prepend=0)[order]
+        ends = np.cumsum(sizes)
+        lengths = np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0)
+        return self.ids[np.repeat(self.ends[order] - ends, sizes) + np.arange(sizes.sum())], lengths
+
+
 @lru_cache(maxsize=2)
-def _loaded(name: str) -> list[Tokenizer]:
-    """Where a Python worker keeps the tokenizer called ``name`` between tasks."""
+def _kept(name: str) -> list[Encoder]:
+    """Where a Python worker keeps the encoder called ``name`` between tasks."""
     return []
 
 
-def _tokenizer(definition: str) -> Tokenizer:
+def _encoder(definition: str, end_id: int, by_word: bool) -> Encoder:
     # Spark already runs a worker for every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    kept = _loaded(hashlib.sha256(definition.encode()).hexdigest())
+    kept = _kept(f"{hashlib.sha256(definition.encode()).hexdigest()} {end_id} {by_word}")
     if not kept:
-        kept.append(Tokenizer.from_str(definition))
+        kept.append(Encoder(Tokenizer.from_str(definition), end_id, by_word))
     return kept[0]
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, ``end_id`` after each text, and each text's number of ids.
-
-    ``by_word`` is for tokenizers that drop white space: no token reaches over
-    it, so every distinct word needs to be encoded only once.
-    """
-    texts = texts.fill_null("")
-    if by_word:
-        split = pc.ascii_split_whitespace(texts)
-        words = pc.list_flatten(split).dictionary_encode()
-        units, order, counts = words.dictionary, words.indices.to_numpy(), pc.list_value_length(split).to_numpy()
-    else:
-        units, order, counts = texts, np.arange(len(texts)), np.ones(len(texts), np.int64)
-    found = [e.ids for e in tokenizer.encode_batch_fast(units.to_pylist(), add_special_tokens=False)] + [[end_id]]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())
-    order = np.insert(order, np.cumsum(counts), len(found) - 1)
-    ends = np.cumsum(sizes[order])
-    first = (np.cumsum(sizes) - sizes)[order] - (ends - sizes[order])
-    lengths = np.diff(ends[np.cumsum(counts + 1) - 1], prepend=0)
-    return flat[np.repeat(first, sizes[order]) + np.arange(ends[-1] if len(ends) else 0)], lengths
-
-
 class TokenWriter:
     """Writes one data file and its index."""
 
     def __init__(self, path: str, kind: pa.DataType, length: int = LENGTH):
         self.length, self.tokens, self.documents = length, 0, 0
-        self.schema = pa.schema({"ids": pa.list_(kind, length), "mask": pa.list_(pa.uint8(), length)})
+        lists = {"ids": kind, "mask": pa.bool_(), "last": pa.bool_()}
+        self.schema = pa.schema({name: pa.list_(inner, length) for name, inner in lists.items()})
+        self.index_schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
         system, place = file_system(path)
         system.create_dir(place.rsplit("/", 1)[0])
         self.sinks = [system.open_output_stream(place), system.open_output_stream(index_path(place))]
-        self.index_schema = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64()})
         self.data, self.index = (pa.ipc.new_file(s, t) for s, t in zip(self.sinks, (self.schema, self.index_schema)))
-        self.ids, self.mask = np.zeros(0, kind.to_pandas_dtype()), np.zeros(0, np.uint8)
+        self.ids, self.last = np.zeros(0, kind.to_pandas_dtype()), np.zeros(0, bool)
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Append documents with at least one id each."""
-        mask = np.full(len(ids), TOKEN, np.uint8)
-        mask[np.cumsum(lengths) - 1] = LAST_TOKEN
+        last = np.zeros(len(ids), bool)
+        last[np.cumsum(lengths) - 1] = True
         self.index.write_batch(pa.record_batch([doc_ids, pa.array(lengths)], schema=self.index_schema))
         self.tokens += len(ids)
         self.documents += len(lengths)
-        self.ids, self.mask = np.concatenate([self.ids, ids.astype(self.ids.dtype)]), np.concatenate([self.mask, mask])
-        whole = len(self.ids) // (self.length * BATCH) * self.length * BATCH
-        for start in range(0, whole, self.length * BATCH):
-            self._write(self.ids[start : start + self.length * BATCH], self.mask[start : start + self.length * BATCH])
-        self.ids, self.mask = self.ids[whole:], self.mask[whole:]
-
-    def _write(self, ids: np.ndarray, mask: np.ndarray) -> None:
-        lists = [pa.FixedSizeListArray.from_arrays(pa.array(part), self.length) for part in (ids, mask)]
+        self.ids, self.last = np.concatenate([self.ids, ids.astype(self.ids.dtype)]), np.concatenate([self.last, last])
+        step = self.length * BATCH
+        whole = len(self.ids) // step * step
+        for start in range(0, whole, step):
+            self._write(self.ids[start : start + step], np.ones(step, bool), self.last[start : start + step])
+        self.ids, self.last = self.ids[whole:], self.last[whole:]
+
+    def _write(self, *columns: np.ndarray) -> None:
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(part), self.length) for part in columns]
         self.data.write_batch(pa.record_batch(lists, schema=self.schema))
 
     def close(self) -> None:
         if len(self.ids):
             missing = -len(self.ids) % self.length
-            self._write(np.pad(self.ids, (0, missing)), np.pad(self.mask, (0, missing), constant_values=PADDING))
+            self._write(*(np.pad(part, (0, missing)) for part in (self.ids, np.ones(len(self.ids), bool), self.last)))
         for opened in (self.data, self.index, *self.sinks):
             opened.close()
 
@@ -132,18 +164,12 @@ class TokenFile:
     """Random access to the sequences of one data file; local files are mapped into memory."""
 
     def __init__(self, path: str):
-        self.index = _opened(index_path(path))
-        self.data = _opened(path)
-        self.length = self.data.schema.field("ids").type.list_size
-
-    def _part(self, batch: int, column: str) -> np.ndarray:
-        return self.data.get_batch(batch).column(column).flatten().to_numpy()
+        self.data, self.index = _opened(path), _opened(index_path(path))
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask of one sequence, as views of the file."""
+    def sequence(self, number: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """The ids of one sequence, its mask and its document ends, all as views of the file."""
         batch, row = divmod(number, BATCH)
-        place = slice(row * self.length, (row + 1) * self.length)
-        return self._part(batch, "ids")[place], self._part(batch, "mask")[place]
+        return tuple(column[row].values for column in self.data.get_batch(batch).columns)
 
     def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
         """The id of each document, the ids before it in this file, and its own ids."""
@@ -155,7 +181,7 @@ class TokenFile:
                 missing = size - len(parts[0])
                 while missing:
                     begun += len(held)
-                    held = self._part(batch, "ids")
+                    held = self.data.get_batch(batch).column("ids").flatten().to_numpy()
                     batch += 1
                     parts.append(held[:missing])
                     missing -= len(parts[-1])
@@ -183,14 +209,13 @@ def _writing(
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:12]}.arrow"
         writer = None
         for piece in pieces(batches, "text", HELD_BYTES):
-            tokenizer = _tokenizer(definition)
-            small = max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-            writer = writer or TokenWriter(path, pa.uint16() if small else pa.uint32(), length)
-            writer.add(piece.column("doc_id"), *token_ids(piece.column("text"), tokenizer, end_id, by_word))
+            encoder = _encoder(definition, end_id, by_word)
+            writer = writer or TokenWriter(path, encoder.kind, length)
+            writer.add(piece.column("doc_id"), *encoder.encode(piece.column("text")))
         if writer:
             writer.close()
-            row = [[part], [path], [writer.tokens], [writer.documents]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, (pa.int32(), pa.string(), pa.int64(), pa.int64()))], ["part", "file", "tokens", "documents"])
+            row = {"part": part, "file": path, "tokens": writer.tokens, "documents": writer.documents}
+            yield pa.RecordBatch.from_pylist([row], LISTED)
 
     return write
 

@@ -10,14 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from headline_engine.llm import token_files
-from headline_engine.llm.token_files import (
-    LAST_TOKEN,
-    PADDING,
-    TokenFile,
-    read_token_documents,
-    token_ids,
-    write_token_files,
-)
+from headline_engine.llm.token_files import Encoder, TokenFile, read_token_documents, write_token_files
 from headline_engine.session import scratch_path
 
 SHAPE = "n_tokens int, doc_id long, text string, file string"
@@ -42,13 +35,17 @@ def encoded(tokenizer, text):
 
 
 @pytest.mark.parametrize("by_word", [True, False])
-def test_ids_equal_those_of_each_whole_text(tokenizer_file, by_word):
+@pytest.mark.parametrize("remembered", [1 << 20, 40])
+def test_ids_equal_those_of_each_whole_text(tokenizer_file, by_word, remembered, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", remembered)
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    texts = made_up_texts(1, 600)
-    ids, lengths = token_ids(pa.array(texts, pa.string()), tokenizer, 1, by_word)
-    want = [encoded(tokenizer, t) for t in texts]
-    assert lengths.tolist() == list(map(len, want))
-    assert ids.tolist() == [i for one in want for i in one]
+    encoder = Encoder(tokenizer, 1, by_word)
+    for seed in range(6):
+        texts = made_up_texts(seed, 150)
+        ids, lengths = encoder.encode(pa.array(texts, pa.string()))
+        want = [encoded(tokenizer, t) for t in texts]
+        assert lengths.tolist() == list(map(len, want))
+        assert ids.tolist() == [i for one in want for i in one]
 
 
 @pytest.mark.parametrize("length", [7, 2048])
@@ -73,13 +70,17 @@ def test_files_give_every_document_back(spark, tokenizer_file, length):
         opened = TokenFile(row["file"])
         whole = np.concatenate([ids for _, _, ids in opened.documents()])
         count = -(-len(whole) // length)
-        for n in {0, count // 2, count - 1}:
-            ids, mask = opened.sequence(n)
-            assert len(ids) == len(mask) == length and not ids.flags.owndata
-            here = whole[n * length : (n + 1) * length]
-            assert (ids[: len(here)] == here).all() and (mask[len(here) :] == PADDING).all() and (mask[: len(here)] != PADDING).all()
-        masks = np.concatenate([opened.sequence(n)[1] for n in range(count)]) if count < 2000 else None
-        assert masks is None or (masks == LAST_TOKEN).sum() == row["documents"]
+        ends = 0
+        for n in range(count) if count < 2000 else {0, count // 2, count - 1}:
+            ids, mask, last = opened.sequence(n)
+            here = whole[n * length : (n + 1) * length].tolist()
+            assert ids.to_pylist()[: len(here)] == here
+            assert mask.to_pylist() == [True] * len(here) + [False] * (length - len(here))
+            ends += last.true_count
+        assert ends == row["documents"] or count >= 2000
+        before = pa.total_allocated_bytes()
+        views = opened.sequence(0)
+        assert len(views[0]) == length and pa.total_allocated_bytes() == before
 
 
 def test_an_empty_table_gives_no_files(spark, tokenizer_file):
