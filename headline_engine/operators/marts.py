@@ -22,8 +22,11 @@ from headline_engine.functions.scores import (
 from headline_engine.operators.joins import join_dimension, materialize
 
 
-def stage(gold: DataFrame) -> DataFrame:
-    """Rows with a title and a parsed time, rekeyed by URL, score fixed at 4 places."""
+def stage(gold: DataFrame, *also: str) -> DataFrame:
+    """Rows with a title and a parsed time, rekeyed by URL, score fixed at 4 places.
+
+    Further columns named in ``also`` are kept as they are.
+    """
     return gold.where(F.col("title").isNotNull() & F.col("published_at").isNotNull()).select(
         article_key("url", "title", "published_at").alias("article_id"),
         "title",
@@ -38,6 +41,7 @@ def stage(gold: DataFrame) -> DataFrame:
         "processing_date",
         "sentiment_label",
         fixed_score("sentiment_score").alias("sentiment_score"),
+        *also,
     )
 
 
@@ -57,7 +61,11 @@ def dim_sources(staged: DataFrame, grain: str = "source_category") -> DataFrame:
         )
     if grain != "source_category":
         raise ValueError(f"unknown dimension grain: {grain!r}")
-    pairs = staged.groupBy("source", "category").agg(F.count(F.lit(1)).alias("n"))
+    return dimension_of(staged.groupBy("source", "category").agg(F.count(F.lit(1)).alias("n")))
+
+
+def dimension_of(pairs: DataFrame) -> DataFrame:
+    """Dimension rows from the ``n`` staged articles of each source and category."""
     total = F.sum("n").over(Window.partitionBy("source"))
     return pairs.select(
         source_key("source").alias("source_key"),
@@ -78,7 +86,8 @@ def fact_articles(staged: DataFrame, dim: DataFrame) -> DataFrame:
     return joined.select(*schemas.FACT_COLUMNS)
 
 
-def _trend_aggregates(df: DataFrame) -> DataFrame:
+def trend_sums(df: DataFrame) -> DataFrame:
+    """Per date and category: rows, exact score sum with its count, and label counts; these can be added up."""
     units, scored = rounded_mean("sentiment_score", 4)
     label = F.col("sentiment_label")
     return df.groupBy("publish_date", "category").agg(
@@ -101,8 +110,12 @@ def daily_trends(facts: DataFrame) -> DataFrame:
 
     Newest date first (NULL date first), then category ascending, NULL last.
     """
-    agg = _trend_aggregates(facts)
-    trends = agg.select(
+    return daily_trends_order(trends_of(trend_sums(facts)))
+
+
+def trends_of(sums: DataFrame) -> DataFrame:
+    """Trend rows from the sums that ``trend_sums`` gives."""
+    return sums.select(
         "publish_date",
         "category",
         "article_count",
@@ -113,7 +126,6 @@ def daily_trends(facts: DataFrame) -> DataFrame:
         "negative_count",
         "neutral_count",
     )
-    return daily_trends_order(trends)
 
 
 def daily_sentiment(gold: DataFrame) -> DataFrame:

@@ -9,15 +9,18 @@ cut where the data is shared between jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headline_engine import schemas
-from headline_engine.operators import analysis, marts, quality, reports
+from headline_engine.operators import analysis, mart_updates, marts, quality, reports
 from headline_engine.session import configure
 from headline_engine.sources import catalog, tables
 
 # The dashboard explorer's example selection used by the scheduled report.
 EXPLORER_CATEGORIES = ["technology", "health"]
 EXPLORER_LABELS = ["NEGATIVE", "NEUTRAL"]
+# Articles published before this time are in the marts when the update starts.
+LOADED_UNTIL = "2026-05-01 00:00:00"
 # A deliberately narrow accepted-values list that makes the label check fire.
 STRICT_LABELS = ["POSITIVE", "NEGATIVE"]
 
@@ -70,6 +73,16 @@ def build_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.daily_trends_order(stored)
 
 
+def update_marts_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trends after the marts, built from earlier articles, took in the later ones."""
+    configure(spark)
+    gold = tables.gold_news(spark, tables_dir)
+    loaded = F.coalesce(F.col("published_at") < F.to_timestamp(F.lit(LOADED_UNTIL)), F.lit(False))
+    mart_updates.start(gold)
+    mart_updates.add_articles(gold.where(loaded))
+    return marts.daily_trends_order(mart_updates.add_articles(gold.where(~loaded)))
+
+
 def daily_trends_by_source_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trends over the source-grain fact, each article counted once."""
     return marts.daily_trends(_fact(spark, tables_dir, grain="source"))

@@ -39,3 +39,17 @@ def replace_table(
         writer = writer.partitionBy(partition_by)
     writer.option("path", table_location(df, name, root)).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def replace_partition(df: DataFrame, name: str, column: str, value: int) -> None:
+    """Store ``df`` in a fresh folder and make it one partition of catalog table ``name``.
+
+    The table must be partitioned by ``column`` alone.  A partition that exists
+    is pointed to the new folder.
+    """
+    location = table_location(df, name)
+    df.write.parquet(location)
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    partition = f"PARTITION ({column} = {value})"
+    df.sparkSession.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{quoted}'")
+    df.sparkSession.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{quoted}'")
