@@ -100,6 +100,49 @@ def trend_sums(df: DataFrame) -> DataFrame:
     )
 
 
+def article_counts(staged: DataFrame) -> DataFrame:
+    """Staged articles counted by source, category, date and label, with their exact score sum."""
+    units, scored = rounded_mean("sentiment_score", 4)
+    return staged.groupBy("source", "category", "publish_date", "sentiment_label").agg(
+        F.count(F.lit(1)).alias("articles"), units.alias("_units"), scored.alias("_scored")
+    )
+
+
+def fact_counts(counts: DataFrame) -> DataFrame:
+    """Fact rows by source, category, date and label from ``article_counts``, without joining any article.
+
+    Each article weighs as many times as its source has dimension rows, one
+    per category; without a source it weighs once.
+    """
+    kinds = F.size(F.collect_set(F.struct("category")).over(Window.partitionBy("source")))
+    weight = F.when(F.col("source").isNull(), 1).otherwise(kinds)
+    return counts.select(
+        F.col("source").alias("source_name"),
+        "category",
+        "publish_date",
+        "sentiment_label",
+        *[(F.col(c) * weight).cast("long").alias(n) for c, n in (("articles", "fact_rows"), ("_units", "_units"), ("_scored", "_scored"))],
+    )
+
+
+def trends_of_counts(counts: DataFrame) -> DataFrame:
+    """Daily trends from ``fact_counts``."""
+
+    def labelled(label: str):
+        return F.sum(F.when(F.col("sentiment_label") == label, F.col("fact_rows")).otherwise(0))
+
+    return trends_of(
+        counts.groupBy("publish_date", "category").agg(
+            F.sum("fact_rows").alias("article_count"),
+            F.sum("_units").alias("_units"),
+            F.sum("_scored").alias("_scored"),
+            labelled("POSITIVE").alias("positive_count"),
+            labelled("NEGATIVE").alias("negative_count"),
+            labelled("NEUTRAL").alias("neutral_count"),
+        )
+    )
+
+
 def daily_trends_order(trends: DataFrame) -> DataFrame:
     """Newest date first (NULL date first), then category ascending, NULL last."""
     return trends.orderBy(F.desc_nulls_first("publish_date"), F.asc_nulls_last("category"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headline_engine import schemas
-from headline_engine.operators import sentiment
+from headline_engine.operators import marts, sentiment
 from headline_engine.plans.refinement import RUN_DATE
-from headline_engine.session import configure_streaming, scratch_path
+from headline_engine.session import configure_streaming, scratch_path, ship_package
 from headline_engine.sources import layers, pages, tables
 from headline_engine.sources.files import is_directory
-from headline_engine.streaming import feeds, snapshots
+from headline_engine.sources.topics import FolderTopic, Topic
+from headline_engine.streaming import feeds, snapshots, trends
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -101,3 +102,14 @@ def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "gold-stream")
     _run(feeds.gold_upsert(bronze, f"{root}/gold", f"{root}/checkpoint", RUN_DATE, positive, negative))
     return snapshots.read_latest(spark, f"{root}/gold", schemas.GOLD, ["article_id"])
+
+
+def stream_daily_trends(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Daily trends after streaming all records of ``topic``, or of the stored topic table."""
+    configure_streaming(spark)
+    ship_package(spark)
+    positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
+    topic = topic or FolderTopic(tables.table_path(tables_dir, "news_messages"))
+    trends.store_trends(spark.createDataFrame([], trends.COUNTS))
+    trends.follow_topic(spark, topic, positive, negative, scratch_path(spark, "trend-stream"), trigger=None)
+    return marts.daily_trends_order(spark.table("agg_daily_trends"))
