@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headline_engine import schemas
+from headline_engine.sources import compaction
 from headline_engine.sources.files import committed_children
 
 _VERSION = "version="
@@ -78,5 +79,4 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """All bronze history; ``category`` comes back from the folder names."""
-    df = spark.read.schema(schemas.BRONZE).json(path)
-    return df.select(schemas.BRONZE.fieldNames())
+    return compaction.bronze_rows(spark, path).select(schemas.BRONZE.fieldNames())
