@@ -8,7 +8,6 @@ so sentiment scoring runs once and no plan is recomputed by a second action.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from headline_engine.functions.text import is_scorable, model_text, word_count as count_words
 from headline_engine.functions.times import parse_published as parse_time
 from headline_engine.operators import cleaning, reports, sentiment, trained_scorer
-from headline_engine.session import configure, scratch_path, storage_root
+from headline_engine.session import configure, feed_root, scratch_path, storage_root
 from headline_engine.sources import layers, tables
 
 log = logging.getLogger(__name__)
@@ -49,7 +48,12 @@ def build_gold_lexicon(
 ) -> DataFrame:
     """Score silver with the word-list scorer into gold at ``path``."""
     positive, negative = sentiment.load_lexicon(words)
-    write_counted(sentiment.lexicon_sentiment(silver, positive, negative), path, "gold")
+    return write_gold(spark, sentiment.lexicon_sentiment(silver, positive, negative), path)
+
+
+def write_gold(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
+    """Replace the gold layer at ``path``, log its rows per label and return it as written."""
+    write_counted(scored, path, "gold")
     gold = layers.read_gold(spark, path)
     for row in reports.label_counts(gold).collect():  # at most a few label rows
         log.info("gold label %s: %d rows", row["sentiment_label"], row["label_count"])
@@ -132,19 +136,37 @@ def enrich_gold_with_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold(spark, tables_dir)
 
 
-def train_sentiment_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions for unseen stories by a scorer trained on the stored labels, which is saved for later runs."""
-    configure(spark)
+def _scorer_path(spark: SparkSession, tables_dir: str) -> str:
+    return f"{feed_root(spark, tables_dir)}/sentiment_scorer"
+
+
+def _trained(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, PipelineModel | None]:
+    """Train a scorer on the stored labels and keep it for later jobs; also return the labelled rows."""
     labelled = trained_scorer.labelled_rows(tables.gold_news(spark, tables_dir))
     model = trained_scorer.train(labelled.where("NOT held_out"))
-    path = f"{storage_root(spark)}/sentiment_scorer/{uuid.uuid4().hex[:12]}"
-    model.write().save(path)
-    tested = trained_scorer.predict(labelled.where("held_out"), PipelineModel.load(path))
+    if model is None:
+        log.warning("the stored rows lack a label to learn from; no scorer is kept")
+        return labelled, None
+    trained_scorer.save(model, spark, _scorer_path(spark, tables_dir))
+    return labelled, trained_scorer.load(spark, _scorer_path(spark, tables_dir))
+
+
+def train_sentiment_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions for unseen stories by a scorer trained on the stored labels, which is saved for later jobs."""
+    labelled, model = _trained(configure(spark), tables_dir)
+    tested = trained_scorer.predict(labelled.where("held_out"), model)
     right = tested.agg(F.avg((F.col("predicted_label") == F.col("sentiment_label")).cast("int"))).first()[0]
-    log.info("sentiment scorer saved to %s, held-out accuracy %s", path, right)
+    log.info("sentiment scorer: held-out accuracy %s", right)
     return tested.select("article_id", "sentiment_label", "predicted_label", "predicted_score")
 
 
+def enrich_gold_with_trained_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold layer scored by the scorer an earlier job saved, or by a new one if there is none."""
+    silver = _silver(spark, tables_dir)
+    model = trained_scorer.load(spark, _scorer_path(spark, tables_dir)) or _trained(spark, tables_dir)[1]
+    return write_gold(spark, trained_scorer.enrich(silver, model), f"{storage_root(spark)}/gold")
+
+
 def lexicon_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse gold labels against the word-list labels, per category."""
     configure(spark)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from headline_engine import schemas
 from headline_engine.operators import marts, quality
 from headline_engine.plans import refinement
-from headline_engine.session import configure, storage_root
-from headline_engine.sources import catalog, tables, warehouse
+from headline_engine.session import configure, configure_streaming, feed_root, storage_root
+from headline_engine.sources import catalog, layers, messages, pages, tables, warehouse
+from headline_engine.sources.topics import FolderTopic, Topic
 from headline_engine.sources.warehouse import CatalogWarehouse, Warehouse
+from headline_engine.streaming import feeds
 
 log = logging.getLogger(__name__)
 
@@ -127,3 +129,30 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         storage_root(spark),
         WAREHOUSE,
     )
+
+
+def feed(spark: SparkSession, saved_pages: DataFrame, words: DataFrame, topic: Topic, root: str) -> dict[str, DataFrame]:
+    """Publish the pages' articles to ``topic`` and bring layers and marts up to date with all its records.
+
+    ``root`` keeps bronze, silver, gold and the stream's checkpoint, so a later
+    run decodes only new records.  Articles published again change nothing but
+    bronze.  Returns the marts with the report of the staging checks.
+    """
+    topic.publish(messages.encode(pages.to_records(saved_pages)))
+    feeds.ingest_stream(topic.stream(spark), f"{root}/bronze", f"{root}/checkpoint", trigger=None).awaitTermination()
+    silver = refinement.build_silver(spark, layers.read_bronze(spark, f"{root}/bronze"), f"{root}/silver")
+    built = materialize(refinement.build_gold_lexicon(spark, silver, words, f"{root}/gold"))
+    return {**built, "dq_report": quality.store_report(built["stg_articles"])}
+
+
+def feed_to_marts(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """The article fact of all saved pages, taken through topic, layers and marts in one job.
+
+    The topic is a folder beside the layers unless another one, such as a
+    ``KafkaTopic``, is given.
+    """
+    configure_streaming(spark)
+    root = feed_root(spark, tables_dir)
+    words = tables.sentiment_words(spark, tables_dir)
+    marts_built = feed(spark, tables.news_pages(spark, tables_dir), words, topic or FolderTopic(f"{root}/{schemas.TOPIC}"), root)
+    return marts_built["fact_articles"]

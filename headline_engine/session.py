@@ -13,6 +13,7 @@ private temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -91,6 +92,12 @@ def storage_root(spark: SparkSession) -> str:
     return (named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/headline").rstrip("/")
 
 
+def feed_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder under ``storage_root`` for what is kept of one tables folder: its topic, layers and scorer."""
+    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/feeds/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,24 @@ from pyspark.sql.types import StructType
 
 from headline_engine import schemas
 from headline_engine.sources import compaction
-from headline_engine.sources.files import committed_children
+from headline_engine.sources.files import committed_children, set_marker
 
 _VERSION = "version="
 
 
+def version_path(path: str) -> str:
+    """A fresh version folder of the layer at ``path``, newer than all before it."""
+    return f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a fresh version folder with something else than one table, then commit it."""
+    version = version_path(path)
+    write(version)
+    set_marker(spark, version, "_SUCCESS")
+    return version
+
+
 def write_layer(df: DataFrame, path: str) -> str:
     """Replace the whole layer at ``path`` with ``df``; return the new version folder.
 
@@ -37,7 +51,7 @@ def write_layer(df: DataFrame, path: str) -> str:
     No shuffle is added: each task writes its own rows into the category
     folders, so a category holding most rows is still written in parallel.
     """
-    version = f"{path.rstrip('/')}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version_path(path)
     (
         df.withColumn("category_folder", F.col("category"))
         .write.mode("errorifexists")
