@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from headline_engine import schemas
-from headline_engine.functions.json_text import only_value
+from headline_engine.functions.json_text import with_value
 
 _RECORD_SHAPE = schemas.RECORD.simpleString()
 
@@ -24,32 +24,26 @@ def value_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decoded_record(value: Column | str = "value") -> Column:
-    """struct of the nine record fields; all NULL for an undecodable value.
+def with_record(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add the nine record fields that the value holds; all NULL for an undecodable value.
 
     A missing field or JSON null gives NULL, a number or boolean its JSON
     text, and extra fields are ignored.
     """
-    parsed = only_value(value_text(value), _RECORD_SHAPE)
-    return F.struct(*[parsed[c].alias(c) for c in schemas.RECORD_FIELDS])
+    parsed = with_value(messages, "_record", value_text(value), _RECORD_SHAPE)
+    return parsed.select(*messages.columns, *[F.col(f"_record.{c}").alias(c) for c in schemas.RECORD_FIELDS])
 
 
 def decode(messages: DataFrame, keep_position: bool = True) -> DataFrame:
     """Nine decoded fields per message, with partition, offset and key text."""
-    cols: list[Column | str] = []
-    if keep_position:
-        cols += ["partition", "offset", F.col("key").cast("string").alias("key_text")]
-    rec = decoded_record("value")
-    return messages.select(*cols, *[rec[c].alias(c) for c in schemas.RECORD_FIELDS])
+    position = ["partition", "offset", F.col("key").cast("string").alias("key_text")] if keep_position else []
+    return with_record(messages).select(*position, *schemas.RECORD_FIELDS)
 
 
 def to_bronze(messages: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Bronze rows from topic messages: decoded record plus the load time."""
-    rec = decoded_record("value")
-    return messages.select(
-        *[rec[c].alias(c) for c in schemas.RECORD_FIELDS],
-        (load_time if load_time is not None else F.current_timestamp()).alias("load_timestamp"),
-    )
+    loaded = load_time if load_time is not None else F.current_timestamp()
+    return with_record(messages).select(*schemas.RECORD_FIELDS, loaded.alias("load_timestamp"))
 
 
 def message_key() -> Column:
@@ -70,9 +64,9 @@ def encode(records: DataFrame) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be decoded or carry no usable id, with the reason."""
-    parsed = only_value(value_text("value"), _RECORD_SHAPE)
-    bad_json = parsed.isNull()
-    article_id = parsed["article_id"]
+    parsed = with_value(messages, "_record", value_text("value"), _RECORD_SHAPE)
+    bad_json = F.col("_record").isNull()
+    article_id = F.col("_record.article_id")
     key_text = F.col("key").cast("string")
     reason = (
         F.when(F.col("value").isNull(), "null_value")
@@ -80,7 +74,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
         .when(article_id.isNull() | (article_id == ""), "missing_id")
         .when(key_text.isNull() | (key_text != article_id), "key_mismatch")
     )
-    return messages.select("partition", "offset", "timestamp", reason.alias("reason")).where(
+    return parsed.select("partition", "offset", "timestamp", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -152,12 +146,3 @@ def publish_stream(messages: DataFrame, servers: str, checkpoint: str, topic: st
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
     )
-
-
-def write_topic_files(messages: DataFrame, path: str, topic: str = schemas.TOPIC) -> None:
-    """Append keyed messages to a folder that stands in for a topic.
-
-    Used where no broker is reachable: the folder can be read back with the
-    file stream source exactly like a topic's (key, value) records.
-    """
-    messages.select("key", "value", F.lit(topic).alias("topic")).write.mode("append").parquet(path)

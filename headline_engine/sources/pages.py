@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headline_engine import schemas
-from headline_engine.functions.json_text import only_value
+from headline_engine.functions.json_text import with_value
 from headline_engine.functions.keys import ingest_id
 
 _ARTICLE_LIST = "struct<articles: array<string>>"
@@ -20,9 +20,7 @@ _ARTICLE_LIST = "struct<articles: array<string>>"
 
 def _listed(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``articles`` array, as raw JSON text."""
-    parsed = pages.select(
-        "page_id", "category", "fetched_at", only_value(F.col("body"), _ARTICLE_LIST).alias("_j")
-    )
+    parsed = with_value(pages.select("page_id", "category", "fetched_at", "body"), "_j", F.col("body"), _ARTICLE_LIST)
     return parsed.select(
         "page_id",
         "category",
@@ -121,8 +119,9 @@ def rejects(pages: DataFrame) -> DataFrame:
         F.col("_a.url").alias("url"),
     ).where(F.col("reason").isNotNull())
 
-    parsed = pages.select("page_id", "body", only_value(F.col("body"), _ARTICLE_LIST).alias("_j"))
-    valid_json = only_value(F.col("body"), "string").isNotNull()
+    parsed = with_value(pages.select("page_id", "body"), "_j", F.col("body"), _ARTICLE_LIST)
+    parsed = with_value(parsed, "_text", F.col("body"), "string")
+    valid_json = F.col("_text").isNotNull()
     empty_pages = parsed.where(F.col("_j.articles").isNull()).select(
         "page_id",
         F.lit(None).cast("int").alias("position"),

@@ -81,10 +81,7 @@ def records_to_topic(
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    rec = msg.decoded_record("value")
-    return messages.select(
-        "partition", "offset", "timestamp", *[rec[c].alias(c) for c in schemas.RECORD_FIELDS]
-    )
+    return msg.with_record(messages).select("partition", "offset", "timestamp", *schemas.RECORD_FIELDS)
 
 
 def _has_id() -> Column:

@@ -25,7 +25,7 @@ from headline_engine.functions.text import tidy_name
 from headline_engine.functions.times import parse_published
 from headline_engine.operators import cleaning, marts, sentiment
 from headline_engine.sources import catalog
-from headline_engine.sources.messages import decoded_record
+from headline_engine.sources.messages import with_record
 from headline_engine.sources.topics import Topic
 from headline_engine.streaming.feeds import INGEST_TRIGGER, _trigger
 
@@ -46,8 +46,7 @@ def order_text(columns: Sequence[str]) -> Column:
 
 def _shares(messages: DataFrame, positive: Sequence[str], negative: Sequence[str]) -> DataFrame:
     """Per record its id, its place in the dedup order, and its share of the trends (NULL if it has none)."""
-    record = decoded_record("value")
-    records = messages.select(record.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in schemas.RECORD_FIELDS])
+    records = with_record(messages.select("value")).drop("value")
     published = parse_published("published_at")
     share = F.struct(
         tidy_name("source").alias("source"),

@@ -321,3 +321,18 @@ def test_large_word_list_follows_the_scorer_rules(spark):
     assert wide["1"][1] == pytest.approx(5 / 7)
     assert wide["2"][0] == "POSITIVE"
     assert wide["3"] == ("NEUTRAL", 0.5) and wide["4"] == ("NEUTRAL", 0.5)
+
+
+@pytest.mark.parametrize(
+    "tail, whole",
+    [("", True), ("  \n", True), (" x", False), ("] x", False), ("],[1", False), (",{}", False), ("}", False), (" // note", False)],
+)
+def test_only_a_text_that_is_one_object_is_decoded(spark, tail, whole):
+    text = '{"article_id": "a", "title": "t"}' + tail
+    record = spark.createDataFrame([(b"a", text.encode(), 0, 1, None)], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    assert messages.decode(record).first()["article_id"] == ("a" if whole else None)
+    assert [r["reason"] for r in messages.quarantine(record).collect()] == ([] if whole else ["bad_json"])
+    body = '{"articles": [{"title": "t", "url": "u", "source": {"name": "s"}}]}' + tail
+    page = spark.createDataFrame([(1, "c", None, body)], schemas.PAGES)
+    assert pages.flatten_pages(page).count() == int(whole)
+    assert [r["reason"] for r in pages.rejects(page).collect()] == ([] if whole else ["bad_json"])
