@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from headline_engine.schemas import LABELS
@@ -65,27 +65,35 @@ def check_staging(
     """One row per check: failures (rows, or distinct values for unique and
     accepted_values) and 'pass' or 'fail'.
 
-    All checks are evaluated in one scan of the staged rows plus one grouped
-    aggregate per value check; the parts are unioned.
+    All checks take one scan together: missing values are counted while the
+    rows are read for the value checks, which group the values of all checked
+    columns at once.
     """
-    parts = []
-    for check, column in checks:
-        v = violations(staged, check, column)
-        parts.append(
-            v.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(check).alias("check_name"),
-                F.lit(column).alias("column_name"),
-                "failures",
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.select(
-        "check_name",
-        "column_name",
-        F.col("failures").cast("long").alias("failures"),
-        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    missing = Observation("missing_values")
+    places = {f"{check} {column}": (check, column) for check, column in checks}
+    rows = staged.observe(
+        missing,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(column).isNull()).alias(name) for name, (check, column) in places.items() if check == "not_null"],
+    )
+    failing, values = F.lit(False), [F.struct(F.lit("").alias("name"), F.lit(None).cast("string").alias("value"))]
+    for name, (check, column) in places.items():
+        if check == "unique":
+            failing = failing | ((F.col("name") == name) & (F.col("count") > 1))
+        elif check == "accepted_values":
+            failing = failing | ((F.col("name") == name) & ~F.col("value").isin(LABELS))
+        elif check == "not_null":
+            continue
+        else:
+            raise ValueError(f"unknown check {check!r}")
+        values.append(F.struct(F.lit(name).alias("name"), F.col(column).cast("string").alias("value")))
+    counted = rows.select(F.explode(F.array(*values)).alias("v")).groupBy("v.name", "v.value").count()
+    # At most one row per check.
+    found = dict(counted.where(F.col("value").isNotNull() & failing).groupBy("name").count().collect())
+    found |= missing.get
+    report = [(check, column, found.get(name, 0)) for name, (check, column) in places.items()]
+    return staged.sparkSession.createDataFrame(report, "check_name string, column_name string, failures bigint").withColumn(
+        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
     )
 
 

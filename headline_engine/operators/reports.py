@@ -1,5 +1,9 @@
 """Dashboard questions answered over the marts.
 
+Functions that only count take the article fact, or instead the rows that
+``marts.fact_counts`` gives: those are counted before the source dimension is
+joined, so no single article passes through the join.
+
 Every function returns a lazy DataFrame; only the small results are ever
 collected by a caller.  Counts are exact (no approximate distinct), and every
 ordering names its NULL placement and a tie-breaker, so top-k results repeat.
@@ -12,21 +16,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headline_engine.functions.scores import rounded_mean, rounded_mean_from_units
+from headline_engine.functions.scores import rounded_mean_from_units, score_units
 
 # Rows the dashboard's top-sources chart shows.
 TOP_SOURCES = 15
 
 
+def _counted(facts: DataFrame) -> DataFrame:
+    """Fact rows as counts of one; counted rows stay as they are."""
+    if "fact_rows" in facts.columns:
+        return facts
+    units = score_units("sentiment_score")
+    return facts.withColumns({"fact_rows": F.lit(1), "_units": units, "_scored": units.isNotNull().cast("int")})
+
+
+def _rows(condition: Column | None = None) -> Column:
+    """The number of fact rows, all or those that meet the condition; 0 for none."""
+    rows = F.col("fact_rows") if condition is None else F.when(condition, F.col("fact_rows"))
+    return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+
 def kpis(facts: DataFrame) -> DataFrame:
     """One row: fact rows, distinct categories, distinct sources, mean score to 3 places."""
-    units, scored = rounded_mean("sentiment_score", 4)
-    agg = facts.agg(
-        F.count(F.lit(1)).alias("total_articles"),
+    agg = _counted(facts).agg(
+        _rows().alias("total_articles"),
         F.count_distinct("category").alias("categories"),
         F.count_distinct("source_name").alias("sources"),
-        units.alias("_units"),
-        scored.alias("_scored"),
+        F.sum("_units").alias("_units"),
+        F.sum("_scored").alias("_scored"),
     )
     return agg.select(
         "total_articles",
@@ -39,9 +56,10 @@ def kpis(facts: DataFrame) -> DataFrame:
 def sentiment_distribution(facts: DataFrame) -> DataFrame:
     """(sentiment, article_count, share), largest first, NULL labels left out."""
     counts = (
-        facts.where(F.col("sentiment_label").isNotNull())
+        _counted(facts)
+        .where(F.col("sentiment_label").isNotNull())
         .groupBy(F.col("sentiment_label").alias("sentiment"))
-        .agg(F.count(F.lit(1)).alias("article_count"))
+        .agg(_rows().alias("article_count"))
     )
     # The window spans the few label rows only, after the aggregation.
     total = F.sum("article_count").over(Window.partitionBy())
@@ -55,9 +73,10 @@ def sentiment_distribution(facts: DataFrame) -> DataFrame:
 def category_counts(facts: DataFrame) -> DataFrame:
     """(category, article_count), largest first, NULL category left out."""
     return (
-        facts.where(F.col("category").isNotNull())
+        _counted(facts)
+        .where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("article_count"))
+        .agg(_rows().alias("article_count"))
         .orderBy(F.desc("article_count"), F.asc("category"))
     )
 
@@ -133,10 +152,7 @@ def explorer_counts(
 ) -> DataFrame:
     """Rows matching the explorer's selections, and all rows, in one pass."""
     keep = selection("category", categories) & selection("sentiment_label", labels)
-    return facts.agg(
-        F.count_if(keep).alias("matching"),
-        F.count(F.lit(1)).alias("total"),
-    )
+    return _counted(facts).agg(_rows(keep).alias("matching"), _rows().alias("total"))
 
 
 def filter_options(facts: DataFrame, columns: Sequence[str] = ("category", "sentiment_label")) -> DataFrame:

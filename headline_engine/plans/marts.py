@@ -35,6 +35,11 @@ def _fact(spark: SparkSession, tables_dir: str, grain: str = "source_category")
     return marts.fact_articles(staged, marts.dim_sources(staged, grain))
 
 
+def _fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows by source, category, date and label, without building the fact."""
+    return marts.fact_counts(marts.article_counts(_staged(spark, tables_dir)))
+
+
 def build_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged articles, exposed as the session view ``stg_articles``."""
     return catalog.replace_view(_staged(spark, tables_dir), "stg_articles")
@@ -68,7 +73,7 @@ def fact_articles_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trends over the fact, stored as table ``agg_daily_trends``."""
-    trends = marts.daily_trends(_fact(spark, tables_dir))
+    trends = marts.daily_trends_order(marts.trends_of_counts(_fact_counts(spark, tables_dir)))
     stored = catalog.replace_table(trends, "agg_daily_trends")
     return marts.daily_trends_order(stored)
 
@@ -157,22 +162,22 @@ def fixed_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of the dashboard over the article fact."""
-    return reports.kpis(_fact(spark, tables_dir))
+    return reports.kpis(_fact_counts(spark, tables_dir))
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows per sentiment label with shares."""
-    return reports.sentiment_distribution(_fact(spark, tables_dir))
+    return reports.sentiment_distribution(_fact_counts(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows per category, largest first."""
-    return reports.category_counts(_fact(spark, tables_dir))
+    return reports.category_counts(_fact_counts(spark, tables_dir))
 
 
 def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean confidence per category, oldest first."""
-    return reports.trend_series(marts.daily_trends(_fact(spark, tables_dir)))
+    return reports.trend_series(marts.trends_of_counts(_fact_counts(spark, tables_dir)))
 
 
 def top_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,12 +197,12 @@ def article_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explorer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows in the explorer's selection against all fact rows."""
-    return reports.explorer_counts(_fact(spark, tables_dir), EXPLORER_CATEGORIES, EXPLORER_LABELS)
+    return reports.explorer_counts(_fact_counts(spark, tables_dir), EXPLORER_CATEGORIES, EXPLORER_LABELS)
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values offered by the dashboard's category and label filters."""
-    return reports.filter_options(_fact(spark, tables_dir))
+    return reports.filter_options(_fact_counts(spark, tables_dir))
 
 
 def gold_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

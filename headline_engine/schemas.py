@@ -85,22 +85,6 @@ PAGE_ARTICLE = T.StructType(
     ]
 )
 
-STAGED_COLUMNS = [
-    "article_id",
-    "title",
-    "description",
-    "url",
-    "source",
-    "author",
-    "category",
-    "word_count",
-    "published_at",
-    "publish_date",
-    "processing_date",
-    "sentiment_label",
-    "sentiment_score",
-]
-
 FACT_COLUMNS = [
     "article_id",
     "title",

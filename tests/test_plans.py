@@ -59,6 +59,11 @@ def test_explorer_prunes_fact_partitions(spark, sf_dir):
     assert "PushedFilters: [In(sentiment_label" in text
 
 
+def test_counts_join_no_article(spark, sf_dir):
+    for job in (mart_jobs.dashboard_kpis, mart_jobs.category_counts, mart_jobs.explorer_counts, mart_jobs.trend_series):
+        assert "Join" not in plan(job(spark, sf_dir))
+
+
 def test_result_orders(spark, sf_dir):
     trends = mart_jobs.build_daily_trends(spark, sf_dir).collect()
     keys = [(r.publish_date, r.category) for r in trends]
