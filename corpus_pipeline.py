@@ -4,6 +4,9 @@ Language identification drops documents without a language, near-duplicate
 detection keeps one document of each group, decontamination drops documents
 that hold a benchmark item, personal data is replaced by surrogates, and mixing
 repeats or drops documents so that the sources reach their target weights.
+
+Documents need an id: the first stages drop those without one.  Ids are taken to
+be unique, so a row given twice under one id stays twice.
 """
 
 from __future__ import annotations
@@ -22,9 +25,15 @@ from headline_engine.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which the classifier finds a language; those without any letter go."""
+    """Documents in which the classifier finds a language; those without any letter go.
+
+    Without a labelled text to learn from, every document with a letter stays.
+    """
     configure(spark)
-    found = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id")
+    network = train(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, network).where(F.col("lang_pred") != UNKNOWN).select("doc_id")
     return docs.join(found, "doc_id", "left_semi").select(*docs.columns)
 
 

@@ -9,7 +9,9 @@ again, so their written rows differ in few places.  Samples of a few places of
 the row are then equal for an item and its altered copy in at least one of many
 repetitions, and every position that agrees with an item in a sample is checked
 by exact edit distance.  How many walks that takes depends on the item's length
-and is found by walking made-up items with as many edits as are allowed.
+and is found by walking made-up items with as many edits as are allowed.  Long
+items are looked up by segments: if few enough of all words were changed, then
+the same holds for at least one segment, and the whole item is checked from there.
 
 Documents are only read and never shuffled.  The benchmark is handled in blocks
 of bounded size, each sent to every executor, so its size has no limit.
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -32,7 +35,10 @@ from headline_engine.sources.tables import read_table
 
 # Share of an item's words that may be inserted, dropped or replaced.
 MOST_EDITS = 0.2
-LEAST_WORDS = 5
+# Shorter items are not looked for: any text may hold them by chance.
+LEAST_WORDS = 3
+# Words of the longest segment that is looked up as one.
+SEGMENT_WORDS = 96
 # Share of the items with the most edits allowed that must be found; items with fewer edits are found more surely.
 RECALL = 0.99
 # Samples taken from each walk, and places in a sample.
@@ -41,8 +47,9 @@ PLACES = 4
 # Made-up items that the number of walks is tried on, and the walks after which trying ends.
 TRIALS = 1000
 MOST_WALKS = 64
-# Benchmark text sent to the executors at once.
+# Benchmark text and items sent to the executors at once; so many items take about 200 MB there.
 BLOCK_CHARS = 8_000_000
+BLOCK_ITEMS = 20_000
 
 
 @lru_cache(maxsize=256)
@@ -86,14 +93,19 @@ class Probe:
         self.items, self.most_edits = items, most_edits
         self.known = self.marked(np.concatenate([words for _, words in items]))
         self.classes = []
-        sizes = np.array([len(words) for _, words in items])
-        # Items are walked as far as the shortest of their class (lengths within a factor of about 1.4) reaches.
+        # Item, first word in it, and words of everything that is looked up.
+        self.segments: list[tuple[int, int, np.ndarray]] = []
+        for n, (_, words) in enumerate(items):
+            parts = np.array_split(words, ceil(len(words) / SEGMENT_WORDS))
+            self.segments += zip(repeat(n), np.cumsum([0, *map(len, parts)]).tolist(), parts)
+        sizes = np.array([len(words) for _, _, words in self.segments])
+        # Segments are walked as far as the shortest of their class (lengths within a factor of about 1.4) reaches.
         scale = (2 * np.log2(sizes)).astype(int)
         for power in np.unique(scale):
             chosen = np.flatnonzero(scale == power)
             least = int(sizes[chosen].min())
-            held = np.concatenate([np.append(items[n][1], np.zeros(2 * least, np.uint64)) for n in chosen])
-            ends = np.cumsum([len(items[n][1]) + 2 * least for n in chosen])
+            held = np.concatenate([np.append(self.segments[n][2], np.zeros(2 * least, np.uint64)) for n in chosen])
+            ends = np.cumsum(sizes[chosen] + 2 * least)
             starts = np.concatenate(([0], ends[:-1]))
             longest, tables = int(sizes[chosen].max()), []
             walks = max(walks_needed(least, size, most_edits) for size in {least, longest})
@@ -159,9 +171,11 @@ class Probe:
                 low = np.searchsorted(sorted_keys, key[maybe], "left")
                 high = np.searchsorted(sorted_keys, key[maybe], "right")
                 for hit in np.flatnonzero(high > low).tolist():
-                    start = int(starts[maybe[hit]])
-                    row = int(np.searchsorted(rows, start, "right")) - 1
-                    for item in owners[low[hit] : high[hit]].tolist():
+                    found_at = int(starts[maybe[hit]])
+                    row = int(np.searchsorted(rows, found_at, "right")) - 1
+                    for segment in owners[low[hit] : high[hit]].tolist():
+                        item, offset, _ = self.segments[segment]
+                        start = found_at - offset
                         # Neighbouring starts look at the same words, so each stretch is checked once.
                         if (row, start // 4, item) in tried or best.get((row, item), (1,))[0] == 0:
                             continue
@@ -184,7 +198,7 @@ class Probe:
         # Bit-parallel edit distance: bit n holds whether the n-th cell of the column grows or falls.
         full, top = (1 << size) - 1, 1 << (size - 1)
         grows, falls, score, best = full, 0, size, (size + 1, 0)
-        for place, word in enumerate(words[begin : start + size + most + 5].tolist(), begin):
+        for place, word in enumerate(words[begin : max(0, start + size + most + 5)].tolist(), begin):
             same = where.get(word, 0)
             diagonal = (((same & grows) + grows) ^ grows) | same | falls
             up, down = falls | ~(diagonal | grows) & full, grows & diagonal
@@ -214,16 +228,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, most_edits: fl
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; further columns are ignored.  An item is found when at most
     ``most_edits`` of its words were changed (of those with just so many edits, about 1% are missed); case, punctuation and markup characters do not count.  Null and empty
-    texts match nothing, nor do items under five words, which any text may hold
-    by chance.  An item given twice under one id is reported once per text of it.
+    texts match nothing, nor do items of one or two words; those of three or four
+    must occur unchanged.  An item given twice under one id is reported once per text of it.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shape = "doc_id long, item_id long, edits long, item_words long, last_word long"
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = ceil(chars / BLOCK_CHARS)
+    chars, count = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
+    blocks = max(ceil(chars / BLOCK_CHARS), ceil(count / BLOCK_ITEMS))
     matches = spark.createDataFrame([], shape)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
