@@ -85,9 +85,15 @@ def _luhn(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+def _valid_card(value: str) -> bool:
+    """Whether the last digit fits the others, as it does on a card and seldom in other long numbers."""
+    digits = re.sub(r"\D", "", value)
+    return _luhn(digits[:-1]) == int(digits[-1])
+
+
 def _like(value: str, number: int) -> str:
     """Letters become letters of the same case, digits digits; hexadecimal text stays hexadecimal."""
-    letters = 6 if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) else 26
+    letters = 6 if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value.replace(" ", "")) else 26
     out = []
     for c in value:
         if c.isdigit():
@@ -100,9 +106,18 @@ def _like(value: str, number: int) -> str:
     return "".join(out)
 
 
+def identity(kind: str, value: str) -> str:
+    """What stays the same however a value is written: case and, in numbers, separators do not count."""
+    if kind == "secret":
+        return value
+    if kind in ("card", "phone", "account"):
+        return re.sub(r"[^\w+]", "", value).casefold()
+    return value.casefold()
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The surrogate of one value of a kind of ``KINDS``, ``given`` or ``surname``."""
-    number = _stream(key, kind, value if kind == "secret" else value.casefold(), attempt)
+    number = _stream(key, kind, identity(kind, value), attempt)
     if kind == "email":
         local, _, domain = value.partition("@")
         # Reserved domains belong to nobody; addresses of one domain stay together.
@@ -117,7 +132,8 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         left = iter(drawn)
         return "".join(next(left) if c.isdigit() else c for c in value)
     if kind == "phone":
-        keep = re.match(r"\+\d{1,3}(?=[ .(-])|", value)[0]
+        # Country codes have one digit only if it is 1 or 7.
+        keep = re.match(r"\+(?:[17]|\d\d)|", value)[0]
         return keep + _like(value[len(keep) :], number)
     if kind == "account":
         return value[:2] + _like(value[2:], number)
@@ -149,7 +165,7 @@ def _surname(value: str, number: int) -> str:
         number, n = divmod(number, len(parts))
         made += parts[n]
     if script == "cyrillic":
-        made += "ова" if value.endswith(("а", "я")) else "ов"
+        made += "ова" if value.casefold().endswith(("а", "я")) else "ов"
     return made.upper() if value.isupper() else made.capitalize()
 
 
@@ -157,6 +173,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of everything to replace, in order; a name gives its parts."""
     for found in PATTERN.finditer(text):
         kind = found.lastgroup
+        if kind == "card" and not _valid_card(found[kind]):
+            continue
         if kind not in KINDS:
             start, end = found.span(kind)
             for part in _PART.finditer(text, start, end):
@@ -174,7 +192,7 @@ def _listed(key: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for piece in pieces(batches, "text"):
         text = piece.column("text")
         rows = [
-            (doc, kind, value if kind == "secret" else value.casefold(), surrogate(key, kind, value).casefold())
+            (doc, kind, identity(kind, value), identity(kind, surrogate(key, kind, value)).casefold())
             for doc, text, hint in zip(piece.column("doc_id").to_pylist(), text.to_pylist(), _hinted(text)) if hint
             for _, _, kind, value in entities(text) if kind != "given"
         ]
@@ -192,8 +210,8 @@ def _replaced(key: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             parts, at, count = [], 0, 0
             again = dict(redrawn[n] or ()) if hint else {}
             for start, end, kind, value in entities(out[n]) if hint else ():
-                held = value if kind == "secret" else value.casefold()
-                parts += [out[n][at:start], surrogate(key, kind, value, again.get(f"{kind} {held}", 0))]
+                attempt = again.get(f"{kind} {identity(kind, value)}", 0)
+                parts += [out[n][at:start], surrogate(key, kind, value, attempt)]
                 at, count = end, count + 1
             if count:
                 out[n] = "".join([*parts, out[n][at:]])
@@ -205,7 +223,7 @@ def _replaced(key: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _redraw(key: bytes, frames):
     for frame in frames:
-        frame["drawn"] = [surrogate(key, k, v, a).casefold() for k, v, a in zip(frame["kind"], frame["value"], frame["attempt"])]
+        frame["drawn"] = [identity(k, surrogate(key, k, v, a)).casefold() for k, v, a in zip(frame["kind"], frame["value"], frame["attempt"])]
         yield frame
 
 

@@ -122,16 +122,18 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: flo
     checkpoint_root(pages.sparkSession)
     split = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "html")
     ruled = split.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    # A blocking rule for all pages of a host distrusts the host, also when none of the URLs has a path.
+    links = host_links(split).checkpoint()
+    # A blocking rule for all pages of a host distrusts the host, also when none of its pages is at hand.
     whole = fitting_rule(F.col("host"), F.lit("/"), rules)
     hosts = (
         ruled.where("host != ''")
+        .select("host", F.col("fit.verdict").eqNullSafe("allow").alias("trusted"))
+        .union(links.select("target", F.lit(False)))
         .groupBy("host")
-        .agg(F.max(F.col("fit.verdict").eqNullSafe("allow")).alias("trusted"))
+        .agg(F.max("trusted").alias("trusted"))
         .withColumn("distrusted", F.coalesce(whole["verdict"] == "block", F.lit(False)))
         .checkpoint()
     )
-    links = host_links(split).checkpoint()
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     trust = spread(hosts.where("trusted"), links).withColumnRenamed("score", "trust")
     distrust = spread(hosts.where("distrusted"), back).withColumnRenamed("score", "distrust")
