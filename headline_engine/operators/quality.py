@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headline_engine.schemas import LABELS
@@ -65,33 +65,28 @@ def check_staging(
     """One row per check: failures (rows, or distinct values for unique and
     accepted_values) and 'pass' or 'fail'.
 
-    All checks take one scan together: missing values are counted while the
-    rows are read for the value checks, which group the values of all checked
-    columns at once.
+    All checks take one scan together: every row gives one value per check,
+    and the values of all checks are grouped at once.
     """
-    missing = Observation("missing_values")
-    places = {f"{check} {column}": (check, column) for check, column in checks}
-    rows = staged.observe(
-        missing,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(column).isNull()).alias(name) for name, (check, column) in places.items() if check == "not_null"],
-    )
-    failing, values = F.lit(False), [F.struct(F.lit("").alias("name"), F.lit(None).cast("string").alias("value"))]
-    for name, (check, column) in places.items():
-        if check == "unique":
-            failing = failing | ((F.col("name") == name) & (F.col("count") > 1))
+    names = {f"{check} {column}": (check, column) for check, column in checks}
+    name, count = F.col("name"), F.col("count")
+    values, failures = [], F.lit(0)
+    for key, (check, column) in names.items():
+        value = F.col(column).cast("string")
+        if check == "not_null":
+            value, failed = F.when(value.isNull(), "missing"), count
+        elif check == "unique":
+            failed = (count > 1).cast("long")
         elif check == "accepted_values":
-            failing = failing | ((F.col("name") == name) & ~F.col("value").isin(LABELS))
-        elif check == "not_null":
-            continue
+            failed = (~F.col("value").isin(LABELS)).cast("long")
         else:
             raise ValueError(f"unknown check {check!r}")
-        values.append(F.struct(F.lit(name).alias("name"), F.col(column).cast("string").alias("value")))
-    counted = rows.select(F.explode(F.array(*values)).alias("v")).groupBy("v.name", "v.value").count()
-    # At most one row per check.
-    found = dict(counted.where(F.col("value").isNotNull() & failing).groupBy("name").count().collect())
-    found |= missing.get
-    report = [(check, column, found.get(name, 0)) for name, (check, column) in places.items()]
+        values.append(F.struct(F.lit(key).alias("name"), value.alias("value")))
+        failures = F.when(name == key, failed).otherwise(failures)
+    counted = staged.select(F.explode(F.array(*values)).alias("v")).where("v.value IS NOT NULL").groupBy("v.name", "v.value").count()
+    # One row per check.
+    found = dict(counted.groupBy("name").agg(F.sum(failures)).collect())
+    report = [(check, column, found.get(key, 0)) for key, (check, column) in names.items()]
     return staged.sparkSession.createDataFrame(report, "check_name string, column_name string, failures bigint").withColumn(
         "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
     )

@@ -38,8 +38,9 @@ def build_silver(spark: SparkSession, bronze: DataFrame, path: str, run_date: st
     """Clean all bronze history into silver at ``path``; return the written layer."""
     read = Observation("bronze_read")
     bronze = bronze.observe(read, F.count(F.lit(1)).alias("rows"))
-    write_counted(cleaning.clean(bronze, run_date), path, "silver")
-    log.info("bronze: %d rows read", read.get["rows"])
+    if write_counted(cleaning.clean(bronze, run_date), path, "silver"):
+        # Spark drops the count of a scan when it finds that nothing follows from it.
+        log.info("bronze: %d rows read", read.get["rows"])
     return layers.read_silver(spark, path)
 
 

@@ -336,3 +336,11 @@ def test_only_a_text_that_is_one_object_is_decoded(spark, tail, whole):
     page = spark.createDataFrame([(1, "c", None, body)], schemas.PAGES)
     assert pages.flatten_pages(page).count() == int(whole)
     assert [r["reason"] for r in pages.rejects(page).collect()] == ([] if whole else ["bad_json"])
+
+
+def test_staging_checks_count_each_kind_of_failure(spark):
+    rows = [("a", "t", None, "POSITIVE"), ("a", None, None, "positive"), ("b", None, None, "odd"), (None, "t", None, "odd"), (None, "t", None, None)]
+    staged = spark.createDataFrame(rows, "article_id string, title string, published_at timestamp, sentiment_label string")
+    report = [tuple(r) for r in quality.check_staging(staged).collect()]
+    assert [(r[2], r[3]) for r in report] == [(2, "fail"), (1, "fail"), (2, "fail"), (5, "fail"), (2, "fail")]
+    assert {(r[2], r[3]) for r in quality.check_staging(staged.limit(0)).collect()} == {(0, "pass")}
