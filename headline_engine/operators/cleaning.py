@@ -62,15 +62,15 @@ def passes_filters() -> Column:
     return title_passes("title") & url_passes("url")
 
 
-def to_silver(survivors: DataFrame, processing_date: dt.date | str | Column | None = None) -> DataFrame:
-    """Filter dedup survivors and derive the silver columns."""
+def silver_columns(survivors: DataFrame, processing_date: dt.date | str | Column | None = None, *more: Column) -> DataFrame:
+    """Derive the silver columns of dedup survivors, followed by ``more``, without filtering."""
     if processing_date is None:
         run_date = F.current_date()
     elif isinstance(processing_date, Column):
         run_date = processing_date
     else:
         run_date = F.lit(str(processing_date)).cast("date")
-    return survivors.where(passes_filters()).select(
+    return survivors.select(
         "article_id",
         trim_spaces("title").alias("title"),
         "description",
@@ -81,9 +81,20 @@ def to_silver(survivors: DataFrame, processing_date: dt.date | str | Column | No
         parse_published("published_at").alias("published_at"),
         word_count("description").alias("word_count"),
         run_date.alias("processing_date"),
+        *more,
     )
 
 
+def to_silver(survivors: DataFrame, processing_date: dt.date | str | Column | None = None) -> DataFrame:
+    """Filter dedup survivors and derive the silver columns."""
+    return silver_columns(survivors.where(passes_filters()), processing_date)
+
+
+def silver_changes(survivors: DataFrame, processing_date: dt.date | str | Column | None = None) -> DataFrame:
+    """Silver columns of changed survivors, and whether silver keeps the id (``kept``)."""
+    return silver_columns(survivors, processing_date, passes_filters().alias("kept"))
+
+
 def clean(bronze: DataFrame, processing_date: dt.date | str | None = None) -> DataFrame:
     """Silver rows: dedup by ingest id, then filters, then tidy and derive."""
     return to_silver(deduplicate(bronze), processing_date)
@@ -142,30 +153,16 @@ def normalize_text(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _same_id(left: DataFrame, right: DataFrame) -> Column:
-    return left["article_id"].eqNullSafe(right["article_id"])
-
+def changed_survivors(survivors: DataFrame, increment: DataFrame) -> DataFrame:
+    """The survivors that newly landed bronze rows change or add.
 
-def merge_increment(
-    survivors: DataFrame,
-    silver: DataFrame,
-    increment: DataFrame,
-    processing_date: dt.date | str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge newly landed bronze rows into the dedup state and silver.
-
-    ``survivors`` is the state kept between runs: the raw dedup survivor of
-    every id seen so far.  Only ids present in the increment are recomputed,
-    from their old survivor and their new rows, so history is never reread.
-    A new survivor that fails the filters removes its id from silver.
-    Returns (new survivors, new silver); silver equals a full rebuild.
+    ``survivors`` holds the dedup survivor of every id seen so far.  Only ids
+    present in the increment are decided again, from their old survivor and
+    their new rows, so history is never reread.
     """
-    cols = schemas.BRONZE.fieldNames()
-    increment = increment.select(cols)
-    ids = increment.select("article_id").distinct()
-    previous = survivors.join(ids, _same_id(survivors, ids), "left_semi")
-    winners = deduplicate(previous.select(cols).unionByName(increment))
-    new_survivors = survivors.join(ids, _same_id(survivors, ids), "left_anti").unionByName(winners)
-    kept = silver.join(ids, _same_id(silver, ids), "left_anti")
-    new_silver = kept.unionByName(to_silver(winners, processing_date).select(*silver.columns))
-    return new_survivors, new_silver
+    columns = schemas.BRONZE.fieldNames()
+    landed = deduplicate(increment.select(columns)).withColumn("_new", F.lit(True))
+    ids = landed.select(F.col("article_id").alias("_id"))
+    before = survivors.join(ids, F.col("article_id").eqNullSafe(F.col("_id")), "left_semi")
+    both = landed.unionByName(before.select(*columns, F.lit(False).alias("_new")))
+    return deduplicate(both).where("_new").select(columns)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from headline_engine import schemas
 from headline_engine.operators import analysis, cleaning, components, sentiment, sketches
 from headline_engine.plans.refinement import RUN_DATE
-from headline_engine.session import configure, scratch_path
-from headline_engine.sources import layers, tables
+from headline_engine.session import checkpoint_root, configure, scratch_path
+from headline_engine.sources import changes, tables
+from headline_engine.streaming.feeds import kept_articles
 
 # Load time of the previous refresh: rows loaded before it are already in
 # silver, rows at or after it arrive as the increment.
@@ -96,27 +97,33 @@ def story_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame
     return components.story_components(_bronze(spark, tables_dir))
 
 
-def upsert_silver_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver built at the previous refresh, then merged with rows loaded since.
+def update_silver(increment: DataFrame, root: str, run_date: str = RUN_DATE) -> None:
+    """Merge newly landed bronze rows into the silver table under ``root``, by ingest id.
 
-    The dedup state (raw survivor per id) and silver are stored as versions;
-    the merge reads only the increment plus the stored state.
+    Beside silver lies the surviving bronze row of every id, from which later
+    increments decide.  Only ids whose survivor changes are written.  Silver is
+    written first, so an update that failed half-way can simply be run again.
     """
+    spark = increment.sparkSession
+    checkpoint_root(spark)
+    silver, survivors = f"{root}/silver", f"{root}/survivors"
+    changes.start(spark, survivors, schemas.BRONZE)
+    changed = cleaning.changed_survivors(changes.current(spark, survivors, ["article_id"]), increment).checkpoint()
+    rows = cleaning.silver_changes(changed, run_date)
+    changes.start(spark, silver, rows.schema)
+    number = changes.last_number(spark, silver) + 1
+    changes.add(rows, silver, number)
+    changes.add(changed, survivors, number)
+
+
+def upsert_silver_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver built at the previous refresh, then merged with the rows loaded since."""
     bronze = _bronze(spark, tables_dir)
     cut = F.to_timestamp(F.lit(PREVIOUS_REFRESH))
     root = scratch_path(spark, "silver-increment")
-
-    first_state = cleaning.deduplicate(bronze.where(F.col("load_timestamp") < cut))
-    first_state.write.parquet(f"{root}/state/v1")
-    state = spark.read.schema(schemas.BRONZE).parquet(f"{root}/state/v1")
-    layers.write_layer(cleaning.to_silver(state, RUN_DATE), f"{root}/silver/v1")
-    silver = layers.read_silver(spark, f"{root}/silver/v1")
-
-    increment = bronze.where(F.col("load_timestamp") >= cut)
-    new_state, new_silver = cleaning.merge_increment(state, silver, increment, RUN_DATE)
-    new_state.write.parquet(f"{root}/state/v2")
-    layers.write_layer(new_silver, f"{root}/silver/v2")
-    return layers.read_silver(spark, f"{root}/silver/v2")
+    update_silver(bronze.where(F.col("load_timestamp") < cut), root)
+    update_silver(bronze.where(F.col("load_timestamp") >= cut), root)
+    return kept_articles(spark, f"{root}/silver")
 
 
 def title_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

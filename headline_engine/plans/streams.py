@@ -14,10 +14,10 @@ from headline_engine import schemas
 from headline_engine.operators import marts, sentiment
 from headline_engine.plans.refinement import RUN_DATE
 from headline_engine.session import configure_streaming, scratch_path, ship_package
-from headline_engine.sources import layers, pages, tables
+from headline_engine.sources import changes, layers, pages, tables
 from headline_engine.sources.files import is_directory
 from headline_engine.sources.topics import FolderTopic, Topic
-from headline_engine.streaming import feeds, snapshots, trends
+from headline_engine.streaming import feeds, trends
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "category-counts")
     _run(feeds.category_counts(messages, f"{root}/counts", f"{root}/checkpoint"))
-    return snapshots.read_latest(spark, f"{root}/counts", "category string, records bigint, with_id bigint")
+    return changes.current(spark, f"{root}/counts", ["category"])
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "dedup-stream")
     _run(feeds.dedup_messages(messages, f"{root}/ids", f"{root}/checkpoint"))
-    return snapshots.read_latest(spark, f"{root}/ids", feeds.DEDUP_SCHEMA, ["article_id"])
+    return changes.current(spark, f"{root}/ids", ["article_id"])
 
 
 def stream_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,8 +74,7 @@ def stream_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _stream(spark, tables_dir, "news_messages", schemas.MESSAGE)
     root = scratch_path(spark, "hourly-volume")
     _run(feeds.hourly_volume(messages, f"{root}/per_id", f"{root}/checkpoint"))
-    schema = "category string, window_start timestamp, article_id string, records bigint"
-    return feeds.hourly_volume_table(spark, f"{root}/per_id", schema)
+    return feeds.hourly_volume_table(spark, f"{root}/per_id")
 
 
 def stream_hourly_volume_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def stream_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = _stream(spark, tables_dir, "bronze_news", schemas.BRONZE)
     root = scratch_path(spark, "silver-stream")
     _run(feeds.silver_upsert(bronze, f"{root}/silver", f"{root}/checkpoint", RUN_DATE))
-    return snapshots.read_latest(spark, f"{root}/silver", schemas.SILVER, ["article_id"])
+    return feeds.kept_articles(spark, f"{root}/silver")
 
 
 def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def stream_gold_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     positive, negative = sentiment.load_lexicon(tables.sentiment_words(spark, tables_dir))
     root = scratch_path(spark, "gold-stream")
     _run(feeds.gold_upsert(bronze, f"{root}/gold", f"{root}/checkpoint", RUN_DATE, positive, negative))
-    return snapshots.read_latest(spark, f"{root}/gold", schemas.GOLD, ["article_id"])
+    return feeds.kept_articles(spark, f"{root}/gold")
 
 
 def stream_daily_trends(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:

@@ -6,7 +6,10 @@
 * ``hourly_volume``: records and distinct ids per category and publish hour,
   late records included, or with a watermark that closes windows.
 * ``silver_upsert`` / ``gold_upsert``: silver and gold kept current by
-  merging each micro-batch by ingest id.
+  adding each batch's changed articles.
+
+Running results lie in tables of changes (``sources/changes``), which give
+every key's current row.
 
 Sources are any streaming DataFrame of the right shape: Kafka in production,
 a file stream in tests and backfills.  Every job checkpoints its progress,
@@ -15,6 +18,8 @@ so a restart neither skips nor repeats input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,8 +27,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from headline_engine import schemas
 from headline_engine.functions.times import parse_published
 from headline_engine.operators import cleaning, sentiment
+from headline_engine.sources import changes
 from headline_engine.sources import messages as msg
-from headline_engine.streaming import snapshots
 
 # Micro-batch interval of the production ingest stream.
 INGEST_TRIGGER = "2 minutes"
@@ -48,6 +53,24 @@ def _trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
+def _store_changes(
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Add each batch's changed results, as ``prepare`` turns them, to the table of changes at ``path``."""
+    spark = rows.sparkSession
+    changes.start(spark, path, prepare(spark.createDataFrame([], rows.schema)).schema)
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, number: changes.add(prepare(batch), path, number))
+    )
+    return _trigger(writer, trigger).start()
+
+
 def ingest_stream(
     messages: DataFrame, bronze_path: str, checkpoint: str, trigger: str | None = INGEST_TRIGGER
 ) -> StreamingQuery:
@@ -95,17 +118,7 @@ def category_counts(
     counts = _decoded(messages).groupBy("category").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(_has_id()).alias("with_id")
     )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshots.replace_sink(out_path))
-    )
-    return _trigger(writer, trigger).start()
-
-
-DEDUP_SCHEMA = "article_id string, partition int, offset bigint, " + ", ".join(
-    f"{c} string" for c in schemas.RECORD_FIELDS if c != "article_id"
-)
+    return _store_changes(counts, out_path, checkpoint, trigger)
 
 
 def dedup_messages(
@@ -114,8 +127,8 @@ def dedup_messages(
     """Each ingest id once: the record with the earliest time, then partition, offset.
 
     The state keeps the best record per id for as long as the stream runs,
-    so a repeat is recognised however late; each batch's changed ids are
-    merged into the output table.
+    so a repeat is recognised however late; each batch adds the ids whose
+    record changed to the output table.
     """
     rows = _decoded(messages).where(_has_id())
     others = [c for c in schemas.RECORD_FIELDS if c != "article_id"]
@@ -123,13 +136,7 @@ def dedup_messages(
         F.min(F.struct("timestamp", "partition", "offset", *others)).alias("b")
     )
     out = best.select("article_id", "b.partition", "b.offset", *[F.col(f"b.{c}") for c in others])
-    schema = out.schema
-    writer = (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshots.upsert_sink(out_path, schema, ["article_id"]))
-    )
-    return _trigger(writer, trigger).start()
+    return _store_changes(out, out_path, checkpoint, trigger)
 
 
 def _hourly(messages: DataFrame) -> DataFrame:
@@ -151,22 +158,15 @@ def hourly_volume(
         .groupBy("category", F.window("published_ts", "1 hour").start.alias("window_start"), "article_id")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    writer = (
-        per_id.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(
-            snapshots.upsert_sink(out_path, per_id.schema, HOURLY_KEY)
-        )
-    )
-    return _trigger(writer, trigger).start()
+    return _store_changes(per_id, out_path, checkpoint, trigger)
 
 
 HOURLY_KEY = ["category", "window_start", "article_id"]
 
 
-def hourly_volume_table(spark: SparkSession, out_path: str, schema) -> DataFrame:
+def hourly_volume_table(spark: SparkSession, out_path: str) -> DataFrame:
     """Hourly records and distinct ids from the per-id counts table."""
-    per_id = snapshots.read_latest(spark, out_path, schema, HOURLY_KEY)
+    per_id = changes.current(spark, out_path, HOURLY_KEY)
     return per_id.groupBy("category", "window_start").agg(
         F.sum("records").cast("long").alias("records"),
         F.count("article_id").alias("distinct_ids"),
@@ -217,11 +217,9 @@ def silver_upsert(
     bronze: DataFrame, silver_path: str, checkpoint: str, run_date: str, trigger: str | None = None
 ) -> StreamingQuery:
     """Keep silver current: each batch's new survivors replace or remove their ids."""
-
-    def prepare(survivors: DataFrame) -> DataFrame:
-        return cleaning.to_silver(survivors, run_date)
-
-    return _upsert_stream(bronze, silver_path, checkpoint, schemas.SILVER, prepare, trigger)
+    return _store_changes(
+        _survivors(bronze), silver_path, checkpoint, trigger, lambda changed: cleaning.silver_changes(changed, run_date)
+    )
 
 
 def gold_upsert(
@@ -233,40 +231,14 @@ def gold_upsert(
     negative: list[str],
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Keep gold current: new or replaced silver rows are scored and merged."""
+    """Keep gold current: new or replaced silver rows are scored and replace or remove their ids."""
 
-    def prepare(survivors: DataFrame) -> DataFrame:
-        return sentiment.lexicon_sentiment(cleaning.to_silver(survivors, run_date), positive, negative)
+    def scored(changed: DataFrame) -> DataFrame:
+        return sentiment.lexicon_sentiment(cleaning.silver_changes(changed, run_date), positive, negative)
 
-    return _upsert_stream(bronze, gold_path, checkpoint, schemas.GOLD, prepare, trigger)
+    return _store_changes(_survivors(bronze), gold_path, checkpoint, trigger, scored)
 
 
-def _upsert_stream(bronze, path, checkpoint, schema, prepare, trigger) -> StreamingQuery:
-    """Merge each batch's changed survivors into the table at ``path``.
-
-    Survivors that pass the filters replace their id's row; ids whose new
-    survivor fails them are removed.  Only the changes are written.
-    """
-    survivors = _survivors(bronze)
-    cols = schemas.BRONZE.fieldNames()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds both the upserts and the removals; keep it
-        # once instead of re-running the stateful aggregation for each.
-        changed = batch.select(*cols).persist()
-        try:
-            kept = prepare(changed)
-            ids = changed.select("article_id")
-            removed = ids.join(
-                kept.select("article_id"), ids["article_id"].eqNullSafe(kept["article_id"]), "left_anti"
-            )
-            snapshots.write_changes(kept, removed, path, schema, ["article_id"], batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = (
-        survivors.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
-    return _trigger(writer, trigger).start()
+def kept_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Current rows of the silver or gold table at ``path``, without ids that have left it."""
+    return changes.current(spark, path, ["article_id"]).where("kept").drop("kept")

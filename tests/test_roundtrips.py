@@ -10,7 +10,9 @@ from headline_engine import schemas
 from headline_engine.operators import cleaning
 from tests.word_scorer import WordScorer
 from headline_engine.plans import ingest, refinement
+from headline_engine.plans.analysis import update_silver
 from headline_engine.sources import messages, tables
+from headline_engine.streaming.feeds import kept_articles
 
 FIELDS = schemas.RECORD_FIELDS
 WHITE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
@@ -164,20 +166,26 @@ def test_lexicon_gold_matches_python_scorer(spark, sf_dir):
 
 
 @pytest.mark.parametrize("cuts", [["2026-04-01"], ["2026-03-15", "2026-05-01", "2026-06-15"]])
-def test_increments_equal_full_rebuild(spark, sf_dir, cuts):
-    bronze = tables.bronze_news(spark, sf_dir)
-    bounds = [F.to_timestamp(F.lit(c)) for c in cuts]
-    first = bronze.where(F.col("load_timestamp") < bounds[0])
-    state = cleaning.deduplicate(first).cache()
-    silver = cleaning.to_silver(state, "2026-07-01").cache()
-    edges = bounds + [None]
-    for lo, hi in zip(edges, edges[1:]):
-        cond = F.col("load_timestamp") >= lo
-        if hi is not None:
-            cond = cond & (F.col("load_timestamp") < hi)
-        state, silver = cleaning.merge_increment(state, silver, bronze.where(cond), "2026-07-01")
-        state, silver = state.cache(), silver.cache()
-    want = cleaning.clean(bronze, "2026-07-01")
-    assert sorted(map(tuple, silver.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    again_state, again = cleaning.merge_increment(state, silver, bronze.where(F.col("load_timestamp") >= bounds[-1]), "2026-07-01")
-    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+def test_increments_equal_full_rebuild(spark, sf_dir, tmp_path, cuts):
+    bronze, root = tables.bronze_news(spark, sf_dir), str(tmp_path)
+    loaded, bounds = F.col("load_timestamp"), [F.to_timestamp(F.lit(c)) for c in cuts]
+    update_silver(bronze.where(loaded < bounds[0]), root, "2026-07-01")
+    for lo, hi in zip(bounds, [*bounds[1:], None]):
+        update_silver(bronze.where(loaded >= lo if hi is None else (loaded >= lo) & (loaded < hi)), root, "2026-07-01")
+    want = sorted(map(tuple, cleaning.clean(bronze, "2026-07-01").collect()), key=str)
+    assert sorted(map(tuple, kept_articles(spark, f"{root}/silver").collect()), key=str) == want
+    update_silver(bronze.where(loaded >= bounds[-1]), root, "2026-07-01")
+    assert sorted(map(tuple, kept_articles(spark, f"{root}/silver").collect()), key=str) == want
+
+
+def test_an_increment_writes_changed_articles_only(spark, sf_dir, tmp_path):
+    bronze, root = tables.bronze_news(spark, sf_dir), str(tmp_path)
+    update_silver(bronze, root)
+    seen = bronze.where("article_id is not null").orderBy("article_id").limit(2)
+    # One story seen again later, and a made-up earlier sighting of another whose title is too short to keep.
+    again, earlier = seen.collect()
+    rows = [again.asDict() | {"ingested_at": "2027"}, earlier.asDict() | {"ingested_at": "2020", "title": "Short"}]
+    update_silver(spark.createDataFrame(rows, bronze.schema), root)
+    written = spark.read.parquet(f"{root}/silver").where("change_number = 1").collect()
+    assert [(r.article_id, r.kept) for r in written] == [(earlier.article_id, False)]
+    assert kept_articles(spark, f"{root}/silver").where(F.col("article_id") == earlier.article_id).count() == 0

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from headline_engine import schemas
 from headline_engine.operators import cleaning
+from headline_engine.sources import changes, tables
 from headline_engine.sources import messages as msgs
-from headline_engine.sources import tables
-from headline_engine.streaming import feeds, snapshots
+from headline_engine.streaming import feeds
 
 
 def _slices(df, column, parts=3):
@@ -46,8 +46,8 @@ def test_silver_upsert_over_slices_equals_rebuild(spark, sf_dir, tmp_path):
         _run(feeds.silver_upsert(stream, out, ckpt, "2026-07-01"))
     stream = feeds.file_stream(spark, f"{landing}/slice=*", schemas.BRONZE)
     _run(feeds.silver_upsert(stream, out, ckpt, "2026-07-01"))
-    assert len(snapshots.versions(spark, out)) == 3
-    got = snapshots.read_latest(spark, out, schemas.SILVER, ["article_id"]).collect()
+    assert changes.last_number(spark, out) == 2
+    got = feeds.kept_articles(spark, out).collect()
     want = cleaning.clean(bronze, "2026-07-01").collect()
     assert _sorted(got) == _sorted(want)
 
@@ -60,12 +60,12 @@ def test_dedup_messages_over_slices_equals_single_run(spark, sf_dir, tmp_path):
         part.write.parquet(f"{landing}/slice={i}")
         stream = feeds.file_stream(spark, f"{landing}/slice=*", schemas.MESSAGE)
         _run(feeds.dedup_messages(stream, out, ckpt))
-    got = snapshots.read_latest(spark, out, feeds.DEDUP_SCHEMA, ["article_id"]).collect()
+    got = changes.current(spark, out, ["article_id"]).collect()
 
     single_out, single_ckpt = str(tmp_path / "ids1"), str(tmp_path / "ckpt1")
     stream = feeds.file_stream(spark, sf_dir, schemas.MESSAGE, file_glob="news_messages.parquet")
     _run(feeds.dedup_messages(stream, single_out, single_ckpt))
-    want = snapshots.read_latest(spark, single_out, feeds.DEDUP_SCHEMA, ["article_id"]).collect()
+    want = changes.current(spark, single_out, ["article_id"]).collect()
     assert _sorted(got) == _sorted(want)
 
 
@@ -76,7 +76,7 @@ def test_category_counts_survive_restarts(spark, sf_dir, tmp_path):
         part.write.parquet(f"{landing}/slice={i}")
         stream = feeds.file_stream(spark, f"{landing}/slice=*", schemas.MESSAGE)
         _run(feeds.category_counts(stream, out, ckpt))
-    got = {r.category: r.records for r in snapshots.read_latest(spark, out, "category string, records bigint, with_id bigint").collect()}
+    got = {r.category: r.records for r in changes.current(spark, out, ["category"]).collect()}
     decoded = msgs.decode(messages).groupBy("category").count().collect()
     assert got == {r.category: r["count"] for r in decoded}
 
@@ -93,30 +93,20 @@ def test_watermarked_volume_drops_only_late_records(spark, sf_dir, tmp_path, lat
     assert 0 < sum(r.records for r in got) <= total
 
 
-def test_merge_on_read_with_compaction(spark, tmp_path):
-    # Made-up keyed changes: upserts, removals, a NULL key and replays.
-    root = str(tmp_path / "table")
-    schema = "k string, v bigint"
-    batches = [
-        ([("a", 1), ("b", 1), (None, 1)], []),
-        ([("a", 2)], ["b"]),
-        ([("b", 3)], [None]),
-        ([("c", 4)], ["a"]),
-        ([("a", 5), (None, 5)], []),
-    ]
+def test_the_latest_change_of_a_key_counts(spark, tmp_path):
+    # Made-up keyed changes: new and replaced rows, a NULL key, and every write repeated.
+    path, schema = str(tmp_path / "table"), "k string, v bigint"
+    changes.start(spark, path, schema)
+    assert changes.current(spark, path, ["k"]).collect() == [] and changes.last_number(spark, path) == -1
     expected = {}
-    for batch_id, (ups, removed) in enumerate(batches):
-        up = spark.createDataFrame(ups, schema)
-        rm = spark.createDataFrame([(k,) for k in removed], "k string") if removed else None
-        snapshots.write_changes(up, rm, root, schema, ["k"], batch_id, compact_every=2)
-        snapshots.write_changes(up, rm, root, schema, ["k"], batch_id, compact_every=2)
-        for k, v in ups:
-            expected[k] = v
-        for k in removed:
-            expected.pop(k, None)
-        got = {r.k: r.v for r in snapshots.read_latest(spark, root, schema, ["k"]).collect()}
-        assert got == expected
-    assert snapshots.versions(spark, root) == [0, 1, 2, 3, 4]
+    for number, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("b", 3), (None, None)], [], [("c", 4)]]):
+        for _ in range(2):
+            changes.add(spark.createDataFrame(rows, schema), path, number)
+        changes.start(spark, path, schema)
+        expected |= dict(rows)
+        got = changes.current(spark, path, ["k"]).collect()
+        assert {r.k: r.v for r in got} == expected and len(got) == len(expected)
+    assert changes.last_number(spark, path) == 4
 
 
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf_dir, tmp_path):
