@@ -67,7 +67,7 @@ def _derived(response: dict) -> Iterator[tuple]:
     payload = response["payload_digest"] or digest(body)
     name = response["record_id"] or digest(content + (response["target_uri"] or "").encode())
     ids = [f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name} {kind}')}>" for kind in ("metadata", "conversion")]
-    text = "\n".join(text for _, _, text in text_blocks(page))
+    text = "\n".join(text for _, text in text_blocks(page)[0])
     status = headers.split("\r\n")[0].split(" ")[1:2]
     fields = {
         "sourceStatus": "".join(status),

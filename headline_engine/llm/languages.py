@@ -13,22 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headline_engine.llm.links import hashed_sample
-from headline_engine.llm.words import pieces, text_bytes
-from headline_engine.session import configure, ship_package
+from headline_engine.llm.links import having_ids
+from headline_engine.llm.words import mix, pieces, text_bytes
+from headline_engine.session import checkpoint_root, configure, ship_package
 from headline_engine.sources.tables import read_table
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDING = 4
-# Training reads at most this many labelled texts, chosen by a hash of the id,
-# and at most this many windows spread over each of them.
-TRAINING_TEXTS = 4_000
-TRAINING_WINDOWS = 4
+# Training takes at most this many labelled texts of each language, and of all
+# windows of these whole texts at most this many; both are chosen by a hash.
+TRAINING_TEXTS = 1_000
+TRAINING_WINDOWS = 3_000
 # Windows judged in one array operation.
 BLOCK = 64
 UNKNOWN = "und"
@@ -127,27 +127,48 @@ class ByteNetwork:
                     p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
 
-def train(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> ByteNetwork | None:
+def _lettered() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of the texts that hold more than spaces, with a hash of the id and the place in the text."""
+    for piece in pieces(batches, "text"):
+        cut, owner = windows(*text_bytes(piece.column("text")))
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        held = np.flatnonzero((cut != 32).any(axis=1))
+        turn = mix(mix(piece.column("turn").to_numpy().view(np.uint64))[owner[held]] + place[held].astype(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [piece.column("lang").take(pa.array(owner[held])), pa.array(turn.view(np.int64)), pa.array([row.tobytes() for row in cut[held]], pa.binary())],
+            ["lang", "turn", "window"],
+        )
+
+
+def _first(df: DataFrame, rows: int, *order: str) -> DataFrame:
+    """The first ``rows`` rows of each language; no task passes on more of one."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return df.withColumn("place", place).where(F.col("place") <= rows).drop("place")
+
+
+def train(labelled: DataFrame, texts: int = TRAINING_TEXTS, most: int = TRAINING_WINDOWS) -> ByteNetwork | None:
     """Train on the columns (doc_id, text, lang); None when there is no labelled text.
 
-    Reads at most ``texts`` rows with a letter and a label, the smallest by a hash of the id.
+    Of each language it takes at most ``texts`` texts with a letter, cuts them
+    whole into windows and learns from at most ``most`` of these.
     """
-    parts = F.transform(
-        F.sequence(F.lit(0), F.lit(TRAINING_WINDOWS - 1)),
-        lambda k: F.substring(F.col("text"), (F.length("text") * k / TRAINING_WINDOWS).cast("int") + 1, F.lit(WINDOW)),
-    )
-    lettered = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = hashed_sample(lettered.select("doc_id", "lang", parts.alias("parts")), "doc_id", texts).collect()
+    ship_package(labelled.sparkSession)
+    checkpoint_root(labelled.sparkSession)
+    known = labelled.where(F.col("lang").isNotNull() & _lettered()).withColumn("turn", F.xxhash64("doc_id"))
+    chosen = _first(known.select("lang", "turn"), texts, "turn").select("turn").distinct()
+    cut = having_ids(known.select("turn", "lang", "text"), chosen.checkpoint(), "turn").select("lang", "turn", "text")
+    sample = _first(cut.mapInArrow(_cut, "lang string, turn long, window binary"), most, "turn", "window").collect()
     if not sample:
         return None
+    sample.sort(key=lambda row: (row["lang"], row["turn"], row["window"]))
     languages = sorted({row["lang"] for row in sample})
-    parts = [(part, languages.index(row["lang"])) for row in sample for part in set(row["parts"]) if part.strip()]
-    parts.sort()
-    raw, bounds = text_bytes(pa.array([part for part, _ in parts], pa.string()))
-    cut, owner = windows(raw, bounds)
-    begins = np.concatenate(([True], owner[1:] != owner[:-1]))
     network = ByteNetwork(languages)
-    network.fit(cut[begins], np.array([label for _, label in parts])[owner[begins]])
+    windows_seen = np.frombuffer(b"".join(row["window"] for row in sample), np.uint8).reshape(-1, WINDOW)
+    network.fit(windows_seen, np.searchsorted(languages, [row["lang"] for row in sample]))
     return network
 
 
@@ -178,9 +199,8 @@ def identify(documents: DataFrame, network: ByteNetwork | None) -> DataFrame:
     Null and empty texts have no letter.  Without a trained network all are ``und``.
     """
     ship_package(documents.sparkSession)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     texts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.when(lettered, F.col("text")).alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"), F.when(_lettered(), F.col("text")).alias("text")
     )
     shape = "doc_id long, lang_pred string, score double"
     if network is None:

@@ -6,14 +6,17 @@ sentence punctuation are taken, smoothed over neighbouring blocks and fused into
 one value.  Lists, tables and headings have little of either, so a path also
 counts by the best path beside it.  Being inside an article element adds a
 little.  Paths of menus, footers, adverts and the like are out; all others must
-reach one threshold.
+reach one threshold.  Time and memory grow in proportion to the page, however
+many tags it leaves open.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +42,14 @@ SURROUNDING = re.compile(
     r"|comments?|disqus|replies|related|recommended|share|sharing|social|widget|login|subscribe)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?:[!?])[^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>", re.DOTALL
-)
+_TAG = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+_STOP = re.compile("[>\"']")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SENTENCE = re.compile(r"[.,;:!?…。、]")
 ARTICLE, PLAIN, OUT = 2, 1, 0
+# Tags of the elements that hold the whole page.
+_WHOLE = ("", "html", "body")
 # The value that a path needs, as a share of the page's best, and what an article element adds to it.
 LEAST = 0.4
 LEAD = 0.1
@@ -55,142 +59,182 @@ BESIDE = 0.9
 MOST_TEXT = 0.75
 
 
-def text_blocks(html: str) -> list[tuple[str, int, str]]:
-    """The page's blocks in order as (path, part, text); part says whether the tags put it in an article, plain or out.
+class Path(NamedTuple):
+    """The tags from the root to an element: its own, and the place of the path around it, which always comes earlier."""
 
-    A path has one line per element: its tag, and after a dot its class, id and role.
-    """
-    stack: list[tuple[str, str, int]] = [("", "", PLAIN)]
-    blocks: list[tuple[str, int, str]] = []
+    around: int
+    tag: str
+    # The element's class, id and role.
+    named: str
+    # Whether the tags put it in an article, plain or out.
+    part: int
+
+
+class _Tags:
+    """Finds where the tags of a page end, looking at no stretch of it more than a few times."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.missing: set[str] = set()
+
+    def find(self, mark: str, at: int) -> int:
+        """The next place of ``mark``; -1, remembered for later calls, when none is left."""
+        found = -1 if mark in self.missing else self.html.find(mark, at)
+        if found < 0:
+            self.missing.add(mark)
+        return found
+
+    def end(self, at: int) -> int:
+        """The place after the ``>`` that ends the tag whose name ends at ``at``; the page's end without one.
+
+        A quoted value may hold ``>``.  A quote whose partner is missing or
+        opens another value does not count, so the tag ends at the next ``>``.
+        """
+        first = -1
+        while stop := None if ">" in self.missing else _STOP.search(self.html, at):
+            at = stop.end()
+            if stop[0] == ">":
+                return at
+            if self.html[stop.start() - 1] != "=":
+                continue
+            if first < at:
+                first = self.find(">", at)
+            shut = self.find(stop[0], at)
+            if shut < 0 or (0 <= first < shut and self.html[shut + 1 : shut + 2].strip(" \t\r\n\f/>")):
+                return first + 1 or len(self.html)
+            at = shut + 1
+        self.missing.add(">")
+        return len(self.html)
+
+
+def text_blocks(html: str) -> tuple[list[tuple[int, str]], list[Path]]:
+    """The page's blocks in order, each as the place of its path and its text, and all paths."""
+    paths = [Path(-1, "", "", PLAIN)]
+    places: dict[tuple[int, str, str], int] = {}
+    # Open elements: the tag, the path, and the place here of the nearest element that is no inline one.
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    is_open: Counter[str] = Counter()
+    blocks: list[tuple[int, str]] = []
     held: list[str] = []
-    where = stack[0]
+    where = 0
 
-    def close() -> None:
+    def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
         if text:
-            blocks.append((where[1], where[2], text))
+            blocks.append((where, text))
         held.clear()
 
-    at = 0
+    def shut(n: int) -> None:
+        is_open.subtract(tag for tag, _, _ in stack[n:])
+        del stack[n:]
+
+    tags, at = _Tags(html), 0
     while at < len(html):
         tag = _TAG.search(html, at)
         end = tag.start() if tag else len(html)
         if end > at:
             if not held:
-                where = stack[-1]
+                where = stack[-1][1]
             held.append(html[at:end])
         if not tag:
             break
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
+        if not tag[4]:
+            mark = "-->" if tag[1] else ">"
+            at = tags.find(mark, tag.end())
+            at = at + len(mark) if at >= 0 else len(html)
             continue
-        if name == "br":
+        at = tags.end(tag.end())
+        name = tag[4].lower()
+        if name == "br" and held:
             held.append(" ")
         if name not in INLINE:
-            close()
-        if tag[1]:
-            for n in range(len(stack) - 1, 0, -1):
-                if stack[n][0] == name:
-                    del stack[n:]
-                    break
+            close_block()
+        if tag[3]:
+            if is_open[name] > 0:
+                shut(next(n for n in range(len(stack) - 1, 0, -1) if stack[n][0] == name))
             continue
         if name in HIDDEN:
-            shut = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            at = shut.end() if shut else len(html)
+            over = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
+            at = over.end() if over else len(html)
             continue
-        if name in VOID or tag[3].endswith("/"):
+        if name in VOID or html[at - 2] == "/":
             continue
-        if name in _CLOSED_BY:
-            for n in range(len(stack) - 1, 0, -1):
-                if stack[n][0] in _CLOSED_BY[name]:
-                    del stack[n:]
-                    break
-                if stack[n][0] not in INLINE:
-                    break
-        _, path, part = stack[-1]
-        named = " ".join(" ".join(a or b or c for a, b, c in _NAMED.findall(tag[3])).split()) if tag[3] else ""
-        if part != OUT:
-            if name in ASIDE or (name == "header" and part != ARTICLE):
-                part = OUT
-            elif name in ("article", "main") or named == "main":
-                part = ARTICLE
-        stack.append((name, f"{path}\n{name}.{named}", part))
-    close()
-    return blocks
-
-
-def _above(path: str) -> list[str]:
-    """The paths of the elements around a path's own, the nearest first."""
-    found = []
-    while path:
-        path = path.rpartition("\n")[0]
-        found.append(path)
-    return found
+        if stack[stack[-1][2]][0] in _CLOSED_BY.get(name, ()):
+            shut(stack[-1][2])
+        around = stack[-1][1]
+        named = ""
+        if at - tag.end() > 1:
+            named = " ".join(" ".join(a or b or c for a, b, c in _NAMED.findall(html, tag.end(), at - 1)).split())
+        place = places.setdefault((around, name, named), len(paths))
+        if place == len(paths):
+            part = paths[around].part
+            if part != OUT:
+                if name in ASIDE or (name == "header" and part != ARTICLE):
+                    part = OUT
+                elif name in ("article", "main") or named == "main":
+                    part = ARTICLE
+            paths.append(Path(around, name, named, part))
+        stack.append((name, place, stack[-1][2] if name in INLINE else len(stack)))
+        is_open[name] += 1
+    close_block()
+    return blocks, paths
 
 
-def _tag(path: str) -> str:
-    return path.rpartition("\n")[2].partition(".")[0]
-
-
-def _surrounding(sizes: dict[str, float]) -> set[str]:
-    """Those of the paths that a class or id puts outside the article; ``sizes`` has the text length of each."""
-    around = {path: [path, *_above(path)] for path in sizes}
-    held: dict[str, float] = {}
-    for path, size in sizes.items():
-        for outer in around[path]:
-            held[outer] = held.get(outer, 0) + size
-    most = MOST_TEXT * sum(sizes.values())
-    marked = {
-        path for path, size in held.items()
-        if size <= most and _tag(path) not in ("", "html", "body") and SURROUNDING.search(path.rpartition("\n")[2].partition(".")[2])
-    }
-    return {path for path in sizes if not marked.isdisjoint(around[path])}
+def _surrounding(paths: list[Path], sizes: list[float]) -> list[bool]:
+    """Whether a class or id puts each path outside the article; ``sizes`` has the length of the text right in it."""
+    held = list(sizes)
+    for n in range(len(paths) - 1, 0, -1):
+        held[paths[n].around] += held[n]
+    most = MOST_TEXT * held[0]
+    found = [False]
+    for path, size in zip(paths[1:], held[1:]):
+        marked = size <= most and path.tag not in _WHOLE and SURROUNDING.search(path.named)
+        found.append(found[path.around] or bool(marked))
+    return found
 
 
-def _beside(values: dict[str, float]) -> dict[str, float]:
+def _beside(paths: list[Path], values: list[float]) -> list[float]:
     """For each path the best value that an element around it holds: directly, or anywhere in an article element."""
-    best: dict[str, float] = {}
-    around = {path: _above(path) for path in values}
-    for path, value in values.items():
-        for n, outer in enumerate(around[path]):
-            if n == 0 or _tag(outer) in ("article", "main"):
-                best[outer] = max(best.get(outer, 0), value)
+    direct, inside = [0.0] * len(paths), [0.0] * len(paths)
+    for n in range(len(paths) - 1, 0, -1):
+        around = paths[n].around
+        direct[around] = max(direct[around], values[n])
+        inside[around] = max(inside[around], inside[n], values[n])
+    best = [deep if path.tag in ("article", "main") else near for path, near, deep in zip(paths, direct, inside)]
     # What stands directly in the body says nothing about other elements' inside.
-    return {
-        path: max((best.get(o, 0) for n, o in enumerate(outer) if n == 0 or _tag(o) not in ("", "html", "body")), default=0)
-        for path, outer in around.items()
-    }
+    reach, found = [0.0], [0.0]
+    for path, value in zip(paths[1:], best[1:]):
+        reach.append(max(reach[path.around], 0.0 if path.tag in _WHOLE else value))
+        found.append(max(best[path.around], reach[path.around]))
+    return found
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by line breaks; empty when there is none."""
-    blocks = text_blocks(html or "")
+    blocks, paths = text_blocks(html or "")
     if not blocks:
         return ""
-    names, place = np.unique([path for path, _, _ in blocks], return_inverse=True)
-    names = names.tolist()
-    part = np.array([part for _, part, _ in blocks])
-    size = np.array([len(text) for _, _, text in blocks], float)
-    sizes = dict(zip(names, np.bincount(place, size * (part != OUT)).tolist()))
-    outside = _surrounding({path: held for path, held in sizes.items() if held})
-    part[np.array([path in outside for path in names])[place]] = OUT
-    marks = np.array([len(_SENTENCE.findall(text)) if kind else 0 for kind, (_, _, text) in zip(part.tolist(), blocks)], float)
-    count = np.bincount(place)
-    length, pauses = np.bincount(place, size) / count, np.bincount(place, marks) / count
+    place = np.array([n for n, _ in blocks])
+    size = np.array([len(text) for _, text in blocks], float)
+    part = np.array([path.part for path in paths])
+    sizes = np.bincount(place, size, len(paths))
+    part[_surrounding(paths, np.where(part == OUT, 0, sizes).tolist())] = OUT
+    part = part[place]
+    marks = np.array([len(_SENTENCE.findall(text)) if kind else 0 for kind, (_, text) in zip(part.tolist(), blocks)], float)
+    count = np.maximum(np.bincount(place, minlength=len(paths)), 1)
+    length, pauses = sizes / count, np.bincount(place, marks, len(paths)) / count
     value = np.log1p(length)[place] * (0.1 + np.log1p(pauses)[place])
     value[part == OUT] = 0
     smooth = np.convolve(np.pad(value, 1, "edge"), [0.25, 0.5, 0.25], "valid")
-    fused = np.bincount(place, np.sqrt(smooth * value)) / count
+    fused = np.bincount(place, np.sqrt(smooth * value), len(paths)) / count
     fused /= max(fused.max(), 1e-9)
-    beside = _beside(dict(zip(names, fused.tolist())))
-    total = np.maximum(fused, [BESIDE * beside[path] for path in names])[place] + LEAD * (part == ARTICLE)
+    total = np.maximum(fused, BESIDE * np.array(_beside(paths, fused.tolist())))[place] + LEAD * (part == ARTICLE)
     total[part == OUT] = 0
     for n in range(len(blocks) - 2, -1, -1):
         # A heading belongs to what follows it.
-        if part[n] != OUT and re.fullmatch("h[1-6]", _tag(names[place[n]])):
+        if part[n] != OUT and re.fullmatch("h[1-6]", paths[place[n]].tag):
             total[n] = max(total[n], total[n + 1])
-    return "\n".join(text for (_, _, text), keep in zip(blocks, total >= LEAST) if keep)
+    return "\n".join(text for (_, text), keep in zip(blocks, total >= LEAST) if keep)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

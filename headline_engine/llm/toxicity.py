@@ -61,7 +61,7 @@ class Chain:
         inside = rows[owner]
         owner, held = owner[inside], held[inside]
         for step in range(1, 301):
-            error = np.where(rows, self._score(weights, owner, held, earlier) - truth, 0) / rows.sum()
+            error = np.where(rows, self._score(weights, owner, held, earlier) - truth, 0) / max(rows.sum(), 1)
             slope = np.concatenate([np.bincount(held, error[owner], self.used), earlier.T @ error, [error.sum()]])
             slope[:-1] += 1e-4 * weights[:-1]
             first += 0.1 * (slope - first)
