@@ -47,7 +47,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYT
         ends = _offsets(text)[1:].astype(np.int64)
         start = 0
         while start < batch.num_rows:
-            begun = ends[start - 1] if start else _offsets(text)[0]
+            begun = int(ends[start - 1] if start else _offsets(text)[0])
             stop = max(start + 1, int(np.searchsorted(ends, begun + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
