@@ -8,10 +8,12 @@ texts that differ by an inserted, dropped or changed word soon walk in step
 again, so their written rows differ in few places.  Samples of a few places of
 the row are then equal for an item and its altered copy in at least one of many
 repetitions, and every position that agrees with an item in a sample is checked
-by exact edit distance.  How many walks that takes depends on the item's length
-and is found by walking made-up items with as many edits as are allowed.  Long
-items are looked up by segments: if few enough of all words were changed, then
-the same holds for at least one segment, and the whole item is checked from there.
+by exact edit distance.  Walks start only where a window holds as many words and
+pairs of neighbouring words of the benchmark as the edits allowed must leave.
+How many walks it takes depends on the item's length and is found by walking
+made-up items with as many edits as are allowed.  Long items are looked up by
+segments: if few enough of all words were changed, then the same holds for at
+least one segment, and the whole item is checked from there.
 
 Documents are only read and never shuffled.  The benchmark is handled in blocks
 of bounded size, each sent to every executor, so its size has no limit.
@@ -112,8 +114,8 @@ class Probe:
             for key in self.samples(held, (self.coin(held, walk) for walk in range(walks)), starts, least):
                 order = np.argsort(key, kind="stable")
                 tables.append((self.marked(key), key[order], chosen[order]))
-            self.classes.append((least, longest, tables))
-        self.walks = max(len(tables) for _, _, tables in self.classes) // SAMPLES
+            paired = self.marked(np.concatenate([self.pairs(self.segments[n][2]) for n in chosen]))
+            self.classes.append((least, longest, paired, tables))
 
     @staticmethod
     def marked(keys: np.ndarray) -> np.ndarray:
@@ -122,6 +124,11 @@ class Probe:
         table[keys & np.uint64(len(table) - 1)] = True
         return table
 
+    @staticmethod
+    def pairs(words: np.ndarray) -> np.ndarray:
+        """One key for each word and the word after it."""
+        return words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:]
+
     @staticmethod
     def coin(words: np.ndarray, walk: int) -> np.ndarray:
         """A walk's random bits of every word; bit n decides whether step n moves on."""
@@ -153,27 +160,38 @@ class Probe:
         """(row, item, edits, first word) of the best place of each item found in each row."""
         shared = self.known[words & np.uint64(len(self.known) - 1)]
         counts = np.concatenate(([0], np.cumsum(shared)))
-        longest = max(longest for _, longest, _ in self.classes)
+        longest = max(longest for _, longest, _, _ in self.classes)
         held = np.concatenate([words, np.zeros(2 * longest + 2, np.uint64)])
-        coins = [self.coin(held, walk) for walk in range(self.walks)]
+        pairs = self.pairs(held[: len(words) + 1])
         best: dict[tuple[int, int], tuple[int, int]] = {}
         tried: set[tuple[int, int, int]] = set()
-        for least, most, tables in self.classes:
+        for least, most, paired, tables in self.classes:
+            allowed = int(self.most_edits * most)
             # A window within reach of an item holds at least its unchanged words.
             ends = np.minimum(np.arange(len(words)) + least, len(words))
-            enough = counts[ends] - counts[:-1] >= least - int(self.most_edits * most)
-            enough &= shared
-            starts = np.flatnonzero(enough)
+            starts = np.flatnonzero(shared & (counts[ends] - counts[:-1] >= least - allowed))
+            # Each edit parts at most two pairs of neighbouring words.
+            whole = np.concatenate(([0], np.cumsum(paired[pairs & np.uint64(len(paired) - 1)])))
+            starts = starts[whole[np.minimum(starts + least - 1, len(words))] - whole[starts] >= least - 1 - 2 * allowed]
             if not len(starts):
                 continue
-            for key, (marks, sorted_keys, owners) in zip(self.samples(held, coins, starts, least), tables):
+            # Walks see only the words that they can reach from these starts.
+            reached = np.zeros(len(held), bool)
+            for step in range(2 * least):
+                reached[starts + step] = True
+            near = np.flatnonzero(reached)
+            seen = held[near]
+            coins = (self.coin(seen, walk) for walk in range(len(tables) // SAMPLES))
+            keys = self.samples(seen, coins, np.searchsorted(near, starts), least)
+            for key, (marks, sorted_keys, owners) in zip(keys, tables):
                 maybe = np.flatnonzero(marks[key & np.uint64(len(marks) - 1)])
                 low = np.searchsorted(sorted_keys, key[maybe], "left")
                 high = np.searchsorted(sorted_keys, key[maybe], "right")
-                for hit in np.flatnonzero(high > low).tolist():
-                    found_at = int(starts[maybe[hit]])
-                    row = int(np.searchsorted(rows, found_at, "right")) - 1
-                    for segment in owners[low[hit] : high[hit]].tolist():
+                hits = np.flatnonzero(high > low)
+                places = starts[maybe[hits]]
+                holders = np.searchsorted(rows, places, "right") - 1
+                for found_at, row, first, last in zip(*(x.tolist() for x in (places, holders, low[hits], high[hits]))):
+                    for segment in owners[first:last].tolist():
                         item, offset, _ = self.segments[segment]
                         start = found_at - offset
                         # Neighbouring starts look at the same words, so each stretch is checked once.

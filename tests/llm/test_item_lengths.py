@@ -3,7 +3,9 @@
 import random
 
 import corpus_pipeline
-from headline_engine.llm.decontamination import benchmark_matches
+import pyarrow as pa
+from headline_engine.llm.decontamination import Probe, benchmark_matches
+from headline_engine.llm.words import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -35,6 +37,26 @@ def test_short_and_very_long_items_are_found(spark):
     assert found == want | {(10 * n + 2, n) for n in (3, 4) if " ".join(items[n]) in dict((d[0], d[1]) for d in docs)[10 * n + 2]}
 
 
+def test_walks_start_only_where_word_pairs_are_left(monkeypatch):
+    item = words(5, 40)
+    probe = Probe([(7, word_hashes(pa.array([" ".join(item)]), plain=True)[0])], 0.2)
+    walked, samples = [], Probe.samples
+
+    def counted(seen, coins, starts, length):
+        walked.append(len(starts))
+        return samples(seen, coins, starts, length)
+
+    monkeypatch.setattr(Probe, "samples", staticmethod(counted))
+    # The item's own words in another order, and the item with every fifth word replaced, which parts the most pairs.
+    shuffled = random.Random(1).sample(item * 50, 2000)
+    replaced = [f"new{n}" if n % 5 == 2 else word for n, word in enumerate(item)]
+    assert list(probe.matches(*word_hashes(pa.array([" ".join(shuffled)]), plain=True))) == []
+    assert sum(walked) == 0
+    found = list(probe.matches(*word_hashes(pa.array(["", " ".join(shuffled + replaced)]), plain=True)))
+    assert [(row, n, edits) for row, n, edits, _ in found] == [(1, 0, 8)]
+    assert 0 < sum(walked) < 40
+
+
 def test_documents_without_labels_stay(spark):
     rows = [(1, "Some words", None, "a", 10), (2, "1234 !", None, "a", 6), (3, None, None, "a", 0), (4, "слова", None, None, 5)]
     for some, kept in ((rows, {1, 4}), ([], set())):
